@@ -81,3 +81,9 @@ def approx_top_places_by_visits(visits: DataFrame, k: int) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("visits"))
     )
     return counts.orderBy(F.col("visits").desc(), F.col("place_id")).limit(k)
+
+
+# Reference SQL (DuckDB) for the exact top-k, used by the test suite. Parameter: $k.
+APPROX_TOP_PLACES_BY_VISITS_SQL = """
+SELECT place_id, CAST(count(*) AS DOUBLE) AS visits FROM visit_facts
+WHERE place_id IS NOT NULL GROUP BY place_id ORDER BY visits DESC, place_id LIMIT $k"""

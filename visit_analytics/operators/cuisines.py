@@ -67,3 +67,33 @@ def cuisine_label_variants(restaurants: DataFrame, diners: DataFrame) -> DataFra
         .where(F.col("labels_in_form") > 1)
         .select("form", "label", "places", "diners")
     )
+
+
+# Reference SQL (DuckDB) for the reports above, used by the test suite.
+EXPLODE_CUISINES_SQL = (
+    "SELECT DISTINCT place_id, c AS cuisine FROM "
+    "(SELECT place_id, unnest(served_cuisines) AS c FROM restaurant_profiles) WHERE c IS NOT NULL"
+)
+
+DISTINCT_CUISINES_SQL = (
+    "SELECT DISTINCT c AS cuisine FROM "
+    "(SELECT unnest(served_cuisines) AS c FROM restaurant_profiles) WHERE c IS NOT NULL"
+)
+
+CUISINE_LABEL_VARIANTS_SQL = r"""
+WITH p AS (
+  SELECT label, count(DISTINCT place_id) AS places FROM
+    (SELECT place_id, unnest(served_cuisines) AS label FROM restaurant_profiles)
+  WHERE label IS NOT NULL GROUP BY label),
+d AS (
+  SELECT label, count(DISTINCT user_id) AS diners FROM
+    (SELECT user_id, unnest(fav_cuisines) AS label FROM diner_profiles)
+  WHERE label IS NOT NULL GROUP BY label),
+l AS (
+  SELECT lower(regexp_replace(coalesce(p.label, d.label), '^\s+|\s+$', '', 'g')) AS form,
+         coalesce(p.label, d.label) AS label,
+         coalesce(places, 0) AS places, coalesce(diners, 0) AS diners
+  FROM p FULL JOIN d ON p.label = d.label)
+SELECT form, label, places, diners FROM l
+WHERE form IN (SELECT form FROM l GROUP BY form HAVING count(*) > 1)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visit_analytics.functions import amount, day_of, is_blank, rating, utc_date, visit_ts
+from visit_analytics.functions import reference_sql as R
 from visit_analytics.schema import VISIT_COLUMNS
 
 RATING_COLUMNS = ["rest_rating", "food_rating", "service_rating"]
@@ -126,3 +127,60 @@ def duplicate_profile_keys(restaurants: DataFrame, diners: DataFrame) -> DataFra
     return _duplicate_keys(restaurants, "restaurant_profiles", "place_id").unionByName(
         _duplicate_keys(diners, "diner_profiles", "user_id")
     )
+
+
+# Reference SQL (DuckDB), used by the test suite.
+TYPED_VISITS_SQL = f"""
+SELECT user_id, place_id, {R.rating("rest_rating")} AS rest_rating,
+  {R.rating("food_rating")} AS food_rating, {R.rating("service_rating")} AS service_rating,
+  {R.amount()} AS sales_amount, {R.visit_time()} AS visit_ts, {R.day_of()} AS visit_date, loaded_at
+FROM visit_facts"""
+
+_BAD_RATING = " OR ".join(
+    f"({c} IS NOT NULL AND {R.rating(c)} IS NULL)" for c in RATING_COLUMNS
+)
+
+QUARANTINE_BAD_VISITS_SQL = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN user_id IS NULL OR trim(user_id) = '' THEN 'no_user' END,
+    CASE WHEN place_id IS NULL OR trim(place_id) = '' THEN 'no_place' END,
+    CASE WHEN {_BAD_RATING} THEN 'bad_rating' END,
+    CASE WHEN {R.visit_time()} IS NULL THEN 'bad_time' END,
+    CASE WHEN sales_amount IS NULL OR sales_amount < 0 THEN 'bad_amount' END], lambda x: x IS NOT NULL)
+    AS reasons
+  FROM visit_facts)
+WHERE len(reasons) > 0"""
+
+ORPHAN_VISITS_SQL = f"""
+SELECT place_id, count(*) AS visits, CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales
+FROM visit_facts
+WHERE place_id IS NOT NULL
+  AND place_id NOT IN (SELECT place_id FROM restaurant_profiles WHERE place_id IS NOT NULL)
+GROUP BY place_id"""
+
+DUPLICATE_VISIT_ROWS_SQL = """
+SELECT user_id, place_id, rest_rating, food_rating, service_rating, sales_amount, visit_date,
+  count(*) AS copies, count(DISTINCT loaded_at) AS loads
+FROM visit_facts
+GROUP BY user_id, place_id, rest_rating, food_rating, service_rating, sales_amount, visit_date
+HAVING count(*) >= 2"""
+
+LATE_VISITS_SQL = f"""
+SELECT visit_day, count(*) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days FROM (
+  SELECT {R.day_of()} AS visit_day,
+    CAST(timezone('UTC', loaded_at) AS DATE) - {R.day_of()} AS delay
+  FROM visit_facts)
+WHERE visit_day IS NOT NULL AND delay >= 2 GROUP BY visit_day"""
+
+_DUP_KEYS = """
+SELECT '$$T' AS table_name, a.k AS key, a.rows, b.distinct_rows FROM
+  (SELECT $$K AS k, count(*) AS rows FROM $$T GROUP BY $$K HAVING count(*) >= 2) a
+  JOIN (SELECT $$K AS k, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM $$T) GROUP BY $$K) b
+  ON a.k IS NOT DISTINCT FROM b.k"""
+
+DUPLICATE_PROFILE_KEYS_SQL = (
+    _DUP_KEYS.replace("$$T", "restaurant_profiles").replace("$$K", "place_id")
+    + "\nUNION ALL"
+    + _DUP_KEYS.replace("$$T", "diner_profiles").replace("$$K", "user_id")
+)

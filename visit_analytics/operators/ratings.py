@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visit_analytics.functions import amount, rating_units, round2_ratio
+from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
 
 
@@ -58,3 +59,32 @@ def cuisine_rating_ranking(restaurants: DataFrame, visits: DataFrame, n: int) ->
     return ranked.select(
         "cuisine", "place_id", "avg_rating", F.dense_rank().over(w).alias("rating_rank")
     ).where(F.col("rating_rank") <= n)
+
+
+# Reference SQL (DuckDB), used by the test suite. Parameter: $n.
+def _mean_sql(c: str) -> str:
+    return R.round2_units(f"sum({R.rating_units(c)})", f"count({R.rating_units(c)})", 1000000)
+
+
+PLACE_SCORES_SQL = f"""
+SELECT place_id, count({R.rating_units("rest_rating")}) AS rated,
+  {_mean_sql("rest_rating")} AS avg_rating
+FROM visit_facts WHERE place_id IS NOT NULL GROUP BY place_id"""
+
+AVG_RATING_BY_PLACE_SQL = PLACE_SCORES_SQL
+
+RESTAURANT_RATING_SUMMARY_SQL = f"""
+SELECT place_id, count(*) AS visits, {_mean_sql("rest_rating")} AS avg_rest,
+  {_mean_sql("food_rating")} AS avg_food, {_mean_sql("service_rating")} AS avg_service,
+  CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales
+FROM visit_facts WHERE place_id IS NOT NULL GROUP BY place_id"""
+
+CUISINE_RATING_RANKING_SQL = f"""
+WITH s AS ({PLACE_SCORES_SQL}),
+r AS (
+  SELECT pc.cuisine, s.place_id, s.avg_rating,
+    CAST(dense_rank() OVER (PARTITION BY pc.cuisine ORDER BY s.avg_rating DESC) AS INTEGER)
+      AS rating_rank
+  FROM s JOIN ({R.PLACE_CUISINES}) pc ON s.place_id = pc.place_id
+  WHERE s.avg_rating IS NOT NULL)
+SELECT * FROM r WHERE rating_rank <= $n"""

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visit_analytics.functions import first_favourite
+from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
-from visit_analytics.operators.ratings import place_scores
+from visit_analytics.operators.ratings import PLACE_SCORES_SQL, place_scores
 
 
 def _score_order():
@@ -157,3 +158,69 @@ def recommend_unvisited_all_diners(
         )
         .where(F.col("rec_rank") <= n)
     )
+
+
+# Reference SQL (DuckDB), used by the test suite. Parameters: $user, $n.
+FIRST_FAVOURITE_CUISINE_SQL = """
+SELECT user_id, min(fav_cuisines[1]) AS fav_cuisine,
+  coalesce(bool_or(len(fav_cuisines) > 0), false) AS has_list
+FROM diner_profiles GROUP BY user_id"""
+
+_ONE_DINER = f"""
+WITH f AS (
+  SELECT min(fav_cuisines[1]) AS fav, coalesce(bool_or(len(fav_cuisines) > 0), false) AS has_list
+  FROM diner_profiles WHERE user_id = $user),
+s AS ({PLACE_SCORES_SQL}),
+pc AS ({R.PLACE_CUISINES}),
+by_fav AS (SELECT DISTINCT pc.place_id FROM pc, f WHERE pc.cuisine = f.fav),
+any_cuisine AS (
+  SELECT DISTINCT place_id FROM restaurant_profiles, f
+  WHERE NOT f.has_list AND place_id IS NOT NULL AND len(served_cuisines) > 0),
+seen AS (SELECT DISTINCT place_id FROM visit_facts WHERE user_id = $user AND place_id IS NOT NULL)"""
+
+_CUT = """
+ORDER BY avg_rating DESC NULLS LAST, place_id LIMIT $n"""
+
+RECOMMEND_SQL = _ONE_DINER + """
+SELECT s.place_id, s.avg_rating FROM s JOIN by_fav USING (place_id)""" + _CUT
+
+RECOMMEND_UNVISITED_SQL = _ONE_DINER + """
+SELECT s.place_id, s.avg_rating FROM s JOIN by_fav USING (place_id)
+WHERE s.place_id NOT IN (SELECT place_id FROM seen)""" + _CUT
+
+RECOMMEND_WITH_FALLBACK_SQL = _ONE_DINER + """
+SELECT s.place_id, s.avg_rating FROM s
+JOIN (SELECT place_id FROM by_fav UNION SELECT place_id FROM any_cuisine) c USING (place_id)""" + _CUT
+
+RECOMMEND_UNVISITED_WITH_FALLBACK_SQL = _ONE_DINER + """
+SELECT s.place_id, s.avg_rating FROM s
+JOIN (SELECT place_id FROM by_fav UNION SELECT place_id FROM any_cuisine) c USING (place_id)
+WHERE s.place_id NOT IN (SELECT place_id FROM seen)""" + _CUT
+
+_ALL_DINERS = f"""
+WITH fans AS (
+  SELECT user_id, min(fav_cuisines[1]) AS fav FROM diner_profiles
+  WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(fav_cuisines[1]) IS NOT NULL),
+s AS ({PLACE_SCORES_SQL}),
+ranked AS (
+  SELECT pc.cuisine, s.place_id, s.avg_rating,
+    row_number() OVER (PARTITION BY pc.cuisine ORDER BY s.avg_rating DESC NULLS LAST, s.place_id)
+      AS pos
+  FROM ({R.PLACE_CUISINES}) pc JOIN s ON pc.place_id = s.place_id)"""
+
+RECOMMEND_ALL_DINERS_SQL = _ALL_DINERS + """
+SELECT user_id, place_id, avg_rating, CAST(pos AS INTEGER) AS rec_rank
+FROM fans JOIN ranked ON fans.fav = ranked.cuisine WHERE pos <= $n"""
+
+RECOMMEND_UNVISITED_ALL_DINERS_SQL = _ALL_DINERS + """,
+visited AS (
+  SELECT DISTINCT user_id, place_id FROM visit_facts
+  WHERE user_id IS NOT NULL AND place_id IS NOT NULL),
+open AS (
+  SELECT f.user_id, r.place_id, r.avg_rating,
+    row_number() OVER (PARTITION BY f.user_id ORDER BY r.pos) AS rec_rank
+  FROM fans f JOIN ranked r ON f.fav = r.cuisine
+  WHERE NOT EXISTS (
+    SELECT 1 FROM visited x WHERE x.user_id = f.user_id AND x.place_id = r.place_id))
+SELECT user_id, place_id, avg_rating, CAST(rec_rank AS INTEGER) AS rec_rank
+FROM open WHERE rec_rank <= $n"""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visit_analytics.functions import amount, day_of
+from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import distinct_cuisines, place_cuisines
 
 DateLike = str | dt.date
@@ -217,3 +218,107 @@ def favourite_cuisine_demand(
             "total_sales",
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports above, used by the test suite.
+# Parameters: $start, $end (and $start_a, $end_a for the movement), $n.
+_PERIOD_TOTALS = f"""
+  SELECT place_id, count(*) AS visits, CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales
+  FROM visit_facts
+  WHERE {R.day_of()} BETWEEN CAST($start AS DATE) AND CAST($end AS DATE) AND place_id IS NOT NULL
+  GROUP BY place_id"""
+
+PLACE_SALES_IN_PERIOD_SQL = _PERIOD_TOTALS
+
+VISITS_IN_PERIOD_SQL = f"""
+SELECT * FROM visit_facts
+WHERE {R.day_of()} BETWEEN CAST($start AS DATE) AND CAST($end AS DATE)"""
+
+_RANKED = f"""
+WITH t AS ({_PERIOD_TOTALS}),
+pc AS ({R.PLACE_CUISINES}),
+r AS (
+  SELECT t.place_id, pc.cuisine, CAST(t.total_sales AS DECIMAL(22,2)) AS total_sales,
+    CAST(row_number() OVER (PARTITION BY pc.cuisine
+         ORDER BY t.total_sales DESC NULLS LAST, t.place_id) AS INTEGER) AS sales_rank,
+    CAST(dense_rank() OVER (PARTITION BY pc.cuisine
+         ORDER BY t.total_sales DESC NULLS LAST) AS INTEGER) AS dense_sales_rank
+  FROM t JOIN pc ON t.place_id = pc.place_id),
+cl AS (SELECT DISTINCT c AS cuisine FROM
+  (SELECT unnest(served_cuisines) AS c FROM restaurant_profiles) WHERE c IS NOT NULL)"""
+
+CUISINE_SALES_RANKING_SQL = _RANKED + """
+SELECT place_id, cuisine, total_sales, sales_rank FROM r"""
+
+TOP_N_BY_SALES_SQL = _RANKED + """
+SELECT cl.cuisine, r.place_id FROM cl LEFT JOIN (SELECT * FROM r WHERE sales_rank <= $n) r
+  ON cl.cuisine = r.cuisine"""
+
+NTH_BY_SALES_SQL = _RANKED + """
+SELECT cl.cuisine, r.place_id FROM cl LEFT JOIN (SELECT * FROM r WHERE sales_rank = $n) r
+  ON cl.cuisine = r.cuisine"""
+
+TOP_N_BY_SALES_WITH_TIES_SQL = _RANKED + """
+SELECT place_id, cuisine, total_sales, dense_sales_rank AS sales_rank FROM r
+WHERE dense_sales_rank <= $n"""
+
+NTH_BY_SALES_WITH_TIES_SQL = _RANKED + """
+SELECT place_id, cuisine, total_sales, dense_sales_rank AS sales_rank FROM r
+WHERE dense_sales_rank = $n"""
+
+TOP_N_BY_SALES_PER_MONTH_SQL = f"""
+WITH t AS (
+  SELECT strftime({R.day_of()}, '%Y-%m') AS month, place_id, sum({R.amount()}) AS total_sales
+  FROM visit_facts WHERE {R.day_of()} IS NOT NULL AND place_id IS NOT NULL
+  GROUP BY 1, 2),
+pc AS ({R.PLACE_CUISINES}),
+r AS (
+  SELECT month, t.place_id, cuisine, CAST(total_sales AS DECIMAL(22,2)) AS total_sales,
+    CAST(dense_rank() OVER (PARTITION BY month, cuisine
+         ORDER BY total_sales DESC NULLS LAST) AS INTEGER) AS sales_rank
+  FROM t JOIN pc ON t.place_id = pc.place_id)
+SELECT * FROM r WHERE sales_rank <= $n"""
+
+CUISINE_DAILY_SALES_SQL = f"""
+WITH v AS (
+  SELECT {R.day_of()} AS visit_day, place_id, {R.amount()} AS amount
+  FROM visit_facts WHERE {R.day_of()} IS NOT NULL AND place_id IS NOT NULL),
+pc AS ({R.PLACE_CUISINES})
+SELECT visit_day, cuisine, count(*) AS visits, count(DISTINCT v.place_id) AS places,
+  CAST(sum(amount) AS DECIMAL(22,2)) AS total_sales
+FROM v JOIN pc ON v.place_id = pc.place_id GROUP BY visit_day, cuisine"""
+
+_RANK_IN = f"""
+  SELECT pc.cuisine, t.place_id, CAST(t.total_sales AS DECIMAL(22,2)) AS total_sales,
+    CAST(row_number() OVER (PARTITION BY pc.cuisine
+         ORDER BY t.total_sales DESC NULLS LAST, t.place_id) AS INTEGER) AS sales_rank
+  FROM (
+    SELECT place_id, sum({R.amount()}) AS total_sales FROM visit_facts
+    WHERE {R.day_of()} BETWEEN CAST($$S AS DATE) AND CAST($$E AS DATE) AND place_id IS NOT NULL
+    GROUP BY place_id) t
+  JOIN ({R.PLACE_CUISINES}) pc ON t.place_id = pc.place_id"""
+
+SALES_RANK_MOVEMENT_SQL = f"""
+WITH a AS ({_RANK_IN.replace("$$S", "$start_a").replace("$$E", "$end_a")}),
+b AS ({_RANK_IN.replace("$$S", "$start").replace("$$E", "$end")})
+SELECT coalesce(a.cuisine, b.cuisine) AS cuisine, coalesce(a.place_id, b.place_id) AS place_id,
+  a.total_sales AS total_a, a.sales_rank AS rank_a, b.total_sales AS total_b, b.sales_rank AS rank_b
+FROM a FULL JOIN b ON a.cuisine = b.cuisine AND a.place_id = b.place_id"""
+
+FAVOURITE_CUISINE_DEMAND_SQL = f"""
+WITH f AS (
+  SELECT user_id, min(fav_cuisines[1]) AS fav FROM diner_profiles GROUP BY user_id),
+fans AS (SELECT fav AS cuisine, count(user_id) AS fans FROM f WHERE fav IS NOT NULL GROUP BY fav),
+allpc AS (
+  SELECT DISTINCT place_id, c AS cuisine FROM
+  (SELECT place_id, unnest(served_cuisines) AS c FROM restaurant_profiles) WHERE c IS NOT NULL),
+places AS (SELECT cuisine, count(place_id) AS places FROM allpc GROUP BY cuisine),
+sales AS (
+  SELECT pc.cuisine, sum({R.amount()}) AS total_sales
+  FROM visit_facts v JOIN ({R.PLACE_CUISINES}) pc ON v.place_id = pc.place_id
+  GROUP BY pc.cuisine),
+labels AS (SELECT cuisine FROM fans UNION SELECT cuisine FROM places)
+SELECT l.cuisine, coalesce(fans, 0) AS fans, coalesce(places, 0) AS places,
+  CAST(total_sales AS DECIMAL(22,2)) AS total_sales
+FROM labels l LEFT JOIN fans USING (cuisine) LEFT JOIN places USING (cuisine)
+  LEFT JOIN sales USING (cuisine)"""

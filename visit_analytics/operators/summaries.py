@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visit_analytics.functions import amount, day_of, visit_ts
+from visit_analytics.functions import reference_sql as R
 
 
 def diner_visit_summary(visits: DataFrame) -> DataFrame:
@@ -32,3 +33,15 @@ def places_visited_by_diner(visits: DataFrame, user_id: str) -> DataFrame:
         .groupBy("place_id")
         .agg(F.count(F.lit(1)).alias("visits"), F.max(visit_ts()).alias("last_visit"))
     )
+
+
+# Reference SQL (DuckDB), used by the test suite. Parameter: $user.
+DINER_VISIT_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS visits, count(DISTINCT place_id) AS places,
+  count(DISTINCT {R.day_of()}) AS days, CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales,
+  min({R.visit_time()}) AS first_visit, max({R.visit_time()}) AS last_visit
+FROM visit_facts WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+PLACES_VISITED_BY_DINER_SQL = f"""
+SELECT place_id, count(*) AS visits, max({R.visit_time()}) AS last_visit
+FROM visit_facts WHERE user_id = $user AND place_id IS NOT NULL GROUP BY place_id"""

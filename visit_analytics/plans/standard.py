@@ -236,3 +236,81 @@ def approx_sales_quantiles_by_cuisine(spark: SparkSession, root: str) -> DataFra
 
 def approx_top_places_by_visits(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_places_by_visits(_visits(spark, root), TOP_K_PLACES)
+
+
+STANDARD_PARAMETERS = {
+    "start": PERIOD_START,
+    "end": PERIOD_END,
+    "start_a": EARLIER_START,
+    "end_a": EARLIER_END,
+    "day": GAP_DAY,
+    "n": TOP_N,
+    "k": TOP_K_PLACES,
+}
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating what each standard job returns, with its parameters filled in.
+
+    Keys are the job function names of this module. Jobs whose answer is an
+    estimate, or not fixed, have no entry.
+    """
+    from visit_analytics.functions.reference_sql import render
+    from visit_analytics.operators import approx as A
+    from visit_analytics.operators import cuisines as C
+    from visit_analytics.operators import gaps as G
+    from visit_analytics.operators import quality as Q
+    from visit_analytics.operators import ratings as RT
+    from visit_analytics.operators import recommend as RC
+    from visit_analytics.operators import sales as S
+    from visit_analytics.operators import summaries as SM
+    from visit_analytics.sources import tables as TB
+
+    p = STANDARD_PARAMETERS
+    one = dict(user=DINER, n=RECOMMEND_N)
+    fallback = dict(user=FALLBACK_DINER, n=TOP_N)
+    templates = {
+        "star_schema_row_counts": (TB.STAR_SCHEMA_TABLES_SQL, {}),
+        "visits_in_period": (S.VISITS_IN_PERIOD_SQL, p),
+        "explode_cuisines": (C.EXPLODE_CUISINES_SQL, {}),
+        "distinct_cuisines": (C.DISTINCT_CUISINES_SQL, {}),
+        "cuisine_label_variants": (C.CUISINE_LABEL_VARIANTS_SQL, {}),
+        "place_sales_in_period": (S.PLACE_SALES_IN_PERIOD_SQL, p),
+        "cuisine_sales_ranking": (S.CUISINE_SALES_RANKING_SQL, p),
+        "top_n_by_sales": (S.TOP_N_BY_SALES_SQL, p),
+        "top_n_by_sales_with_ties": (S.TOP_N_BY_SALES_WITH_TIES_SQL, p),
+        "nth_by_sales": (S.NTH_BY_SALES_SQL, p),
+        "nth_by_sales_with_ties": (S.NTH_BY_SALES_WITH_TIES_SQL, p),
+        "top_n_by_sales_per_month": (S.TOP_N_BY_SALES_PER_MONTH_SQL, p),
+        "cuisine_daily_sales": (S.CUISINE_DAILY_SALES_SQL, {}),
+        "sales_rank_movement": (S.SALES_RANK_MOVEMENT_SQL, p),
+        "favourite_cuisine_demand": (S.FAVOURITE_CUISINE_DEMAND_SQL, {}),
+        "avg_visit_gap": (G.AVG_VISIT_GAP_SQL, p),
+        "avg_visit_gap_rounded": (G.AVG_VISIT_GAP_ROUNDED_SQL, p),
+        "visit_gaps": (G.VISIT_GAPS_SQL, p),
+        "avg_visit_gap_all_days": (G.AVG_VISIT_GAP_ALL_DAYS_SQL, {}),
+        "avg_rating_by_place": (RT.AVG_RATING_BY_PLACE_SQL, {}),
+        "restaurant_rating_summary": (RT.RESTAURANT_RATING_SUMMARY_SQL, {}),
+        "cuisine_rating_ranking": (RT.CUISINE_RATING_RANKING_SQL, p),
+        "first_favourite_cuisine": (RC.FIRST_FAVOURITE_CUISINE_SQL, {}),
+        "recommend_for_diner": (RC.RECOMMEND_SQL, one),
+        "recommend_unvisited_for_diner": (RC.RECOMMEND_UNVISITED_SQL, one),
+        "recommend_with_fallback": (RC.RECOMMEND_WITH_FALLBACK_SQL, fallback),
+        "recommend_unvisited_with_fallback": (RC.RECOMMEND_UNVISITED_WITH_FALLBACK_SQL, fallback),
+        "recommend_all_diners": (RC.RECOMMEND_ALL_DINERS_SQL, p),
+        "recommend_unvisited_all_diners": (RC.RECOMMEND_UNVISITED_ALL_DINERS_SQL, p),
+        "typed_visits": (Q.TYPED_VISITS_SQL, {}),
+        "quarantine_bad_visits": (Q.QUARANTINE_BAD_VISITS_SQL, {}),
+        "orphan_visits": (Q.ORPHAN_VISITS_SQL, {}),
+        "duplicate_visit_rows": (Q.DUPLICATE_VISIT_ROWS_SQL, {}),
+        "late_visits": (Q.LATE_VISITS_SQL, {}),
+        "duplicate_profile_keys": (Q.DUPLICATE_PROFILE_KEYS_SQL, {}),
+        "diner_visit_summary": (SM.DINER_VISIT_SUMMARY_SQL, {}),
+        "places_visited_by_diner": (SM.PLACES_VISITED_BY_DINER_SQL, {"user": DINER}),
+        "approx_top_places_by_visits": (A.APPROX_TOP_PLACES_BY_VISITS_SQL, p),
+    }
+    out = {}
+    for name, (template, params) in templates.items():
+        used = {k: v for k, v in params.items() if f"${k}" in template}
+        out[name] = render(template, **used)
+    return out

@@ -85,3 +85,10 @@ def star_schema_tables(star: StarSchema) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB), used by the test suite.
+STAR_SCHEMA_TABLES_SQL = """
+SELECT 'restaurant_profiles' AS table_name, count(*) AS rows FROM restaurant_profiles
+UNION ALL SELECT 'diner_profiles', count(*) FROM diner_profiles
+UNION ALL SELECT 'visit_facts', count(*) FROM visit_facts"""
