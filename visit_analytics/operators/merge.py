@@ -104,7 +104,3 @@ FROM (
   SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY line_no DESC) AS rn
   FROM restaurant_feed WHERE feed_file = $feed_file)
 WHERE rn = 1"""
-
-READ_RESTAURANT_FEED_SQL = """
-SELECT place_id, served_cuisines, accepted_payments, open_hours, parking_types, line_no
-FROM restaurant_feed WHERE feed_file = $feed_file"""

@@ -58,8 +58,14 @@ def load_restaurant_file(wh: Warehouse, path: str, load_time: dt.datetime | None
     return LoadResult(source, wh.commit("restaurant", source, version, None), skipped=False)
 
 
-def load_diner_file(wh: Warehouse, path: str, load_time: dt.datetime | None = None) -> LoadResult:
-    """Append one diner feed file's visits by day, then merge its profiles; one commit."""
+def load_diner_file(
+    wh: Warehouse, path: str, load_time: dt.datetime | None = None, append_visits: bool = True
+) -> LoadResult:
+    """Append one diner feed file's visits by day, then merge its profiles; one commit.
+
+    With ``append_visits=False`` only the profiles are merged and the visit
+    arrays are dropped.
+    """
     source = posixpath.basename(path.rstrip("/"))
     if source in wh.loaded_sources("diner"):
         return LoadResult(source, None, skipped=True)
@@ -67,12 +73,13 @@ def load_diner_file(wh: Warehouse, path: str, load_time: dt.datetime | None = No
     lines = _parse_once(wh, feed.read_diner_feed(wh.spark, path), DINER_FEED)
     if lines.isEmpty():
         return LoadResult(source, wh.commit("diner", source, None, None), skipped=False)
-    visits = merge.flatten_visits(lines, t)
-    staged = wh.stage_visits(visits)
+    visits = merge.flatten_visits(lines, t) if append_visits else None
+    staged = wh.stage_visits(visits) if append_visits else None
     merged = merge.upsert_diners(wh.diners(), lines, t)
     version = wh.write_version("diner_profiles", merged)
     commit = wh.commit("diner", source, version, staged)
-    wh.publish(staged)
+    if staged:
+        wh.publish(staged)
     return LoadResult(source, commit, skipped=False, appended=visits)
 
 

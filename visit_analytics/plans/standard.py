@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visit_analytics.operators import approx, cuisines, gaps, quality, ratings, recommend, sales
-from visit_analytics.operators import summaries
-from visit_analytics.sources.tables import open_star_schema, read_table, star_schema_tables
+from visit_analytics.operators import merge, summaries
+from visit_analytics.plans.questions import QuestionParameters, answer_all_questions, answers_as_rows
+from visit_analytics.sources.tables import (
+    open_star_schema,
+    read_feed_table,
+    read_table,
+    sql_over_views,
+    star_schema_tables,
+)
 
 # Standard report parameters.
 PERIOD_START = "2024-06-01"
@@ -42,6 +49,37 @@ def star_schema_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return star_schema_tables(open_star_schema(spark, root))
 
 
+# An example of caller SQL over the registered views, with bound parameters.
+DAILY_VISITS_QUERY = """
+SELECT visit_day, count(*) AS visits, count(DISTINCT user_id) AS diners
+FROM visit_facts WHERE visit_day BETWEEN :start AND :end GROUP BY visit_day"""
+
+
+def daily_visits_via_sql(spark: SparkSession, root: str) -> DataFrame:
+    star = open_star_schema(spark, root)
+    return sql_over_views(spark, star, DAILY_VISITS_QUERY, {"start": PERIOD_START, "end": PERIOD_END})
+
+
+def first_feed_file(lines: DataFrame) -> str | None:
+    """The name of the earliest feed file among landed feed lines."""
+    from pyspark.sql import functions as F
+
+    return lines.agg(F.min("feed_file")).first()[0]
+
+
+def dedupe_first_restaurant_file(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    lines = read_feed_table(spark, root, "restaurant_feed")
+    first = first_feed_file(lines)
+    return merge.dedupe_feed_batch(lines.where(F.col("feed_file") == first))
+
+
+def all_questions(spark: SparkSession, root: str) -> DataFrame:
+    params = QuestionParameters(PERIOD_START, PERIOD_END, TOP_N, GAP_DAY, DINER, RECOMMEND_N)
+    return answers_as_rows(answer_all_questions(open_star_schema(spark, root), params))
+
+
 def visits_in_period(spark: SparkSession, root: str) -> DataFrame:
     return sales.visits_in_period(_visits(spark, root), PERIOD_START, PERIOD_END)
 
@@ -309,8 +347,20 @@ def reference_sql() -> dict[str, str]:
         "places_visited_by_diner": (SM.PLACES_VISITED_BY_DINER_SQL, {"user": DINER}),
         "approx_top_places_by_visits": (A.APPROX_TOP_PLACES_BY_VISITS_SQL, p),
     }
+    templates["daily_visits_via_sql"] = (_DAILY_VISITS_SQL, p)
+    templates["dedupe_first_restaurant_file"] = (
+        merge.DEDUPE_FEED_BATCH_SQL.replace(
+            "$feed_file", "(SELECT min(feed_file) FROM restaurant_feed)"
+        ),
+        {},
+    )
     out = {}
     for name, (template, params) in templates.items():
         used = {k: v for k, v in params.items() if f"${k}" in template}
         out[name] = render(template, **used)
     return out
+
+
+_DAILY_VISITS_SQL = """
+SELECT visit_day, count(*) AS visits, count(DISTINCT user_id) AS diners
+FROM visit_facts WHERE visit_day BETWEEN $start AND $end GROUP BY visit_day"""

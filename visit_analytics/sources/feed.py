@@ -49,15 +49,19 @@ VISIT_FIELDS = {
 }
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Non-blank lines of the text file(s) at ``path`` with their 1-based line numbers."""
-    lines = spark.read.text(path).select(
+def with_split_positions(text_lines: DataFrame) -> DataFrame:
+    """(value, file_path, block_start, row_id) for rows of a text-file scan."""
+    return text_lines.select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    return number_lines(lines)
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Non-blank lines of the text file(s) at ``path`` with feed_file and 1-based line_no."""
+    return number_lines(with_split_positions(spark.read.text(path)))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +81,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     # One row per input split: bounded by the file size over the split size.
     numbered = lines.join(F.broadcast(splits), ["file_path", "block_start"])
     line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
-    return numbered.select("value", "file_path", line_no.alias("line_no")).where(
+    feed_file = F.regexp_extract("file_path", r"[^/]*$", 0)
+    return numbered.select(
+        "value", "file_path", feed_file.alias("feed_file"), line_no.alias("line_no")
+    ).where(
         F.trim("value") != ""
     )
 
@@ -120,8 +127,8 @@ def _records(lines: DataFrame) -> Column:
     return _normalised(F.from_json("value", "map<string,string>", STRICT))
 
 
-def parse_restaurant_lines(lines: DataFrame) -> DataFrame:
-    """Restaurant feed columns plus line_no from numbered JSON lines."""
+def parse_restaurant_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Restaurant feed columns from JSON lines, plus the ``keep`` columns (line_no)."""
     m = F.col("m")
     hours_types = {"hours": T.StringType(), "days": T.StringType()}
     cols = []
@@ -134,11 +141,11 @@ def parse_restaurant_lines(lines: DataFrame) -> DataFrame:
             cols.append(_typed(m, keys, T.StringType()).alias(col))
         else:
             cols.append(_typed(m, keys, T.ArrayType(T.StringType())).alias(col))
-    return lines.select(_records(lines).alias("m"), "line_no").select(*cols, "line_no")
+    return lines.select(_records(lines).alias("m"), *keep).select(*cols, *keep)
 
 
-def parse_diner_lines(lines: DataFrame) -> DataFrame:
-    """Diner feed columns (visits kept nested, ratings as text) plus line_no."""
+def parse_diner_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Diner feed columns (visits nested, ratings as text) plus the ``keep`` columns."""
     m = F.col("m")
     visit_types = {c: T.StringType() for c in VISIT_FIELDS}
     visit_types["sales_amount"] = T.FloatType()
@@ -150,7 +157,7 @@ def parse_diner_lines(lines: DataFrame) -> DataFrame:
             cols.append(_typed(m, keys, T.ArrayType(T.StringType())).alias(col))
         else:
             cols.append(_typed(m, keys, T.StringType()).alias(col))
-    return lines.select(_records(lines).alias("m"), "line_no").select(*cols, "line_no")
+    return lines.select(_records(lines).alias("m"), *keep).select(*cols, *keep)
 
 
 def read_restaurant_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -85,3 +85,11 @@ class HadoopFs:
 
     def escape_partition(self, value: str) -> str:
         return str(self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value))
+
+    def set_modified(self, path: str, millis: int) -> None:
+        self._fs.setTimes(self._p(path), millis, -1)
+
+    def copy(self, src: str, dst: str) -> None:
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._fs, self._p(src), self._fs, self._p(dst), False, self._conf
+        )

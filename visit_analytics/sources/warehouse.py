@@ -92,8 +92,9 @@ class Warehouse:
         )
 
     # ----- reading ----------------------------------------------------------------
-    def current_version(self, table: str) -> str:
-        stream = {v: k for k, v in STREAM_TABLES.items()}[table]
+    def current_version(self, table: str, stream: str | None = None) -> str:
+        """The committed version folder of a dimension (or of a result table's stream)."""
+        stream = stream or {v: k for k, v in STREAM_TABLES.items()}[table]
         for c in reversed(self.commits(stream)):
             if c.version:
                 return c.version
@@ -182,8 +183,8 @@ class Warehouse:
     def publish_pending(self) -> int:
         """Finish publishing every committed staging folder that still holds files."""
         moved = 0
-        for stream in STREAM_TABLES:
-            for c in self.commits(stream):
+        for ledger in self.fs.list(self.path("_loads")):
+            for c in self.commits(ledger.rstrip("/").rsplit("/", 1)[-1]):
                 if c.staged_visits and self.fs.exists(c.staged_visits):
                     moved += self.publish(c.staged_visits)
         return moved
