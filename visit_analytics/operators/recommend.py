@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from visit_analytics.functions import first_favourite
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
+from visit_analytics.operators.ranking import position_within
 from visit_analytics.operators.ratings import PLACE_SCORES_SQL, place_scores
 
 
@@ -93,13 +94,20 @@ def recommend(
     return scored.orderBy(*_score_order()).limit(n).select("place_id", "avg_rating")
 
 
-def _cuisine_positions(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
-    """(cuisine, place_id, avg_rating, position) for visited places of each cuisine."""
-    ranked = place_cuisines(restaurants).join(place_scores(visits), "place_id")
-    w = Window.partitionBy("cuisine").orderBy(*_score_order())
-    return ranked.select(
-        "cuisine", "place_id", "avg_rating", F.row_number().over(w).alias("position")
+def _cuisine_positions(restaurants: DataFrame, visits: DataFrame, top: int | None = None) -> DataFrame:
+    """(cuisine, place_id, avg_rating, position) for visited places of each cuisine.
+
+    With ``top``, only positions 1..top are needed and the window is limited
+    per group before its shuffle; otherwise every position is computed
+    without putting a whole cuisine in one task.
+    """
+    ranked = place_cuisines(restaurants).join(place_scores(visits), "place_id").select(
+        "cuisine", "place_id", "avg_rating"
     )
+    if top is not None:
+        w = Window.partitionBy("cuisine").orderBy(*_score_order())
+        return ranked.withColumn("position", F.row_number().over(w)).where(F.col("position") <= top)
+    return position_within(ranked, "cuisine", _score_order(), "position")
 
 
 def _fans(diners: DataFrame) -> DataFrame:
@@ -114,7 +122,7 @@ def recommend_all_diners(
     restaurants: DataFrame, diners: DataFrame, visits: DataFrame, n: int
 ) -> DataFrame:
     """For every diner with a favourite, the top n places of that cuisine."""
-    top = _cuisine_positions(restaurants, visits).where(F.col("position") <= n)
+    top = _cuisine_positions(restaurants, visits, top=n)
     return _fans(diners).join(top, "cuisine").select(
         "user_id", "place_id", "avg_rating", F.col("position").cast("int").alias("rec_rank")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from visit_analytics.functions import amount, day_of
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import distinct_cuisines, place_cuisines
+from visit_analytics.operators.ranking import position_within
 
 DateLike = str | dt.date
 # Type of an exact money total: what Spark gives for a sum of decimal(12,2).
@@ -74,6 +75,14 @@ def cuisine_sales_ranking(
     """
     totals = place_sales_in_period(visits, start, end)
     ranked = place_cuisine_totals(restaurants, totals)
+    ranked = position_within(ranked, "cuisine", _sales_order(), "sales_rank")
+    return ranked.select("place_id", "cuisine", "total_sales", "sales_rank")
+
+
+def _top_positions(restaurants, visits, start, end) -> DataFrame:
+    """Positions for a cut at n: the window is limited per group before its shuffle."""
+    totals = place_sales_in_period(visits, start, end)
+    ranked = place_cuisine_totals(restaurants, totals)
     w = Window.partitionBy("cuisine").orderBy(*_sales_order())
     return ranked.select(
         "place_id", "cuisine", "total_sales", F.row_number().over(w).alias("sales_rank")
@@ -100,7 +109,7 @@ def top_n_by_sales(
     restaurants: DataFrame, visits: DataFrame, start: DateLike, end: DateLike, n: int
 ) -> DataFrame:
     """At most n places per cuisine by period sales; empty cuisines give a NULL place."""
-    ranked = cuisine_sales_ranking(restaurants, visits, start, end)
+    ranked = _top_positions(restaurants, visits, start, end)
     return _pad_cuisines(restaurants, ranked.where(F.col("sales_rank") <= n))
 
 
@@ -108,7 +117,7 @@ def nth_by_sales(
     restaurants: DataFrame, visits: DataFrame, start: DateLike, end: DateLike, n: int
 ) -> DataFrame:
     """The place at position n of each cuisine, NULL where there are fewer."""
-    ranked = cuisine_sales_ranking(restaurants, visits, start, end)
+    ranked = _top_positions(restaurants, visits, start, end)
     return _pad_cuisines(restaurants, ranked.where(F.col("sales_rank") == n))
 
 
