@@ -7,6 +7,11 @@ so that every operator agrees on what a valid rating, time or day is.
 
 from visit_analytics.functions.values import (
     amount,
+    amount_cents,
+    money_sum,
+    money_total,
+    rating_mean,
+    rating_micros,
     day_of,
     first_favourite,
     half_up,
@@ -21,6 +26,11 @@ from visit_analytics.functions.values import (
 
 __all__ = [
     "amount",
+    "amount_cents",
+    "money_sum",
+    "money_total",
+    "rating_mean",
+    "rating_micros",
     "day_of",
     "first_favourite",
     "half_up",

@@ -15,6 +15,8 @@ DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 AMOUNT_TYPE = T.DecimalType(12, 2)
 RATING_TYPE = T.DecimalType(20, 6)
 EXACT_TYPE = T.DecimalType(38, 6)
+MONEY_TOTAL = T.DecimalType(22, 2)
+CENT = __import__("decimal").Decimal("0.01")
 
 
 def _col(c: Column | str) -> Column:
@@ -44,6 +46,32 @@ def amount(c: Column | str = "sales_amount") -> Column:
     return _col(c).try_cast(AMOUNT_TYPE)
 
 
+def amount_cents(c: Column | str = "sales_amount") -> Column:
+    """The amount in whole cents as a long, so sums stay in fast fixed-width arithmetic."""
+    return (amount(c) * 100).cast(T.LongType())
+
+
+def money_total(cents_sum: Column) -> Column:
+    """A sum of cents as an exact decimal(22,2) money total; NULL stays NULL."""
+    return (cents_sum.cast(T.DecimalType(20, 0)) * F.lit(CENT)).cast(MONEY_TOTAL)
+
+
+def money_sum(c: Column | str = "sales_amount") -> Column:
+    """Aggregate: the exact total of the amounts rounded to cents, NULL if all are NULL."""
+    return money_total(F.sum(amount_cents(c)))
+
+
+def rating_micros(c: Column | str) -> Column:
+    """The rating in millionths as a long, for exact sums."""
+    return (rating_units(c) * 1000000).cast(T.LongType())
+
+
+def rating_mean(c: Column | str) -> Column:
+    """Aggregate: the exact mean rating rounded half up to two decimals; NULL without ratings."""
+    r = rating_micros(c)
+    return round2_ratio(F.sum(r), F.count(r) * 1000000)
+
+
 def visit_time(c: Column | str = "visit_date") -> Column:
     """The visit time as TIMESTAMP_NTZ, cut to whole seconds, no zone shift.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import amount, day_of, is_blank, rating, utc_date, visit_ts
+from visit_analytics.functions import amount, day_of, is_blank, money_sum, rating, utc_date, visit_ts
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.schema import VISIT_COLUMNS
 
@@ -30,26 +30,39 @@ def typed_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def visit_reasons() -> F.Column:
-    """The reason codes that apply to a visit row, in reporting order."""
+def _checks() -> dict[str, F.Column]:
     bad_rating = F.lit(False)
     for c in RATING_COLUMNS:
         bad_rating = bad_rating | (F.col(c).isNotNull() & rating(c).isNull())
-    checks = {
+    return {
         "no_user": is_blank("user_id"),
         "no_place": is_blank("place_id"),
         "bad_rating": bad_rating,
         "bad_time": visit_ts().isNull(),
         "bad_amount": F.col("sales_amount").isNull() | (F.col("sales_amount") < 0),
     }
-    return F.array_compact(F.array(*[F.when(checks[code], F.lit(code)) for code in REASON_CODES]))
+
+
+def is_bad_visit() -> F.Column:
+    """True when any validation check fails."""
+    checks = _checks()
+    out = F.lit(False)
+    for code in REASON_CODES:
+        out = out | checks[code]
+    return out
+
+
+def visit_reasons() -> F.Column:
+    """The reason codes that apply to a visit row, in reporting order (empty if none)."""
+    checks = _checks()
+    joined = F.concat_ws(",", *[F.when(checks[code], F.lit(code)) for code in REASON_CODES])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def split_bad_visits(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows unchanged, failing rows with their reasons)."""
-    tagged = visits.withColumn("reasons", visit_reasons())
-    bad = tagged.where(F.size("reasons") > 0)
-    good = tagged.where(F.size("reasons") == 0).select(*visits.columns)
+    bad = visits.where(is_bad_visit()).withColumn("reasons", visit_reasons())
+    good = visits.where(~is_bad_visit())
     return good, bad
 
 
@@ -74,7 +87,7 @@ def orphan_visits(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
     per_place = (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(F.count(F.lit(1)).alias("visits"), F.sum(amount()).alias("total_sales"))
+        .agg(F.count(F.lit(1)).alias("visits"), money_sum().alias("total_sales"))
     )
     known = restaurants.where(F.col("place_id").isNotNull()).select("place_id").distinct()
     return per_place.join(known, "place_id", "left_anti")

@@ -9,24 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import amount, rating_units, round2_ratio
+from visit_analytics.functions import money_sum, rating_mean, rating_micros
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
 
 
-def _mean(col: str):
-    r = rating_units(col)
-    return round2_ratio(F.sum(r), F.count(r))
-
-
 def place_scores(visits: DataFrame) -> DataFrame:
     """(place_id, rated, avg_rating) for every visited non-NULL place, all users and days."""
     return (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
         .agg(
-            F.count(rating_units("rest_rating")).alias("rated"),
-            _mean("rest_rating").alias("avg_rating"),
+            F.count(rating_micros("rest_rating")).alias("rated"),
+            rating_mean("rest_rating").alias("avg_rating"),
         )
     )
 
@@ -43,10 +38,10 @@ def restaurant_rating_summary(visits: DataFrame) -> DataFrame:
         .groupBy("place_id")
         .agg(
             F.count(F.lit(1)).alias("visits"),
-            _mean("rest_rating").alias("avg_rest"),
-            _mean("food_rating").alias("avg_food"),
-            _mean("service_rating").alias("avg_service"),
-            F.sum(amount()).alias("total_sales"),
+            rating_mean("rest_rating").alias("avg_rest"),
+            rating_mean("food_rating").alias("avg_food"),
+            rating_mean("service_rating").alias("avg_service"),
+            money_sum().alias("total_sales"),
         )
     )
 

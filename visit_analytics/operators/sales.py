@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import amount, day_of
+from visit_analytics.functions import amount_cents, day_of, money_sum, money_total
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import distinct_cuisines, place_cuisines
 from visit_analytics.operators.ranking import position_within
@@ -51,7 +51,7 @@ def place_sales_in_period(visits: DataFrame, start: DateLike, end: DateLike) ->
         visits_in_period(visits, start, end)
         .where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(F.count(F.lit(1)).alias("visits"), F.sum(amount()).alias("total_sales"))
+        .agg(F.count(F.lit(1)).alias("visits"), money_sum().alias("total_sales"))
     )
 
 
@@ -141,7 +141,7 @@ def top_n_by_sales_per_month(restaurants: DataFrame, visits: DataFrame, n: int)
     totals = (
         visits.where(day.isNotNull() & F.col("place_id").isNotNull())
         .groupBy(F.date_format(day, "yyyy-MM").alias("month"), "place_id")
-        .agg(F.sum(amount()).alias("total_sales"))
+        .agg(money_sum().alias("total_sales"))
     )
     ranked = place_cuisine_totals(restaurants, totals, "month")
     w = Window.partitionBy("month", "cuisine").orderBy(F.col("total_sales").desc_nulls_last())
@@ -160,7 +160,7 @@ def cuisine_daily_sales(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
     per_place_day = (
         visits.where(day.isNotNull() & F.col("place_id").isNotNull())
         .groupBy(day.alias("visit_day"), "place_id")
-        .agg(F.count(F.lit(1)).alias("visits"), F.sum(amount()).alias("total_sales"))
+        .agg(F.count(F.lit(1)).alias("visits"), F.sum(amount_cents()).alias("cents"))
     )
     return (
         per_place_day.join(place_cuisines(restaurants), "place_id")
@@ -168,7 +168,7 @@ def cuisine_daily_sales(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(
             F.sum("visits").alias("visits"),
             F.count(F.lit(1)).alias("places"),
-            F.sum("total_sales").cast(MONEY_TOTAL).alias("total_sales"),
+            money_total(F.sum("cents")).alias("total_sales"),
         )
     )
 
@@ -210,12 +210,12 @@ def favourite_cuisine_demand(
     place_totals = (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(F.sum(amount()).alias("total_sales"))
+        .agg(F.sum(amount_cents()).alias("cents"))
     )
     sales = (
         place_totals.join(place_cuisines(restaurants), "place_id")
         .groupBy("cuisine")
-        .agg(F.sum("total_sales").cast(MONEY_TOTAL).alias("total_sales"))
+        .agg(money_total(F.sum("cents")).alias("total_sales"))
     )
     return (
         fans.join(places, "cuisine", "full")

@@ -5,24 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import amount, day_of, visit_ts
+from visit_analytics.functions import amount_cents, day_of, money_total, visit_ts
 from visit_analytics.functions import reference_sql as R
 
 
 def diner_visit_summary(visits: DataFrame) -> DataFrame:
-    """Per diner: visits, distinct places, valid visit days, spend, first and last visit."""
+    """Per diner: visits, distinct places, valid visit days, spend, first and last visit.
+
+    Distinct places and distinct days come from two separate partial
+    aggregations (per diner and place, per diner and day) instead of
+    expanding every visit row once per distinct count.
+    """
     t = visit_ts()
-    return (
-        visits.where(F.col("user_id").isNotNull())
+    v = visits.where(F.col("user_id").isNotNull())
+    per_place = v.groupBy("user_id", "place_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum(amount_cents()).alias("cents"),
+        F.min(t).alias("first_visit"),
+        F.max(t).alias("last_visit"),
+    )
+    totals = per_place.groupBy("user_id").agg(
+        F.sum("visits").alias("visits"),
+        F.count("place_id").alias("places"),
+        money_total(F.sum("cents")).alias("total_sales"),
+        F.min("first_visit").alias("first_visit"),
+        F.max("last_visit").alias("last_visit"),
+    )
+    days = (
+        v.select("user_id", day_of("visit_day").alias("day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("user_id", "day")
+        .agg(F.lit(1).alias("one"))
         .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("visits"),
-            F.count_distinct("place_id").alias("places"),
-            F.count_distinct(day_of("visit_day")).alias("days"),
-            F.sum(amount()).alias("total_sales"),
-            F.min(t).alias("first_visit"),
-            F.max(t).alias("last_visit"),
-        )
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    return totals.join(days, "user_id", "left").select(
+        "user_id",
+        "visits",
+        "places",
+        F.coalesce("days", F.lit(0)).cast("long").alias("days"),
+        "total_sales",
+        "first_visit",
+        "last_visit",
     )
 
 
