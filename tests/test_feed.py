@@ -68,6 +68,9 @@ def test_diner_lines_keep_visits_as_text(spark, scratch_dir):
         '["P1"]',
         '{"placeId": "P1", "servedCuisines": "Mexican"}',
         '{"placeId": "P1", "PlaceID": "P2"}',
+        '{"placeId": 7}',
+        '{"placeId": "P1", "openHours": [{"hours": 8}]}',
+        '{"placeId": "P1", "parkingType": ["yes", 1]}',
     ],
 )
 def test_bad_record_fails_the_read(spark, scratch_dir, bad):
@@ -76,6 +79,13 @@ def test_bad_record_fails_the_read(spark, scratch_dir, bad):
         feed.read_restaurant_feed(spark, path).collect()
 
 
+def test_diner_amount_must_be_a_number(spark, scratch_dir):
+    line = {"userID": "U1", "placeInteractionDetails": [{"placeID": "P1", "salesAmount": "12.5"}]}
+    path = write_lines(scratch_dir, "bad_amount.json", [json.dumps(line)])
+    with pytest.raises(Exception):
+        feed.read_diner_feed(spark, path).collect()
+
+
 def test_empty_file_gives_no_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "empty.json")
     open(path, "w").close()

@@ -2,10 +2,11 @@
 
 Feed keys are matched ignoring case and underscores, so ``placeId``,
 ``placeID``, ``placeid`` and ``place_id`` are one field, at every nesting
-level. Each line is first parsed as a map of raw JSON values, keys are
-normalised, and each field is then parsed with its own fixed type. Parsing is
-FAILFAST: a line that is not a JSON object, a value of the wrong shape, or two
-keys that normalise alike fail the read, so no load ever sees a partial file.
+level. Each line is parsed once into a map of keys to variant values; keys
+are normalised, and each field's JSON type is checked against the fixed
+schema before it is read. A line that is not a JSON object, a value of another
+type (a number where text belongs, text where a list belongs), or two keys
+that normalise alike fail the read, so no load ever sees a partial file.
 
 Line numbers come from the file itself: every Spark split knows its byte
 offset in the file, splits are read in order, and the per-split line counts
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from visit_analytics.schema import PROFILE_ATTRIBUTES
 
@@ -93,70 +93,86 @@ def _normalised(raw_map: Column) -> Column:
     return F.transform_keys(raw_map, lambda k, v: F.lower(F.regexp_replace(k, "_", "")))
 
 
+# JSON value kinds (as ``schema_of_variant`` names them) each field accepts; VOID is null.
+TEXT_KIND = r"^(STRING|VOID)$"
+NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\)|VOID)$"
+TEXT_LIST_KIND = r"^(ARRAY<(STRING|VOID)>|VOID)$"
+OBJECT_LIST_KIND = r"^(ARRAY<(OBJECT<.*>|VOID)>|VOID)$"
+
+
+def _checked(value: Column, kind_pattern: str, field: str) -> Column:
+    """The value if its JSON kind fits the field; otherwise the read fails."""
+    kind = F.schema_of_variant(value)
+    message = F.concat(F.lit(f"feed field '{field}' holds a value of type "), kind)
+    return F.when(value.isNull() | kind.rlike(kind_pattern), value).otherwise(F.raise_error(message))
+
+
 def _field(m: Column, names: list[str]) -> Column:
     return F.coalesce(*[m[n] for n in names]) if len(names) > 1 else m[names[0]]
 
 
-def _typed(m: Column, names: list[str], data_type: T.DataType) -> Column:
-    """One field of a normalised record map, parsed to its fixed type."""
-    raw = _field(m, names)
-    if isinstance(data_type, T.StringType):
-        return raw
-    if isinstance(data_type, T.FloatType):
-        return raw.cast(T.FloatType())
-    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StringType):
-        return F.from_json(raw, data_type, STRICT)
-    raise TypeError(f"no parser for {data_type}")
+def _text(m: Column, names: list[str], field: str) -> Column:
+    return F.variant_get(_checked(_field(m, names), TEXT_KIND, field), "$", "string")
+
+
+def _number(m: Column, names: list[str], field: str) -> Column:
+    return F.variant_get(_checked(_field(m, names), NUMBER_KIND, field), "$", "float")
 
 
-def _struct_array(m: Column, names: list[str], fields: dict[str, list[str]], types: dict) -> Column:
-    """Parse an array of objects whose keys may vary in case, keeping NULL elements."""
-    items = F.from_json(_field(m, names), "array<map<string,string>>", STRICT)
+def _text_list(m: Column, names: list[str], field: str) -> Column:
+    return F.variant_get(_checked(_field(m, names), TEXT_LIST_KIND, field), "$", "array<string>")
+
+
+def _object_list(m: Column, names: list[str], field: str, parts: dict) -> Column:
+    """An array of objects whose keys may vary in case; NULL elements are kept."""
+    checked = _checked(_field(m, names), OBJECT_LIST_KIND, field)
+    items = F.variant_get(checked, "$", "array<map<string,variant>>")
 
     def element(x: Column) -> Column:
         xm = _normalised(x)
         return F.when(
             x.isNotNull(),
-            F.struct(*[_typed(xm, keys, types[col]).alias(col) for col, keys in fields.items()]),
+            F.struct(*[read(xm, keys, f"{field}.{col}").alias(col) for col, (keys, read) in parts.items()]),
         )
 
     return F.transform(items, element)
 
 
 def _records(lines: DataFrame) -> Column:
-    return _normalised(F.from_json("value", "map<string,string>", STRICT))
+    return _normalised(F.from_json("value", "map<string,variant>", STRICT))
+
+
+HOURS_PARTS = {"hours": (["hours"], _text), "days": (["days"], _text)}
+VISIT_PARTS = {
+    col: (keys, _number if col == "sales_amount" else _text) for col, keys in VISIT_FIELDS.items()
+}
 
 
 def parse_restaurant_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Restaurant feed columns from JSON lines, plus the ``keep`` columns (line_no)."""
     m = F.col("m")
-    hours_types = {"hours": T.StringType(), "days": T.StringType()}
     cols = []
     for col, keys in RESTAURANT_FIELDS.items():
         if col == "open_hours":
-            cols.append(
-                _struct_array(m, keys, {"hours": ["hours"], "days": ["days"]}, hours_types).alias(col)
-            )
+            cols.append(_object_list(m, keys, col, HOURS_PARTS).alias(col))
         elif col == "place_id":
-            cols.append(_typed(m, keys, T.StringType()).alias(col))
+            cols.append(_text(m, keys, col).alias(col))
         else:
-            cols.append(_typed(m, keys, T.ArrayType(T.StringType())).alias(col))
+            cols.append(_text_list(m, keys, col).alias(col))
     return lines.select(_records(lines).alias("m"), *keep).select(*cols, *keep)
 
 
 def parse_diner_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Diner feed columns (visits nested, ratings as text) plus the ``keep`` columns."""
     m = F.col("m")
-    visit_types = {c: T.StringType() for c in VISIT_FIELDS}
-    visit_types["sales_amount"] = T.FloatType()
     cols = []
     for col, keys in DINER_FIELDS.items():
         if col == "place_interactions":
-            cols.append(_struct_array(m, keys, VISIT_FIELDS, visit_types).alias(col))
+            cols.append(_object_list(m, keys, col, VISIT_PARTS).alias(col))
         elif col in ("payment_methods", "fav_cuisines"):
-            cols.append(_typed(m, keys, T.ArrayType(T.StringType())).alias(col))
+            cols.append(_text_list(m, keys, col).alias(col))
         else:
-            cols.append(_typed(m, keys, T.StringType()).alias(col))
+            cols.append(_text(m, keys, col).alias(col))
     return lines.select(_records(lines).alias("m"), *keep).select(*cols, *keep)
 
 
