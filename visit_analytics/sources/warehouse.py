@@ -80,12 +80,14 @@ class Warehouse:
     def write_fact_partitions(self, visits: DataFrame, path: str, mode: str = "append") -> None:
         """Write visit rows under ``path`` partitioned by visit_day.
 
-        Rows are clustered by day first, so each task writes one file per day it holds.
+        The rebalance hint clusters rows by day and lets adaptive execution
+        split a large day over several tasks (and merge small days), so a
+        feed whose visits mostly fall on one day is not written by one task.
         """
         cols = TABLE_SCHEMAS["visit_facts"].fieldNames()
         (
             visits.select(*cols)
-            .repartition("visit_day")
+            .hint("rebalance", "visit_day")
             .write.mode(mode)
             .partitionBy("visit_day")
             .parquet(path)
