@@ -8,10 +8,8 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from tests.fixtures import golden_star
-from visit_analytics.operators import merge
 from visit_analytics.sources.warehouse import Warehouse
 from visit_analytics.streaming import feeds as streams
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ AMOUNT_TYPE = T.DecimalType(12, 2)
 RATING_TYPE = T.DecimalType(20, 6)
 EXACT_TYPE = T.DecimalType(38, 6)
 MONEY_TOTAL = T.DecimalType(22, 2)
-CENT = __import__("decimal").Decimal("0.01")
+CENT = Decimal("0.01")
 
 
 def _col(c: Column | str) -> Column:

@@ -40,6 +40,7 @@ def diner_favourites(diners: DataFrame) -> DataFrame:
 
 
 def first_favourite_cuisine(diners: DataFrame) -> DataFrame:
+    """Each user_id's favourite cuisine as recommendations use it (see ``diner_favourites``)."""
     return diner_favourites(diners)
 
 
