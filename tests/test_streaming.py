@@ -94,3 +94,14 @@ def test_rollups_equal_batch_answers(spark, scratch_dir):
     _, gaps = two_runs(os.path.join(scratch_dir, "b"), lambda lnd, ck: streams.avg_visit_gap_stream(wh, lnd, ck))
     got = sorted((str(r.visit_day), r.user_id, r.avg_gap_hours) for r in gaps.read().collect())
     assert got == [("2025-01-01", "U1", 2.0), ("2025-01-02", "U1", -9994.0)]
+
+
+def test_change_log_reads_the_same_after_folding(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "results"))
+    log = streams.ChangeLog(wh, "demo", ["k"], fold_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        log.apply(spark.createDataFrame(rows, "k string, v int"), i)
+    log.apply(spark.createDataFrame([("a", 99)], "k string, v int"), 4)  # a replayed batch is skipped
+    assert sorted(map(tuple, log.read().collect())) == [("a", 5), ("b", 4), ("c", 3)]
+    assert any(c.source.startswith("snapshot#") for c in wh.commits(log.stream))

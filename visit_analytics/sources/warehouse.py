@@ -95,9 +95,14 @@ class Warehouse:
 
     # ----- reading ----------------------------------------------------------------
     def current_version(self, table: str, stream: str | None = None) -> str:
-        """The committed version folder of a dimension (or of a result table's stream)."""
+        """The committed version folder of a dimension (or of a result table's stream).
+
+        Reads commit records newest first and stops at the first that names a
+        version, so the cost does not grow with the number of past loads.
+        """
         stream = stream or {v: k for k, v in STREAM_TABLES.items()}[table]
-        for c in reversed(self.commits(stream)):
+        for name in reversed(self.record_names(stream)):
+            c = self.read_commit(stream, name)
             if c.version:
                 return c.version
         return BASE_VERSION
@@ -126,17 +131,18 @@ class Warehouse:
     def _ledger(self, stream: str) -> str:
         return self.path("_loads", stream)
 
+    def record_names(self, stream: str) -> list[str]:
+        """Commit record file names of a stream, oldest first (names start with the sequence)."""
+        names = [p.rsplit("/", 1)[-1] for p in self.fs.list(self._ledger(stream))]
+        return sorted(n for n in names if "__" in n and not n.startswith("."))
+
+    def read_commit(self, stream: str, name: str) -> Commit:
+        body = json.loads(self.fs.read_text(f"{self._ledger(stream)}/{name}"))
+        return Commit(body["seq"], body["source"], body.get("version"), body.get("staged_visits"))
+
     def commits(self, stream: str) -> list[Commit]:
-        out = []
-        for p in self.fs.list(self._ledger(stream)):
-            name = p.rsplit("/", 1)[-1]
-            if name.startswith(".") or "__" not in name:
-                continue
-            body = json.loads(self.fs.read_text(p))
-            out.append(
-                Commit(body["seq"], body["source"], body.get("version"), body.get("staged_visits"))
-            )
-        return sorted(out, key=lambda c: c.seq)
+        """Every commit record of a stream, oldest first."""
+        return [self.read_commit(stream, n) for n in self.record_names(stream)]
 
     def loaded_sources(self, stream: str) -> set[str]:
         names = [p.rsplit("/", 1)[-1] for p in self.fs.list(self._ledger(stream))]
@@ -148,8 +154,8 @@ class Warehouse:
         self, stream: str, source: str, version: str | None, staged_visits: str | None
     ) -> Commit:
         """Atomically record an applied batch; from now on it is visible and never re-applied."""
-        commits = self.commits(stream)
-        seq = commits[-1].seq + 1 if commits else 1
+        names = self.record_names(stream)
+        seq = int(names[-1].split("__", 1)[0]) + 1 if names else 1
         body = {"seq": seq, "source": source, "version": version, "staged_visits": staged_visits}
         name = f"{seq:010d}__{urllib.parse.quote(source, safe='')}"
         self.fs.mkdirs(self._ledger(stream))
@@ -183,14 +189,22 @@ class Warehouse:
         return moved
 
     def publish_pending(self) -> int:
-        """Finish publishing every committed staging folder that still holds files."""
+        """Finish publishing the newest committed staging folder of every stream.
+
+        With one writer, a load publishes right after its commit and before
+        the next load starts, so only a stream's newest record can be left
+        unpublished by a stop. Idempotent.
+        """
         moved = 0
         for ledger in self.fs.list(self.path("_loads")):
-            for c in self.commits(ledger.rstrip("/").rsplit("/", 1)[-1]):
-                if c.staged_visits and self.fs.exists(c.staged_visits):
-                    moved += self.publish(c.staged_visits)
+            stream = ledger.rstrip("/").rsplit("/", 1)[-1]
+            names = self.record_names(stream)
+            if not names:
+                continue
+            c = self.read_commit(stream, names[-1])
+            if c.staged_visits and self.fs.exists(c.staged_visits):
+                moved += self.publish(c.staged_visits)
         return moved
-
     # ----- compaction -------------------------------------------------------------
     def compact_visits(self, target_file_bytes: int = 512 * 1024 * 1024) -> list[str]:
         """Rewrite day partitions holding more files than their size needs.

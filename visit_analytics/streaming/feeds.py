@@ -136,12 +136,18 @@ def stream_visits(spark: SparkSession, landing: str) -> DataFrame:
 
 
 class ChangeLog:
-    """A result table kept as committed per-batch changes; reading takes the latest row per key."""
+    """A result table kept as committed per-batch changes; reading takes the latest row per key.
 
-    def __init__(self, wh: Warehouse, name: str, keys: list[str]):
+    Every ``fold_every`` batches the current result is written as a snapshot,
+    and reads start from the newest snapshot, so their cost does not grow
+    with the number of batches.
+    """
+
+    def __init__(self, wh: Warehouse, name: str, keys: list[str], fold_every: int = 50):
         self.wh = wh
         self.name = name
         self.keys = keys
+        self.fold_every = fold_every
         self.stream = f"result-{name}"
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -151,15 +157,36 @@ class ChangeLog:
         folder = self.wh.path("results", self.name, f"_b{_new_id()}")
         changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(folder)
         self.wh.commit(self.stream, source, folder, None)
+        if batch_id > 0 and batch_id % self.fold_every == 0:
+            self.fold(batch_id)
+
+    def _folders(self) -> list[str]:
+        """Committed folders from the newest snapshot on, oldest first."""
+        folders = []
+        for name in reversed(self.wh.record_names(self.stream)):
+            c = self.wh.read_commit(self.stream, name)
+            folders.append(c.version)
+            if c.source.startswith("snapshot#"):
+                break
+        return list(reversed(folders))
+
+    def _latest(self, folders: list[str]) -> DataFrame:
+        changes = self.wh.spark.read.parquet(*folders)
+        cols = [c for c in changes.columns if c not in self.keys]
+        latest = F.max_by(F.struct(*cols), "_batch").alias("row")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "row.*")
+
+    def fold(self, batch_id: int) -> None:
+        """Write the current result as a snapshot that later reads start from."""
+        folder = self.wh.path("results", self.name, f"_s{_new_id()}")
+        self._latest(self._folders()).write.parquet(folder)
+        self.wh.commit(self.stream, f"snapshot#{batch_id}", folder, None)
 
     def read(self) -> DataFrame:
-        folders = [c.version for c in self.wh.commits(self.stream) if c.version]
+        folders = self._folders()
         if not folders:
             raise ValueError(f"result {self.name} has no committed batches")
-        changes = self.wh.spark.read.parquet(*folders)
-        cols = [c for c in changes.columns if c not in self.keys and c != "_batch"]
-        latest = F.max_by(F.struct(*cols), "_batch").alias("row")
-        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "row.*")
+        return self._latest(folders).drop("_batch")
 
 
 def cuisine_daily_sales_stream(
