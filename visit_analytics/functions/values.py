@@ -114,8 +114,13 @@ def half_up(numerator: Column, denominator: Column) -> Column:
 
 
 def round2_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator rounded half up to two decimals, as a double."""
-    return half_up(numerator * 100, denominator) / F.lit(100.0)
+    """numerator / denominator rounded half up to two decimals, as a double.
+
+    The hundredths are counted exactly and converted to a double only once,
+    so the result is the double nearest the exactly rounded value.
+    """
+    hundredths = half_up(numerator.cast(EXACT_TYPE) * 100, denominator)
+    return (hundredths.cast(T.DecimalType(38, 0)) * F.lit(CENT)).cast(T.DoubleType())
 
 
 def first_favourite(c: Column | str = "fav_cuisines") -> Column:
