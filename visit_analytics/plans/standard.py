@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visit_analytics.operators import approx, cuisines, gaps, quality, ratings, recommend, sales
-from visit_analytics.operators import merge, summaries
+from visit_analytics.operators import learned, merge, summaries
 from visit_analytics.plans.questions import QuestionParameters, answer_all_questions, answers_as_rows
 from visit_analytics.sources.tables import (
     open_star_schema,
@@ -225,6 +225,13 @@ def recommend_unvisited_all_diners(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def learned_place_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    star = open_star_schema(spark, root)
+    return learned.learned_place_recommendations(
+        star.restaurants, star.diners, star.visits, RECOMMEND_N
+    )
+
+
 def typed_visits(spark: SparkSession, root: str) -> DataFrame:
     return quality.typed_visits(_visits(spark, root))
 
