@@ -215,18 +215,9 @@ class Warehouse:
         finished by the next call. Returns the partition folders rewritten.
         """
         self.finish_compactions()
-        fact = self.fs.qualify(self.fact_path).rstrip("/") + "/"
-        files: dict[str, list[int]] = {}
-        for path, size in self.fs.list_files(self.fact_path):
-            rel = self.fs.qualify(path)[len(fact):]
-            if "/" not in rel or rel.rsplit("/", 1)[-1].startswith(("_", ".")):
-                continue
-            files.setdefault(rel.split("/", 1)[0], []).append(size)
-        wanted = {
-            part: max(1, -(-sum(sizes) // target_file_bytes))
-            for part, sizes in files.items()
-        }
-        todo = sorted(part for part, sizes in files.items() if len(sizes) > wanted[part])
+        files = {r.part: (r.files, r.bytes) for r in self.day_file_sizes().collect()}
+        wanted = {part: max(1, -(-size // target_file_bytes)) for part, (_, size) in files.items()}
+        todo = sorted(part for part, (count, _) in files.items() if count > wanted[part])
         if not todo:
             return []
         job = self.path("_compact", _new_id())
@@ -236,9 +227,16 @@ class Warehouse:
         cols = TABLE_SCHEMAS["visit_facts"].fieldNames()
         n_files = F.coalesce(day_files[F.coalesce(F.col("visit_day"), F.lit(""))], F.lit(1))
         bucket = F.pmod(F.xxhash64(*cols), n_files)
-        total = sum(wanted[p] for p in todo)
+        # Rows of one (day, bucket) meet in one task, so a day gets exactly its
+        # wanted number of files however many tasks run; tasks follow the data size.
+        files_total = sum(wanted[p] for p in todo)
+        bytes_total = sum(files[p][1] for p in todo)
+        tasks = min(
+            files_total,
+            max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-bytes_total // target_file_bytes)),
+        )
         (
-            rows.repartition(total, "visit_day", bucket)
+            rows.repartition(tasks, "visit_day", bucket)
             .write.partitionBy("visit_day")
             .parquet(f"{job}/data")
         )
@@ -246,6 +244,27 @@ class Warehouse:
         self.finish_compactions()
         return todo
 
+    def day_file_sizes(self) -> DataFrame:
+        """(part, files, bytes) per day partition folder of the fact, listed by Spark.
+
+        The binary-file source lists folders in parallel and reads no file
+        contents when only path and length are selected; one row per day
+        partition reaches the driver.
+        """
+        listing = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .load(self.fact_path)
+        )
+        part = F.regexp_extract("path", r"/(visit_day=[^/]*)/[^/]*$", 1)
+        return (
+            listing.select(part.alias("part"), "length")
+            .where(F.col("part") != "")
+            .groupBy("part")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        )
+
     def finish_compactions(self) -> None:
         """Swap in every planned compaction that is not yet complete (idempotent)."""
         for job in self.fs.list(self.path("_compact")):
