@@ -35,7 +35,7 @@ def distinct_cuisines(restaurants: DataFrame) -> DataFrame:
 
 def label_form(label: F.Column) -> F.Column:
     """A label without outer white space, lower-cased: labels sharing it are variants."""
-    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(label, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def cuisine_label_variants(restaurants: DataFrame, diners: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ d AS (
     (SELECT user_id, unnest(fav_cuisines) AS label FROM diner_profiles)
   WHERE label IS NOT NULL GROUP BY label),
 l AS (
-  SELECT lower(regexp_replace(coalesce(p.label, d.label), '^\s+|\s+$', '', 'g')) AS form,
+  SELECT lower(regexp_replace(coalesce(p.label, d.label), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS form,
          coalesce(p.label, d.label) AS label,
          coalesce(places, 0) AS places, coalesce(diners, 0) AS diners
   FROM p FULL JOIN d ON p.label = d.label)
