@@ -86,6 +86,14 @@ def test_diner_amount_must_be_a_number(spark, scratch_dir):
         feed.read_diner_feed(spark, path).collect()
 
 
+def test_byte_order_mark_and_windows_line_ends_are_accepted(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bom.json")
+    with open(path, "w", newline="") as f:
+        f.write("\ufeff" + json.dumps({"placeId": "P1"}) + "\r\n" + json.dumps({"placeId": "P2"}) + "\r\n")
+    got = sorted((r.line_no, r.place_id) for r in feed.read_restaurant_feed(spark, path).collect())
+    assert got == [(1, "P1"), (2, "P2")]
+
+
 def test_empty_file_gives_no_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "empty.json")
     open(path, "w").close()

@@ -82,8 +82,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     numbered = lines.join(F.broadcast(splits), ["file_path", "block_start"])
     line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
     feed_file = F.regexp_extract("file_path", r"[^/]*$", 0)
+    # A byte-order mark may open the first line of a file written on some systems.
+    value = F.regexp_replace("value", "^\ufeff", "")
     return numbered.select(
-        "value", "file_path", feed_file.alias("feed_file"), line_no.alias("line_no")
+        value.alias("value"), "file_path", feed_file.alias("feed_file"), line_no.alias("line_no")
     ).where(
         F.trim("value") != ""
     )
