@@ -96,3 +96,11 @@ def test_label_variants_and_first_favourites(spark):
     ]
     favs = {r.user_id: (r.fav_cuisine, r.has_list) for r in recommend.first_favourite_cuisine(diners).collect()}
     assert favs == {"U1": ("Bar", True), "U2": (None, True), "U3": (None, False), "U4": (None, False)}
+
+
+def test_absurd_ratings_do_not_fail_the_job(spark):
+    from visit_analytics.operators import ratings
+
+    df = visits(spark, [("U1", "P1", "99999999999", 1.0, "2024-01-01", None)] * 120 + [("U1", "P2", "1", 1.0, "2024-01-01", None)])
+    got = {r.place_id: r.avg_rating for r in ratings.avg_rating_by_place(df).collect()}
+    assert got == {"P1": None, "P2": 1.0}

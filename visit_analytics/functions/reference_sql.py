@@ -22,7 +22,7 @@ def rating_units(c: str) -> str:
     """The rating in millionths, as an exact integer."""
     return (
         f"(CASE WHEN regexp_full_match(trim({c}), '{NUMBER_RE}') "
-        f"THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(20,6)) * 1000000 AS HUGEINT) END)"
+        f"THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(18,6)) * 1000000 AS HUGEINT) END)"
     )
 
 

@@ -15,7 +15,8 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
-RATING_TYPE = T.DecimalType(20, 6)
+# Ratings keep six decimals and stay below 10^12, so millionths fit in a long.
+RATING_TYPE = T.DecimalType(18, 6)
 EXACT_TYPE = T.DecimalType(38, 6)
 MONEY_TOTAL = T.DecimalType(22, 2)
 CENT = Decimal("0.01")
@@ -69,9 +70,13 @@ def rating_micros(c: Column | str) -> Column:
 
 
 def rating_mean(c: Column | str) -> Column:
-    """Aggregate: the exact mean rating rounded half up to two decimals; NULL without ratings."""
+    """Aggregate: the exact mean rating rounded half up to two decimals; NULL without ratings.
+
+    A group whose rating sum leaves the long range (only absurd ratings can)
+    reads as NULL instead of failing the job.
+    """
     r = rating_micros(c)
-    return round2_ratio(F.sum(r), F.count(r) * 1000000)
+    return round2_ratio(F.try_sum(r), F.count(r) * 1000000)
 
 
 def visit_time(c: Column | str = "visit_date") -> Column:
