@@ -155,3 +155,15 @@ def test_compaction_keeps_every_row_and_is_idempotent(spark, wh):
     assert sorted(map(repr, wh.visits().collect())) == before
     assert len(wh.fs.list_files(wh.fact_path)) < files_before
     assert wh.compact_visits(target_file_bytes=1 << 20) == []
+
+
+def test_recommendations_from_the_stored_rollup_match_the_fact(spark, wh):
+    from visit_analytics.operators import recommend
+
+    wh.refresh_place_ratings()
+    for user in ["U1", "U2", "U3", "U9"]:
+        direct = recommend.recommend(wh.restaurants(), wh.diners(), wh.visits(), user, 3, fallback_to_all=True)
+        rolled = recommend.recommend(
+            wh.restaurants(), wh.diners(), wh.visits(), user, 3, fallback_to_all=True, scores=wh.place_scores()
+        )
+        assert direct.collect() == rolled.collect()

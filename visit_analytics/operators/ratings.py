@@ -9,23 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import money_sum, rating_mean, rating_micros
+from visit_analytics.functions import money_sum, rating_mean, rating_micros, round2_ratio
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
 
 
-def place_scores(visits: DataFrame) -> DataFrame:
-    """(place_id, rated, avg_rating) for every visited non-NULL place, all users and days."""
+def place_rating_sums(visits: DataFrame) -> DataFrame:
+    """(place_id, rated, micros): exact rating count and sum (in millionths) per visited place.
+
+    Sums and counts merge by addition, so this rollup can be stored and
+    read instead of the fact when only place scores are needed.
+    """
+    r = rating_micros("rest_rating")
     return (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(
-            F.count(rating_micros("rest_rating")).alias("rated"),
-            rating_mean("rest_rating").alias("avg_rating"),
-        )
+        .agg(F.count(r).alias("rated"), F.try_sum(r).alias("micros"))
+    )
+
+
+def scores_from_sums(sums: DataFrame) -> DataFrame:
+    """(place_id, rated, avg_rating) from a rating-sum rollup."""
+    return sums.select(
+        "place_id", "rated", round2_ratio(F.col("micros"), F.col("rated") * 1000000).alias("avg_rating")
     )
 
 
+def place_scores(visits: DataFrame) -> DataFrame:
+    """(place_id, rated, avg_rating) for every visited non-NULL place, all users and days."""
+    return scores_from_sums(place_rating_sums(visits))
+
+
 def avg_rating_by_place(visits: DataFrame) -> DataFrame:
     """Mean restaurant rating per place, rounded half up; NULL when nothing is rated."""
     return place_scores(visits)

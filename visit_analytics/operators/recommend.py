@@ -71,6 +71,7 @@ def recommend(
     n: int,
     exclude_visited: bool = False,
     fallback_to_all: bool = False,
+    scores: DataFrame | None = None,
 ) -> DataFrame:
     """Top n places by score in the diner's first favourite cuisine.
 
@@ -78,6 +79,8 @@ def recommend(
     ``fallback_to_all`` ranks every visited place with cuisines when the diner
     is unknown or has only NULL or empty favourite lists; otherwise such a
     diner gets no rows. A list starting with NULL matches nothing.
+    ``scores`` may supply (place_id, avg_rating) for every visited place, for
+    example from a stored rating rollup, instead of aggregating ``visits``.
     """
     fav, has_list = _favourite_of(diners, user_id)
     if fallback_to_all and not has_list:
@@ -88,7 +91,8 @@ def recommend(
         )
     else:
         candidates = restaurants.sparkSession.createDataFrame([], "place_id string")
-    scored = candidates.join(place_scores(visits), "place_id")
+    scores = place_scores(visits) if scores is None else scores.select("place_id", "avg_rating")
+    scored = candidates.join(scores, "place_id")
     if exclude_visited:
         visited = visits.where(F.col("user_id") == user_id).select("place_id")
         scored = scored.join(visited, "place_id", "left_anti")

@@ -205,6 +205,30 @@ class Warehouse:
             if c.staged_visits and self.fs.exists(c.staged_visits):
                 moved += self.publish(c.staged_visits)
         return moved
+    # ----- derived rollups ---------------------------------------------------------
+    def refresh_place_ratings(self) -> str:
+        """Rebuild the per-place rating rollup from the fact and commit it as a new version.
+
+        Run once per load cycle so that one-diner recommendations read a
+        place-sized table instead of the whole fact on every request.
+        """
+        from visit_analytics.operators.ratings import place_rating_sums
+
+        folder = self.path("place_ratings", f"_v{_new_id()}")
+        place_rating_sums(self.visits()).write.parquet(folder)
+        self.commit("place_ratings", f"refresh#{_new_id()}", folder, None)
+        return folder
+
+    def place_scores(self) -> DataFrame:
+        """(place_id, rated, avg_rating) from the newest committed rating rollup."""
+        from visit_analytics.operators.ratings import scores_from_sums
+
+        for name in reversed(self.record_names("place_ratings")):
+            c = self.read_commit("place_ratings", name)
+            if c.version:
+                return scores_from_sums(self.spark.read.parquet(c.version))
+        raise ValueError("no place rating rollup yet: call refresh_place_ratings()")
+
     # ----- compaction -------------------------------------------------------------
     def compact_visits(self, target_file_bytes: int = 512 * 1024 * 1024) -> list[str]:
         """Rewrite day partitions holding more files than their size needs.
