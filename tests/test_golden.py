@@ -99,3 +99,20 @@ def test_all_diner_recommendations_equal_single_diner_results(star):
         one = recommend.recommend(star.restaurants, star.diners, star.visits, user, 2, exclude_visited=True)
         mine = sorted((r.rec_rank, r.place_id, r.avg_rating) for r in every.collect() if r.user_id == user)
         assert [(p, s) for _, p, s in mine] == [tuple(r) for r in one.collect()]
+
+
+def test_all_questions_return_each_operator_answer(star):
+    from pyspark.sql import functions as F
+
+    from visit_analytics.plans.questions import QuestionParameters, answer_all_questions, answers_as_rows
+
+    params = QuestionParameters(START, END, 1, DAY, "U1", 2)
+    for with_ties in (False, True):
+        answers = answer_all_questions(star, params, with_ties=with_ties)
+        combined = answers_as_rows(answers).collect()
+        for name, df in answers.items():
+            want = sorted(r[0] for r in df.select(F.to_json(F.struct(*df.columns))).collect())
+            assert sorted(r.answer for r in combined if r.question == name) == want
+    assert {r.question for r in combined} == {
+        "top_n_by_sales", "nth_by_sales", "avg_visit_gap", "recommend", "recommend_unvisited"
+    }

@@ -84,11 +84,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     feed_file = F.regexp_extract("file_path", r"[^/]*$", 0)
     # A byte-order mark may open the first line of a file written on some systems.
     value = F.regexp_replace("value", "^\ufeff", "")
-    return numbered.select(
+    out = numbered.select(
         value.alias("value"), "file_path", feed_file.alias("feed_file"), line_no.alias("line_no")
-    ).where(
-        F.trim("value") != ""
     )
+    return out.where(F.trim("value") != "")
 
 
 def _normalised(raw_map: Column) -> Column:
