@@ -6,6 +6,8 @@ place. Works the same on a local disk, HDFS or an object store connector.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,8 +58,8 @@ class HadoopFs:
     def write_text(self, path: str, text: str) -> None:
         """Write a small file atomically: write a hidden temp file, then rename it."""
         p = self._p(path)
-        tmp = self._Path(p.getParent(), "." + p.getName() + ".tmp")
-        out = self._fs.create(tmp, True)
+        tmp = self._Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
