@@ -38,6 +38,23 @@ class HadoopFs:
             return []
         return [str(s.getPath().toString()) for s in self._fs.listStatus(self._p(path))]
 
+    def quoted_names(self, path: str) -> list[str]:
+        """Entry names of a folder whose names hold no ", " (such as URL-quoted names).
+
+        The listing is rendered as one string on the JVM side, so a folder of
+        thousands of commit records costs a few calls instead of one per entry.
+        """
+        if not self.exists(path):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._p(path)))
+        text = str(self._jvm.scala.runtime.ScalaRunTime.stringOf(paths))
+        inner = text[len("Array("):-1]
+        if not inner:
+            return []
+        # Every entry is the folder's qualified path, a slash and the name.
+        prefix = str(paths[0].getParent().toString()).rstrip("/") + "/"
+        return inner[len(prefix):].split(", " + prefix)
+
     def list_files(self, path: str) -> list[tuple[str, int]]:
         """(path, bytes) of every file below a folder, recursively."""
         out = []

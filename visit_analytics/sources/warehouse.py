@@ -133,7 +133,7 @@ class Warehouse:
 
     def record_names(self, stream: str) -> list[str]:
         """Commit record file names of a stream, oldest first (names start with the sequence)."""
-        names = [p.rsplit("/", 1)[-1] for p in self.fs.list(self._ledger(stream))]
+        names = self.fs.quoted_names(self._ledger(stream))
         return sorted(n for n in names if "__" in n and not n.startswith("."))
 
     def read_commit(self, stream: str, name: str) -> Commit:
@@ -145,10 +145,8 @@ class Warehouse:
         return [self.read_commit(stream, n) for n in self.record_names(stream)]
 
     def loaded_sources(self, stream: str) -> set[str]:
-        names = [p.rsplit("/", 1)[-1] for p in self.fs.list(self._ledger(stream))]
-        return {
-            urllib.parse.unquote(n.split("__", 1)[1]) for n in names if "__" in n and not n.startswith(".")
-        }
+        """Sources (feed files, micro-batches) already committed on a stream."""
+        return {urllib.parse.unquote(n.split("__", 1)[1]) for n in self.record_names(stream)}
 
     def commit(
         self, stream: str, source: str, version: str | None, staged_visits: str | None
