@@ -4,8 +4,8 @@ A place's score is its exact mean restaurant rating over all visits, rounded
 half up to two decimals. Candidates are visited places that serve the
 favourite. Ordering: score descending with unscored places last, then place_id.
 
-For one diner, the favourite is looked up with a single-row aggregation and
-used as a literal filter, so the candidate scan prunes by cuisine. For all
+For one diner, the favourite is a one-row aggregation used as a scalar
+subquery inside the plan (evaluated once, no join and no driver round trip). For all
 diners, each diner is joined to per-cuisine rank slots instead of to every
 place of the cuisine, so no diner-by-place pairs are ever formed.
 """
@@ -44,17 +44,6 @@ def first_favourite_cuisine(diners: DataFrame) -> DataFrame:
     return diner_favourites(diners)
 
 
-def _favourite_of(diners: DataFrame, user_id: str):
-    row = (
-        diner_favourites(diners.where(F.col("user_id") == user_id))
-        .select("fav_cuisine", "has_list")
-        .first()
-    )
-    if row is None:
-        return None, False
-    return row["fav_cuisine"], bool(row["has_list"])
-
-
 def _places_with_cuisines(restaurants: DataFrame) -> DataFrame:
     return (
         restaurants.where(F.col("place_id").isNotNull() & (F.size("served_cuisines") > 0))
@@ -82,15 +71,14 @@ def recommend(
     ``scores`` may supply (place_id, avg_rating) for every visited place, for
     example from a stored rating rollup, instead of aggregating ``visits``.
     """
-    fav, has_list = _favourite_of(diners, user_id)
-    if fallback_to_all and not has_list:
-        candidates = _places_with_cuisines(restaurants)
-    elif fav is not None:
-        candidates = (
-            place_cuisines(restaurants).where(F.col("cuisine") == F.lit(fav)).select("place_id")
-        )
-    else:
-        candidates = restaurants.sparkSession.createDataFrame([], "place_id string")
+    # At most one row: the diner's favourite and whether any list is non-empty.
+    mine = diner_favourites(diners.where(F.col("user_id") == user_id))
+    favourite = mine.select("fav_cuisine").scalar()
+    candidates = place_cuisines(restaurants).where(F.col("cuisine") == favourite).select("place_id")
+    if fallback_to_all:
+        # Disjoint from the above: a favourite exists only when some list is non-empty.
+        has_list = mine.where(F.col("has_list")).exists()
+        candidates = candidates.unionByName(_places_with_cuisines(restaurants).where(~has_list))
     scores = place_scores(visits) if scores is None else scores.select("place_id", "avg_rating")
     scored = candidates.join(scores, "place_id")
     if exclude_visited:

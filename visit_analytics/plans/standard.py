@@ -61,15 +61,14 @@ def daily_visits_via_sql(spark: SparkSession, root: str) -> DataFrame:
     return sql_over_views(spark, star, DAILY_VISITS_QUERY, {"start": PERIOD_START, "end": PERIOD_END})
 
 
-def first_feed_file(lines: DataFrame) -> str | None:
-    """The name of the earliest feed file among landed feed lines."""
-    return lines.agg(F.min("feed_file")).first()[0]
+def first_feed_file(lines: DataFrame):
+    """The name of the earliest feed file among landed feed lines, as a scalar subquery."""
+    return lines.agg(F.min("feed_file")).scalar()
 
 
 def dedupe_first_restaurant_file(spark: SparkSession, root: str) -> DataFrame:
     lines = read_feed_table(spark, root, "restaurant_feed")
-    first = first_feed_file(lines)
-    return merge.dedupe_feed_batch(lines.where(F.col("feed_file") == first))
+    return merge.dedupe_feed_batch(lines.where(F.col("feed_file") == first_feed_file(lines)))
 
 
 def all_questions(spark: SparkSession, root: str) -> DataFrame:
