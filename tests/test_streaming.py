@@ -67,7 +67,7 @@ def test_visits_stream_appends_each_visit_once(spark, scratch_dir):
     before = wh.visits().count()
     two_runs(scratch_dir, lambda lnd, ck: streams.append_visits_stream(wh, lnd, ck))
     assert wh.visits().count() == before + 5
-    assert len(wh.loaded_sources("visits")) == 3
+    assert len(wh.loaded_sources("visits")) == 2  # one micro-batch per run
 
 
 def test_profile_stream_keeps_the_newest_line(spark, scratch_dir):

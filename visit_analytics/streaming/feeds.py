@@ -29,7 +29,12 @@ from visit_analytics.sources import feed
 from visit_analytics.sources.warehouse import Warehouse, _new_id
 
 
-def feed_lines(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# Feed files per micro-batch. Within a batch the newest line per key is chosen
+# by (feed_file, line_no), so several files per batch keep the load order.
+FILES_PER_BATCH = 16
+
+
+def feed_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of raw feed lines with their file position columns."""
     text = (
         spark.readStream.schema("value string")
@@ -129,9 +134,9 @@ def append_visits_stream(
     return _start(feed_lines(wh.spark, landing), name, checkpoint, apply, once)
 
 
-def stream_visits(spark: SparkSession, landing: str) -> DataFrame:
+def stream_visits(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Arriving feed visits: one row per element of each line's visit array."""
-    lines = feed.parse_diner_lines(feed_lines(spark, landing), keep=())
+    lines = feed.parse_diner_lines(feed_lines(spark, landing, files_per_batch), keep=())
     return merge.flatten_visits(lines, F.current_timestamp())
 
 
