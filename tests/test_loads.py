@@ -167,3 +167,33 @@ def test_recommendations_from_the_stored_rollup_match_the_fact(spark, wh):
             wh.restaurants(), wh.diners(), wh.visits(), user, 3, fallback_to_all=True, scores=wh.place_scores()
         )
         assert direct.collect() == rolled.collect()
+
+
+class _Stopped(Exception):
+    """Stands in for a job killed part-way."""
+
+
+def test_compaction_stopped_mid_swap_is_finished_by_the_next_run(spark, wh, monkeypatch):
+    from visit_analytics.sources.fs import HadoopFs
+
+    star = golden_star(spark)
+    for _ in range(3):
+        star.visits.repartition(3).write.mode("append").partitionBy("visit_day").parquet(wh.fact_path)
+    before = sorted(map(repr, wh.visits().collect()))
+    real_rename = HadoopFs.rename
+    calls = {"n": 0}
+
+    def rename_then_stop(self, src, dst):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the first day's old folder is moved away, the new one not yet in
+            raise _Stopped()
+        return real_rename(self, src, dst)
+
+    monkeypatch.setattr(HadoopFs, "rename", rename_then_stop)
+    with pytest.raises(_Stopped):
+        wh.compact_visits(target_file_bytes=1 << 20)
+    monkeypatch.setattr(HadoopFs, "rename", real_rename)
+    assert sorted(map(repr, wh.visits().collect())) != before  # a day is missing while stopped
+    wh.compact_visits(target_file_bytes=1 << 20)
+    assert sorted(map(repr, wh.visits().collect())) == before
+    assert wh.compact_visits(target_file_bytes=1 << 20) == []
