@@ -197,3 +197,16 @@ def test_compaction_stopped_mid_swap_is_finished_by_the_next_run(spark, wh, monk
     wh.compact_visits(target_file_bytes=1 << 20)
     assert sorted(map(repr, wh.visits().collect())) == before
     assert wh.compact_visits(target_file_bytes=1 << 20) == []
+
+
+def test_unreferenced_folders_are_reported_not_removed(spark, wh, scratch_dir):
+    first = write_lines(scratch_dir, "placedetails_2025-01-02_000.json", [{"placeId": "P8"}])
+    second = write_lines(scratch_dir, "placedetails_2025-01-03_000.json", [{"placeId": "P9"}])
+    loads.load_files(wh, [first, second], "restaurant")
+    current = wh.current_version("restaurant_profiles")
+    garbage = wh.unreferenced_folders()
+    versions = [g for g in garbage if "/restaurant_profiles/" in g]
+    assert len(versions) == 2 and not any(g.endswith(current) for g in versions)
+    assert any("/_staging/" in g for g in garbage)
+    assert all(wh.fs.exists(g) for g in garbage)
+    assert {"P8", "P9"} <= {r.place_id for r in wh.restaurants().collect()}

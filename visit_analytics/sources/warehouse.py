@@ -203,6 +203,31 @@ class Warehouse:
             if c.staged_visits and self.fs.exists(c.staged_visits):
                 moved += self.publish(c.staged_visits)
         return moved
+    # ----- housekeeping -------------------------------------------------------------
+    def unreferenced_folders(self) -> list[str]:
+        """Folders no reader will use again, for an operator to remove.
+
+        Dimension versions other than the current one, staging folders of
+        loads (published, or from attempts that never committed), and
+        compaction side folders whose swap is complete. The library itself
+        never deletes anything.
+        """
+        out = []
+        for table in STREAM_TABLES.values():
+            current = self.current_version(table)
+            out += [p for p in self.fs.list(self.path(table)) if p.rstrip("/").rsplit("/", 1)[-1] != current]
+        pending = set()
+        for ledger in self.fs.list(self.path("_loads")):
+            stream = ledger.rstrip("/").rsplit("/", 1)[-1]
+            names = self.record_names(stream)
+            if names:
+                newest = self.read_commit(stream, names[-1])
+                if newest.staged_visits and self.fs.exists(newest.staged_visits):
+                    pending.add(self.fs.qualify(newest.staged_visits))
+        out += [p for p in self.fs.list(self.path("_staging")) if self.fs.qualify(p) not in pending]
+        out += [j for j in self.fs.list(self.path("_compact")) if self.fs.exists(f"{j}/_done")]
+        return sorted(out)
+
     # ----- derived rollups ---------------------------------------------------------
     def refresh_place_ratings(self) -> str:
         """Rebuild the per-place rating rollup from the fact and commit it as a new version.
