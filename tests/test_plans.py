@@ -52,3 +52,14 @@ def test_all_diner_recommendations_never_pair_diners_with_places(spark):
     star = golden_star(spark)
     plan = plan_of(recommend.recommend_unvisited_all_diners(star.restaurants, star.diners, star.visits, 2))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_fact_sums_are_partial_before_the_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for name in ["place_sales_in_period", "cuisine_daily_sales", "restaurant_rating_summary", "orphan_visits"]:
+        plan = plan_of(getattr(standard, name)(spark, root))
+        scan = plan.find("visit_facts.parquet")
+        exchange = plan.rfind("Exchange", 0, scan)
+        assert 0 < exchange < scan, name
+        # Between the fact scan and its first shuffle there is a map-side partial aggregate.
+        assert "partial_" in plan[exchange:scan], name
