@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visit_analytics.llm import bpe, chat, ngram_join, quality, warc, wrappers
+from visit_analytics.llm import bpe, chat, decontaminate, line_dedup, masked_lm, ngram_join, quality, suffix_dedup, warc, wrappers
 from visit_analytics.llm.common import read_table, shared_folder
 
 
@@ -66,3 +66,31 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     found = wrappers.extract_main_text(read_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is removed from each document as passages of 400 bytes that occur elsewhere too."""
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
+    lengths = F.transform("removed", lambda r: r["end"] - r["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document holds, whole or slightly edited."""
+    return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document after repeated lines are cut: its text, and lines before and after."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.size(F.split("text", "\n")).alias("n_lines"))
+    return line_dedup.dedup_lines(docs).withColumn("n_kept_lines", F.size(F.split("text", "\n")))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's masked pseudo-likelihood under a network trained on all documents."""
+    return masked_lm.score_documents(read_table(spark, root, "documents"))
