@@ -65,24 +65,41 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-class WordIds:
-    """64-bit hashes of words, remembered within a task.
+# Bytes of words: by white space, and without ASCII punctuation. Bytes from 128
+# on belong to characters outside ASCII, which count as letters.
+NOT_WHITE = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() or b == ord("_") for b in range(256)])
 
-    The memory is emptied when it holds ``limit`` words; hashes do not depend on it.
-    """
+_BASE = 0x9E3779B97F4A7C15 | 1
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _power_tables(n: int) -> list[np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2^64, for at least ``n`` positions."""
+    if len(_powers[0]) < n:
+        size = 1 << (n - 1).bit_length()
+        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            steps = np.full(size, base, np.uint64)
+            steps[0] = 1
+            _powers[k] = np.multiply.accumulate(steps)
+    return _powers
 
-    def __init__(self, limit: int = 1_000_000):
-        self._limit = limit
-        self._known: dict[str, int] = {}
-
-    def __call__(self, words: list[str]) -> np.ndarray:
-        known = self._known
-        if len(known) > self._limit:
-            known.clear()
-        for word in set(words).difference(known):
-            digest = hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
-            known[word] = int.from_bytes(digest, "little")
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+def word_hashes(text: str, inside: np.ndarray = NOT_WHITE) -> np.ndarray:
+    """64-bit hashes of a text's words in order, ignoring case.
+
+    A word's hash is that of its bytes as a polynomial, read off running sums
+    over the whole text, so no word is ever handled by itself.
+    """
+    data = np.frombuffer(text.lower().encode(), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.uint64)
+    edges = np.flatnonzero(np.diff(inside[data], prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def grouped_rows(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

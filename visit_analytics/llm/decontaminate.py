@@ -22,7 +22,6 @@ document that holds an item several times gets one row with the closest match.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,19 +30,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.llm.common import WordIds, mix64, texts
+from visit_analytics.llm.common import ALPHANUMERIC, mix64, texts, word_hashes
 
-WORDS = re.compile(r"\w+")
-STRIDE = 6
-WALKS, SAMPLES, PLACES = 4, 6, 4
+STRIDE = 8
+WALKS, SAMPLES, PLACES = 2, 10, 5
 # Item lengths are rounded down to one of these; longer items are sampled in their first words.
-SIZES = (6, 9, 14, 21, 32, 48, 72)
+SIZES = (5, 8, 16, 32)
 STEPS = SIZES[-1] * 3 // 2
 FILTER_BITS = 22
 
 
-def words_of(text: str) -> list[str]:
-    return WORDS.findall(text.lower())
+def words_of(text: str) -> np.ndarray:
+    return word_hashes(text, ALPHANUMERIC)
 
 
 @lru_cache(maxsize=1)
@@ -58,16 +56,19 @@ def sampled_steps() -> np.ndarray:
 def walk(words: np.ndarray, starts: np.ndarray, number: int, steps: int) -> np.ndarray:
     """What walk ``number`` writes at each step from every start, as (steps, starts).
 
-    ``words`` ends with at least one filler word on which every walk may stay.
+    ``starts`` are sorted. After the end of ``words`` its last word, a filler, goes on.
     """
     out = np.empty((steps, len(starts)), np.uint64)
-    at, last = starts.copy(), len(words) - 1
-    for step in range(steps):
+    if len(starts):
+        # Only the words within reach; the last one repeats for walks that pass the end.
+        words = words[starts[0] : starts[-1] + steps]
+        words = np.append(words, np.full(steps, words[-1]))
+        at = starts - starts[0]
+    for step in range(steps if len(starts) else 0):
         if step % 64 == 0:
             moves = mix64(words + np.uint64(1000 * number + step))
-        out[step] = words[at]
-        at += ((moves[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-        np.minimum(at, last, out=at)
+        np.take(words, at, out=out[step], mode="wrap")
+        at += ((moves[at] >> np.uint64(step % 64)) & np.uint64(1)).view(np.int64)
     return out
 
 
@@ -84,31 +85,33 @@ def sample_keys(written: np.ndarray, size: int, number: int) -> Iterator[np.ndar
 class ItemIndex:
     """Samples of a block of items, and their words for the exact comparison."""
 
-    def __init__(self, items: list[tuple[int, str]], min_words: int, max_edit_share: float):
-        ids = WordIds()
-        self.items = [(i, ids(w)) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= min_words]
+    def __init__(self, items: tuple[tuple[int, str], ...], min_words: int, max_edit_share: float):
+        self.items = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= min_words]
         self.limits = [int(max_edit_share * len(w)) for _, w in self.items]
         self.masks: list[dict[int, int]] = []
-        keys, owners = [], []
-        for k, (_, words) in enumerate(self.items):
+        for _, words in self.items:
             masks: dict[int, int] = {}
             for place, word in enumerate(words.tolist()):
                 masks[word] = masks.get(word, 0) | 1 << place
             self.masks.append(masks)
-            padded = np.append(words, np.uint64(0))
-            starts = np.arange(min(STRIDE, len(words)))
-            fits = np.searchsorted(SIZES, len(words) - starts, side="right") - 1
-            for number in range(WALKS):
-                written = walk(padded, starts, number, STEPS)
-                for size in np.unique(fits[fits >= 0]).tolist():
-                    own = starts[fits == size]
-                    for key in sample_keys(written[:, fits == size], size, number):
-                        keys.append(key)
-                        owners.append(k * STRIDE + own)
-        key, owner = (np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (keys, owners))
+        # Items lie in one array, with fillers after each for walks that pass its end.
+        lengths = np.array([len(w) for _, w in self.items], np.int64)
+        begins = np.cumsum(lengths + STEPS) - lengths - STEPS
+        padded = np.concatenate([np.zeros(0, np.uint64), *(p for _, w in self.items for p in (w, np.zeros(STEPS, np.uint64)))])
+        owner = np.arange(len(self.items) * STRIDE)
+        starts = np.repeat(begins, STRIDE) + owner % STRIDE
+        fits = np.searchsorted(SIZES, np.repeat(lengths, STRIDE) - owner % STRIDE, side="right") - 1
+        self.sizes = np.unique(fits[fits >= 0]).tolist()
+        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for number in range(WALKS if self.sizes else 0):
+            written = walk(padded, starts, number, STEPS)
+            for size in self.sizes:
+                for key in sample_keys(written[:, fits == size], size, number):
+                    keys.append(key)
+                    owners.append(owner[fits == size])
+        key, owner = np.concatenate(keys), np.concatenate(owners)
         by = np.argsort(key, kind="stable")
-        self.keys, self.owners = key[by], owner[by].astype(np.int64)
-        self.sizes = sorted({int(s) for _, w in self.items for s in np.searchsorted(SIZES, len(w) - np.arange(STRIDE), side="right") - 1 if s >= 0})
+        self.keys, self.owners = key[by], owner[by]
         # Most windows share no sample with any item; a bit table rules them out quickly.
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - FILTER_BITS)] = True
@@ -148,6 +151,12 @@ class ItemIndex:
         return best
 
 
+@lru_cache(maxsize=2)
+def item_index(items: tuple[tuple[int, str], ...], min_words: int, max_edit_share: float) -> ItemIndex:
+    """The index of a block of items, built once per worker process."""
+    return ItemIndex(items, min_words, max_edit_share)
+
+
 def find_in_document(index: ItemIndex, words: np.ndarray, candidates: np.ndarray) -> list[tuple[int, int, int, int]]:
     """(item_id, item words, edits, last word) of the items that a document holds."""
     best: dict[int, tuple[int, int]] = {}
@@ -160,11 +169,11 @@ def find_in_document(index: ItemIndex, words: np.ndarray, candidates: np.ndarray
     return [(index.items[k][0], len(index.items[k][1]), edits, end) for k, (edits, end) in best.items()]
 
 
-def _search(docs: DataFrame, items: list[tuple[int, str]], min_words: int, max_edit_share: float) -> DataFrame:
+def _search(docs: DataFrame, items: tuple[tuple[int, str], ...], min_words: int, max_edit_share: float) -> DataFrame:
     names = ["id", "item_id", "item_words", "n_edits", "last_word"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, ids = ItemIndex(items, min_words, max_edit_share), WordIds()
+        index = item_index(items, min_words, max_edit_share)
 
         def search(held: list[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
             # Documents lie in one array with a filler word after each.
@@ -172,7 +181,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], min_words: int, max_e
             begins = np.cumsum(sizes) - sizes
             words = np.concatenate([part for _, w in held for part in (w, np.zeros(1, np.uint64))])
             starts = np.concatenate([np.arange(b, b + n - 1, STRIDE) for b, n in zip(begins, sizes)])
-            found = [index.candidates(words, starts[k : k + 20_000]) for k in range(0, len(starts), 20_000)]
+            found = [index.candidates(words, starts[k : k + 5_000]) for k in range(0, len(starts), 5_000)]
             pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
             # A candidate may reach before its document; the window that found it does not.
             owner = np.searchsorted(begins, pairs[:, 0] + STRIDE - 1, side="right") - 1
@@ -186,7 +195,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], min_words: int, max_e
         for batch in batches:
             held, size = [], 0
             for key, text in zip(batch.column("id").to_pylist(), texts(batch)):
-                words = ids(words_of(text))
+                words = words_of(text)
                 if len(words):
                     held.append((key, words))
                     size += len(words)
@@ -216,6 +225,6 @@ def find_leaks(
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        part = _search(source, sorted((r.item_id, r.text) for r in rows), min_words, max_edit_share)
+        part = _search(source, tuple(sorted((r.item_id, r.text) for r in rows)), min_words, max_edit_share)
         found = part if found is None else found.unionByName(part)
     return found.withColumnRenamed("id", key)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.llm.common import WordIds, grouped_rows, materialize, mix64, texts
+from visit_analytics.llm.common import grouped_rows, materialize, mix64, texts, word_hashes
 from visit_analytics.llm.components import connected_components
 
 BANDS, ROWS, STEP = 25, 5, 16
@@ -40,7 +40,7 @@ HASHES = 128
 @lru_cache(maxsize=1)
 def _seeds() -> tuple[np.ndarray, np.ndarray]:
     values = mix64(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return values[:HASHES] | np.uint64(1), values[HASHES:]
+    return (values[:HASHES] | np.uint64(1)).astype(np.uint32), values[HASHES:].astype(np.uint32)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -50,18 +50,18 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     n = min(n, len(words))
     total = len(words) - n + 1
     grams = np.zeros(total, np.uint64)
-    for k in range(n):
-        grams = mix64(grams + words[k : k + total] + np.uint64(k + 1))
-    return np.unique(grams)
+    for k, factor in enumerate(mix64(np.arange(1, n + 1)) | np.uint64(1)):
+        grams += words[k : k + total] * factor
+    return np.unique(mix64(grams))
 
 
 def minhash(grams: np.ndarray) -> np.ndarray:
     """``HASHES`` minima of the set under independent hash functions, as 32-bit values."""
     a, b = _seeds()
     low = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(grams), 2048):
-        part = grams[start : start + 2048, None]
-        low = np.minimum(low, ((part * a + b) >> np.uint64(32)).astype(np.uint32).min(axis=0))
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(grams), 512):
+        low = np.minimum(low, (short[start : start + 512, None] * a + b).min(axis=0))
     return low
 
 
@@ -101,13 +101,12 @@ def _gram_sets(docs: DataFrame, n: int, fields: str, make) -> DataFrame:
     types = [pa.int64(), *(kinds[f.split()[1]] for f in fields.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 rows = []
                 for key, text in zip(part.column("id").to_pylist(), texts(part)):
-                    grams = gram_hashes(ids(text.lower().split()), n)
+                    grams = gram_hashes(word_hashes(text), n)
                     if len(grams):
                         rows.append((key, *make(grams)))
                 yield pa.RecordBatch.from_arrays(
