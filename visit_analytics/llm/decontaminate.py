@@ -46,11 +46,13 @@ def words_of(text: str) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def sampled_steps() -> np.ndarray:
-    """Steps of each sample, for every (size, walk, sample): sorted draws within the size's walk."""
-    rng = np.random.default_rng(20)
-    steps = [[[np.sort(rng.choice(size * 3 // 2, PLACES, replace=False)) for _ in range(SAMPLES)]
-              for _ in range(WALKS)] for size in SIZES]
-    return np.array(steps)
+    """Steps of each sample, for every (size, walk, sample): one from each part of the size's walk.
+
+    Neighbouring steps often read the same word, so they are drawn apart.
+    """
+    draws = np.random.default_rng(20).random((len(SIZES), WALKS, SAMPLES, PLACES))
+    part = np.array(SIZES)[:, None, None, None] * 1.5 / PLACES
+    return ((np.arange(PLACES) + draws) * part).astype(np.int64)
 
 
 def walk(words: np.ndarray, starts: np.ndarray, number: int, steps: int) -> np.ndarray:
