@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from visit_analytics.llm.common import ALPHANUMERIC, mix64, texts, word_hashes
 
 STRIDE = 8
-WALKS, SAMPLES, PLACES = 2, 10, 5
+WALKS, SAMPLES, PLACES = 4, 8, 4
 # Item lengths are rounded down to one of these; longer items are sampled in their first words.
 SIZES = (5, 8, 16, 32)
 STEPS = SIZES[-1] * 3 // 2
