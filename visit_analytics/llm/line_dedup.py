@@ -54,8 +54,47 @@ def segment_keys(line: Column, max_edits: int) -> tuple[list[Column], list[tuple
     return index, probes
 
 
+def shared_length(a: Column, b: Column, from_end: bool) -> Column:
+    """Characters that two strings share at the start or end, found by comparing halving parts."""
+    shorter = F.least(F.length(a), F.length(b))
+    powers = F.sequence(F.ceil(F.log2(shorter + 1)).cast("int"), F.lit(0), F.lit(-1))
+
+    def extend(found: Column, power: Column) -> Column:
+        size = F.pow(F.lit(2), power).cast("int")
+        place = -(found + size) if from_end else found + 1
+        equal = F.substr(a, place, size) == F.substr(b, place, size)
+        return F.when((found + size <= shorter) & equal, found + size).otherwise(found)
+
+    return F.aggregate(powers, F.lit(0), extend)
+
+
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether the edit distance of two strings is at most ``max_edits`` (up to 15).
+    """Whether the edit distance of two strings is at most ``max_edits`` (1 to 15).
+
+    What both share at the start and end is cut first. If one character or less
+    is left of each, one edit is enough; if more is left, both ends of it differ
+    and at least two are needed. Only then are the rests compared in full.
+    """
+
+    def compare(start: Column) -> Column:
+        x, y = F.substr(a, start + 1), F.substr(b, start + 1)
+        return F.get(F.transform(F.array(shared_length(x, y, True)), lambda end: decide(x, y, end)), F.lit(0))
+
+    def decide(x: Column, y: Column, end: Column) -> Column:
+        rest_x, rest_y = F.length(x) - end, F.length(y) - end
+        simple = F.when(F.greatest(rest_x, rest_y) <= 1, True)
+        if max_edits == 1:
+            return simple.otherwise(False)
+        one = F.lit(1)
+        return simple.otherwise(banded_distance_within(F.substr(x, one, rest_x), F.substr(y, one, rest_y), max_edits))
+
+    # A list of one element names a value, so that it is computed once.
+    found = F.get(F.transform(F.array(shared_length(a, b, False)), compare), F.lit(0))
+    return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, False).otherwise(found)
+
+
+def banded_distance_within(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether the edit distance is at most ``max_edits``, bit-parallel for all diagonals of the band.
 
     Column j of the distance matrix is held as differences between neighbours in
     a band of 2 ``max_edits`` + 1 rows around the diagonal, one bit each. Along
