@@ -155,7 +155,9 @@ def decode_documents(encoded: DataFrame, path: str, key: str = "doc_id", tokens:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoding(path).decode_bytes
         for batch in batches:
-            raw = [decode(ids.as_py() or []) for ids in batch.column("tokens")]
+            # Whole lists at once: one Python object per id from Arrow is slow.
+            lists = (ids.values for ids in batch.column("tokens"))
+            raw = [decode(ids.to_numpy().tolist()) if ids else b"" for ids in lists]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("tokens"), pa.array(raw, pa.binary())],
                 ["key", "tokens", "decoded"],
