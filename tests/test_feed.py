@@ -71,12 +71,20 @@ def test_diner_lines_keep_visits_as_text(spark, scratch_dir):
         '{"placeId": 7}',
         '{"placeId": "P1", "openHours": [{"hours": 8}]}',
         '{"placeId": "P1", "parkingType": ["yes", 1]}',
+        '{"placeId": "P1"} {"placeId": "P2"}',
+        '{"placeId": "P1"},{"placeId": "P2"}',
+        '{"placeId": "P1"} and more',
+        '{"placeId": "P1"}] and more',
     ],
 )
 def test_bad_record_fails_the_read(spark, scratch_dir, bad):
     path = write_lines(scratch_dir, "bad.json", [RESTAURANT_LINES[0], bad])
     with pytest.raises(Exception):
         feed.read_restaurant_feed(spark, path).collect()
+    with pytest.raises(Exception):
+        feed.read_restaurant_feed(spark, path).count()
+    with pytest.raises(Exception):
+        feed.read_restaurant_feed(spark, path).select("line_no").collect()
 
 
 def test_diner_amount_must_be_a_number(spark, scratch_dir):

@@ -22,6 +22,14 @@ T1 = dt.datetime(2025, 1, 2, 2, 0, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2025, 1, 3, 2, 0, tzinfo=dt.timezone.utc)
 
 
+class _Stopped(Exception):
+    """Stands in for a job killed part-way."""
+
+
+def stop(*_):
+    raise _Stopped
+
+
 def write_lines(folder, name, records):
     path = os.path.join(folder, name)
     with open(path, "w") as f:
@@ -70,12 +78,90 @@ def test_restaurant_file_wins_per_key(spark, wh, scratch_dir):
     assert set(got) == {"P1", "P2", "P3", "P4", "P5", "P6", "P7", "p2", None}
 
 
-def test_loading_a_file_twice_applies_it_once(spark, wh, scratch_dir):
+def test_only_the_resumable_job_skips_loaded_files(spark, wh, scratch_dir):
     path = write_lines(scratch_dir, "placedetails_2025-01-02_000.json", [{"placeId": "P8"}])
-    first = loads.load_restaurant_file(wh, path, T1)
-    again = loads.load_restaurant_file(wh, path, T2)
-    assert not first.skipped and again.skipped
-    assert wh.restaurants().where("place_id = 'P8'").first().loaded_at.replace(tzinfo=dt.timezone.utc) == T1
+
+    def loaded_at():
+        return wh.restaurants().where("place_id = 'P8'").first().loaded_at.replace(tzinfo=dt.timezone.utc)
+
+    loads.load_restaurant_file(wh, path, T1)
+    assert loads.load_files(wh, [path], "restaurant", lambda _: T2)[0].skipped
+    assert loaded_at() == T1
+    loads.load_restaurant_file(wh, path, T2)
+    assert loaded_at() == T2
+
+
+def one_visit(user, day="2025-01-02"):
+    visit = {"placeID": "P1", "restRating": "1", "salesAmount": 1.0, "visitDate": day and f"{day} 10:00:00"}
+    return {"userID": user, "placeInteractionDetails": [visit]}
+
+
+def users(wh):
+    return sorted(r.user_id for r in wh.visits().where("user_id LIKE 'new%'").collect())
+
+
+def test_loading_a_file_again_appends_its_visits_again(spark, wh, scratch_dir):
+    path = write_lines(scratch_dir, "userdetails_2025-01-02_000.json", [one_visit("new1")])
+    profiles = wh.diners().count()
+    for t in (T1, T2):
+        result = loads.append_diner_visits(wh, path, t)
+        added = loads.appended_visits(wh, result).collect()
+        assert [(r.user_id, r.loaded_at.replace(tzinfo=dt.timezone.utc)) for r in added] == [("new1", t)]
+    assert users(wh) == ["new1", "new1"] and wh.diners().count() == profiles
+
+
+def test_files_of_one_name_in_two_folders_are_both_loaded(spark, wh, scratch_dir):
+    paths = []
+    for k in ("new1", "new2"):
+        os.makedirs(os.path.join(scratch_dir, k))
+        paths.append(write_lines(os.path.join(scratch_dir, k), "userdetails_2025-01-02_000.json", [one_visit(k)]))
+    loads.load_files(wh, paths, "diner")
+    loads.load_files(wh, paths, "diner")
+    assert users(wh) == ["new1", "new2"]
+
+
+def test_next_load_publishes_what_a_stopped_one_committed(spark, wh, scratch_dir, monkeypatch):
+    paths = [write_lines(scratch_dir, f"userdetails_2025-01-0{k}_000.json", [one_visit(f"new{k}")]) for k in (1, 2, 3)]
+    for path in paths[:2]:
+        with monkeypatch.context() as m:
+            m.setattr(Warehouse, "publish_pending", lambda self: None)
+            m.setattr(Warehouse, "publish", stop)
+            with pytest.raises(_Stopped):
+                loads.load_diner_file(wh, path, T1)
+    assert users(wh) == []
+    loads.load_diner_file(wh, paths[2], T2)
+    assert users(wh) == ["new1", "new2", "new3"]
+
+
+def test_compaction_finished_late_keeps_visits_loaded_meanwhile(spark, wh, scratch_dir, monkeypatch):
+    for k in (1, 2, 3):
+        loads.load_diner_file(wh, write_lines(scratch_dir, f"u{k}.json", [one_visit(f"new{k}")]), T1)
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "_move_all", stop)
+        with pytest.raises(_Stopped):
+            wh.compact_visits()
+    loads.load_diner_file(wh, write_lines(scratch_dir, "u4.json", [one_visit("new4")]), T1)
+    wh.finish_compactions()
+    assert users(wh) == ["new1", "new2", "new3", "new4"]
+
+
+def test_empty_and_missing_days_stay_apart(spark, wh, scratch_dir):
+    records = [one_visit("new1"), one_visit("new2", None), one_visit("new3")]
+    records[2]["placeInteractionDetails"][0]["visitDate"] = ""
+    path = write_lines(scratch_dir, "userdetails_2025-01-02_000.json", records)
+    loads.load_diner_file(wh, path, T1)
+    loads.load_diner_file(wh, path, T1)
+    days = {"new1": "2025-01-02", "new2": None, "new3": ""}
+    for _ in range(2):
+        got = wh.visits().where("user_id LIKE 'new%'").collect()
+        assert len(got) == 6 and all(r.visit_day == days[r.user_id] for r in got)
+        assert wh.visits().where("visit_day = ''").count() == 2
+        wh.compact_visits()
+
+
+def test_a_failed_move_raises(wh, scratch_dir):
+    with pytest.raises(Exception):
+        wh.fs.rename(os.path.join(scratch_dir, "missing"), os.path.join(scratch_dir, "target"))
 
 
 def test_empty_file_changes_nothing(spark, wh, scratch_dir):
@@ -93,7 +179,7 @@ def test_bad_file_fails_without_changes(spark, wh, scratch_dir):
         loads.load_diner_file(wh, path, T1)
     assert sorted(map(repr, wh.restaurants().collect())) == before_r
     assert wh.visits().count() == before_v
-    assert wh.loaded_sources("diner") == set()
+    assert wh.commits("diner") == []
 
 
 def test_diner_file_appends_visits_and_merges_profiles(spark, wh, scratch_dir):
@@ -115,7 +201,7 @@ def test_diner_file_appends_visits_and_merges_profiles(spark, wh, scratch_dir):
     assert sorted((r.place_id, r.visit_day) for r in added if r.place_id) == [
         ("P1", "2019-12-31"), ("P5", "2020-05-10"), ("P5", "N/A")]
     assert sum(1 for r in added if r.place_id is None and r.user_id == "U1") == 1
-    assert result.appended.count() == 4
+    assert loads.appended_visits(wh, result).count() == 4
     diners = by_key(wh.diners(), "user_id")
     assert diners["U1"].fav_cuisines == ["Bar"]  # the later line wins
     assert {"U5", "U6"} <= set(diners)
@@ -135,7 +221,7 @@ def test_restart_after_a_stop_applies_each_file_once(spark, wh, scratch_dir):
     lines = feed.read_diner_feed(spark, files[1])
     staged = wh.stage_visits(merge.flatten_visits(lines, T2))
     version = wh.write_version("diner_profiles", merge.upsert_diners(wh.diners(), lines, T2))
-    wh.commit("diner", os.path.basename(files[1]), version, staged)
+    wh.commit("diner", loads.source_of(wh, files[1]), version, staged)
     # A run stopped while writing the third file, before its commit.
     wh.stage_visits(merge.flatten_visits(feed.read_diner_feed(spark, files[2]), T2))
     loads.load_files(wh, files, "diner")
@@ -169,10 +255,6 @@ def test_recommendations_from_the_stored_rollup_match_the_fact(spark, wh):
         assert direct.collect() == rolled.collect()
 
 
-class _Stopped(Exception):
-    """Stands in for a job killed part-way."""
-
-
 def test_compaction_stopped_mid_swap_is_finished_by_the_next_run(spark, wh, monkeypatch):
     from visit_analytics.sources.fs import HadoopFs
 

@@ -67,7 +67,31 @@ def test_visits_stream_appends_each_visit_once(spark, scratch_dir):
     before = wh.visits().count()
     two_runs(scratch_dir, lambda lnd, ck: streams.append_visits_stream(wh, lnd, ck))
     assert wh.visits().count() == before + 5
-    assert len(wh.loaded_sources("visits")) == 2  # one micro-batch per run
+    assert len(wh.commits("visits")) == 2  # one micro-batch per run
+
+
+def test_streams_with_their_own_checkpoints_do_not_skip_each_other(spark, scratch_dir):
+    wh = fresh_warehouse(spark, scratch_dir)
+    before = wh.visits().count()
+    for k, name in enumerate(sorted(DINER_FILES)[:2]):
+        landing = os.path.join(scratch_dir, f"landing{k}")
+        land(landing, DINER_FILES, [name])
+        run(streams.append_visits_stream(wh, landing, os.path.join(scratch_dir, f"ck{k}")))
+    assert wh.visits().count() == before + 4
+
+
+def test_restaurant_stream_keeps_the_newest_line(spark, scratch_dir):
+    wh = fresh_warehouse(spark, scratch_dir)
+    files = {
+        "placedetails_2025-01-01_000.json": [{"placeId": "P1", "servedCuisines": ["Old"]}, {"placeId": "P8"}],
+        "placedetails_2025-01-02_000.json": [{"placeId": "P1", "servedCuisines": ["New"]}],
+    }
+    landing = os.path.join(scratch_dir, "places")
+    land(landing, files, sorted(files))
+    run(streams.upsert_restaurants_stream(wh, landing, os.path.join(scratch_dir, "ck")))
+    got = {r.place_id: r.served_cuisines for r in wh.restaurants().collect()}
+    assert got["P1"] == ["New"] and got["P8"] is None and got["P2"] == ["Mexican"]
+    assert len(got) == wh.restaurants().count()
 
 
 def test_profile_stream_keeps_the_newest_line(spark, scratch_dir):
@@ -98,7 +122,11 @@ def test_rollups_equal_batch_answers(spark, scratch_dir):
 
 def test_change_log_reads_the_same_after_folding(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "results"))
-    log = streams.ChangeLog(wh, "demo", ["k"], fold_every=2)
+    checkpoint = os.path.join(scratch_dir, "ck")
+    os.makedirs(checkpoint)
+    with open(os.path.join(checkpoint, "metadata"), "w") as f:
+        json.dump({"id": "made-up-query-id"}, f)
+    log = streams.ChangeLog(wh, "demo", ["k"], checkpoint, fold_every=2)
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
     for i, rows in enumerate(batches):
         log.apply(spark.createDataFrame(rows, "k string, v int"), i)

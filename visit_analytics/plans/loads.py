@@ -1,18 +1,20 @@
-"""Load JSON feed files into the warehouse, each file exactly once, in file order.
+"""Load JSON feed files into the warehouse, in file order.
 
 A file is parsed once and written to staging as Parquet; that write checks
 every line against the feed schema, so a bad file fails before anything is
 committed. The merged dimension (and, for diner files, the new visits) are
 then written to new folders and made visible together by one commit record.
-Running a job again after a stop skips committed files and finishes any
-publishing a stopped run left, so the end state equals one uninterrupted run.
+
+Loading one file always applies it, also when it was loaded before. The job over
+many files can be run again after a stop: it skips committed files and finishes
+any publishing a stopped run left, so the end state equals one uninterrupted run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from visit_analytics.operators import merge
 from visit_analytics.schema import DINER_FEED, RESTAURANT_FEED
 from visit_analytics.sources import feed
-from visit_analytics.sources.warehouse import Commit, Warehouse, _new_id
+from visit_analytics.sources.warehouse import Commit, Warehouse, _new_id, restored_form
 
 LoadTime = Callable[[str], dt.datetime]
 
@@ -34,7 +36,12 @@ class LoadResult:
     source: str
     commit: Commit | None
     skipped: bool
-    appended: DataFrame | None = None
+    appended_files: list[str] = field(default_factory=list)
+
+
+def source_of(wh: Warehouse, path: str) -> str:
+    """What a feed file is known by in commit records: its full path."""
+    return wh.fs.qualify(path.rstrip("/"))
 
 
 def _parse_once(wh: Warehouse, rows: DataFrame, schema) -> DataFrame:
@@ -46,9 +53,7 @@ def _parse_once(wh: Warehouse, rows: DataFrame, schema) -> DataFrame:
 
 def load_restaurant_file(wh: Warehouse, path: str, load_time: dt.datetime | None = None) -> LoadResult:
     """Merge one restaurant feed file into the restaurant dimension (the file wins per key)."""
-    source = posixpath.basename(path.rstrip("/"))
-    if source in wh.loaded_sources("restaurant"):
-        return LoadResult(source, None, skipped=True)
+    source = source_of(wh, path)
     t = load_time or now_utc()
     lines = _parse_once(wh, feed.read_restaurant_feed(wh.spark, path), RESTAURANT_FEED)
     if lines.isEmpty():
@@ -66,21 +71,34 @@ def load_diner_file(
     With ``append_visits=False`` only the profiles are merged and the visit
     arrays are dropped.
     """
-    source = posixpath.basename(path.rstrip("/"))
-    if source in wh.loaded_sources("diner"):
-        return LoadResult(source, None, skipped=True)
+    wh.publish_pending()
+    source = source_of(wh, path)
     t = load_time or now_utc()
     lines = _parse_once(wh, feed.read_diner_feed(wh.spark, path), DINER_FEED)
     if lines.isEmpty():
         return LoadResult(source, wh.commit("diner", source, None, None), skipped=False)
-    visits = merge.flatten_visits(lines, t) if append_visits else None
-    staged = wh.stage_visits(visits) if append_visits else None
+    staged = wh.stage_visits(merge.flatten_visits(lines, t)) if append_visits else None
     merged = merge.upsert_diners(wh.diners(), lines, t)
     version = wh.write_version("diner_profiles", merged)
     commit = wh.commit("diner", source, version, staged)
-    if staged:
-        wh.publish(staged)
-    return LoadResult(source, commit, skipped=False, appended=visits)
+    return LoadResult(source, commit, skipped=False, appended_files=wh.publish(staged) if staged else [])
+
+
+def append_diner_visits(wh: Warehouse, path: str, load_time: dt.datetime | None = None) -> LoadResult:
+    """Append one diner feed file's visits by day and leave the profiles as they are."""
+    wh.publish_pending()
+    source = source_of(wh, path)
+    lines = feed.read_diner_feed(wh.spark, path)
+    staged = wh.stage_visits(merge.flatten_visits(lines, load_time or now_utc()))
+    commit = wh.commit("visits", source, None, staged)
+    return LoadResult(source, commit, skipped=False, appended_files=wh.publish(staged))
+
+
+def appended_visits(wh: Warehouse, result: LoadResult) -> DataFrame:
+    """The visit rows that a load added, as stored."""
+    if not result.appended_files:
+        return wh.visits().limit(0)
+    return restored_form(wh.stored_visits(result.appended_files))
 
 
 def load_files(
@@ -95,11 +113,13 @@ def load_files(
     """
     wh.publish_pending()
     loader = load_restaurant_file if kind == "restaurant" else load_diner_file
-    ordered = sorted(paths, key=lambda p: posixpath.basename(p.rstrip("/")))
     results = []
-    for p in ordered:
-        source = posixpath.basename(p.rstrip("/"))
-        results.append(loader(wh, p, load_time(source)))
+    for path in sorted(paths, key=lambda p: (posixpath.basename(p.rstrip("/")), p)):
+        source = source_of(wh, path)
+        if wh.has_loaded(kind, source):
+            results.append(LoadResult(source, None, skipped=True))
+        else:
+            results.append(loader(wh, path, load_time(posixpath.basename(path.rstrip("/")))))
     return results
 
 

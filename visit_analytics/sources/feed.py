@@ -139,8 +139,29 @@ def _object_list(m: Column, names: list[str], field: str, parts: dict) -> Column
     return F.transform(items, element)
 
 
+# Follows each line's record in an array: if it is not the second element, the line
+# holds something besides one record.
+LINE_END = "end of line"
+
+
 def _records(lines: DataFrame) -> Column:
-    return _normalised(F.from_json("value", "map<string,variant>", STRICT))
+    """Each line's single record as a map; anything before or after it fails the read."""
+    framed = F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{LINE_END}":null}}]'))
+    found = F.from_json(framed, "array<map<string,variant>>", STRICT)
+    alone = (F.size(found) == 2) & found[0].isNotNull() & F.map_contains_key(found[1], LINE_END)
+    return _normalised(
+        F.when(alone, found[0]).otherwise(F.raise_error(F.lit("a feed line must hold exactly one record")))
+    )
+
+
+def _typed(lines: DataFrame, cols: list[Column], keep: tuple[str, ...]) -> DataFrame:
+    """One row per line with ``cols`` read from its record ``m``.
+
+    A generator makes the rows, so every field is read and checked even when a
+    query needs only some of the columns, or just their number.
+    """
+    records = lines.select(_records(lines).alias("m"), *keep)
+    return records.select(F.inline(F.array(F.struct(*cols))), *keep)
 
 
 HOURS_PARTS = {"hours": (["hours"], _text), "days": (["days"], _text)}
@@ -160,7 +181,7 @@ def parse_restaurant_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",
             cols.append(_text(m, keys, col).alias(col))
         else:
             cols.append(_text_list(m, keys, col).alias(col))
-    return lines.select(_records(lines).alias("m"), *keep).select(*cols, *keep)
+    return _typed(lines, cols, keep)
 
 
 def parse_diner_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
@@ -174,7 +195,7 @@ def parse_diner_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_no",)) ->
             cols.append(_text_list(m, keys, col).alias(col))
         else:
             cols.append(_text(m, keys, col).alias(col))
-    return lines.select(_records(lines).alias("m"), *keep).select(*cols, *keep)
+    return _typed(lines, cols, keep)
 
 
 def read_restaurant_feed(spark: SparkSession, path: str) -> DataFrame:

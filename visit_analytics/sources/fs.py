@@ -38,8 +38,8 @@ class HadoopFs:
             return []
         return [str(s.getPath().toString()) for s in self._fs.listStatus(self._p(path))]
 
-    def quoted_names(self, path: str) -> list[str]:
-        """Entry names of a folder whose names hold no ", " (such as URL-quoted names).
+    def plain_names(self, path: str) -> list[str]:
+        """Entry names of a folder whose names hold no ", " (such as ids and part files).
 
         The listing is rendered as one string on the JVM side, so a folder of
         thousands of commit records costs a few calls instead of one per entry.
@@ -66,11 +66,11 @@ class HadoopFs:
             out.append((str(s.getPath().toString()), int(s.getLen())))
         return out
 
-    def rename(self, src: str, dst: str) -> bool:
-        parent = self._p(dst).getParent()
-        if parent is not None:
-            self._fs.mkdirs(parent)
-        return bool(self._fs.rename(self._p(src), self._p(dst)))
+    def rename(self, src: str, dst: str) -> None:
+        """Move a file or folder, creating the target's parent; raises if it stays where it is."""
+        self._fs.mkdirs(self._p(dst).getParent())
+        if not self._fs.rename(self._p(src), self._p(dst)):
+            raise IOError(f"could not move {src} to {dst}")
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file atomically: write a hidden temp file, then rename it."""
@@ -102,9 +102,6 @@ class HadoopFs:
     def unescape_partition(self, value: str) -> str:
         return str(self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(value))
 
-    def escape_partition(self, value: str) -> str:
-        return str(self._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(value))
-
     def set_modified(self, path: str, millis: int) -> None:
         self._fs.setTimes(self._p(path), millis, -1)
 

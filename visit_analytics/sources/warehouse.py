@@ -5,17 +5,21 @@ Layout under ``root``::
     restaurant_profiles/_v<id>/      one folder per dimension version
     diner_profiles/_v<id>/
     visit_facts/visit_day=<day>/     the fact, partitioned by day
-    _loads/<stream>/<seq>__<source>  commit records, one per applied batch
-    _staging/<id>/                   visits written but not yet published
+    _loads/<stream>/<record>         commit records, one per applied batch
+    _pending/<id>/                   visits written but not yet published
+    _staging/<id>/                   work files of loads, and pending folders once published
 
 A load writes everything it changes to new folders first: the merged
-dimension as a new version, the new visits into a staging folder. Writing one
+dimension as a new version, the new visits into a pending folder. Writing one
 small commit record (an atomic rename) then makes the load visible: readers
-take each dimension's version from the newest record. Committed staged visits
-are finally moved into their day partitions; a restart finishes any moves a
-stopped run left over. A batch whose record exists is never applied again,
-and one without a record left nothing visible, so every feed file and every
-streaming micro-batch is applied exactly once.
+take each dimension's version from the newest record. Committed pending visits
+are finally moved into their day partitions; every later load first finishes the
+moves that a stopped run left over. A batch without a record left nothing
+visible, and resumable jobs skip those that have one, so they apply every feed
+file and every streaming micro-batch exactly once.
+
+A partition folder's name cannot tell an empty ``visit_day`` from a NULL one, so
+the data files carry a ``blank_day`` flag from which reads restore the empty text.
 
 There is one writer at a time. Nothing is ever deleted: replaced partitions of
 a compaction and unreferenced versions stay behind for inspection.
@@ -23,13 +27,16 @@ a compaction and unreferenced versions stay behind for inspection.
 
 from __future__ import annotations
 
+import hashlib
 import json
-import urllib.parse
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visit_analytics.schema import TABLE_SCHEMAS
 from visit_analytics.sources.fs import HadoopFs
@@ -38,6 +45,9 @@ from visit_analytics.sources.tables import StarSchema
 BASE_VERSION = "_v0"
 # Which load stream owns which dimension.
 STREAM_TABLES = {"restaurant": "restaurant_profiles", "diner": "diner_profiles"}
+STORED_VISITS = T.StructType([*TABLE_SCHEMAS["visit_facts"].fields, T.StructField("blank_day", T.BooleanType())])
+# Renames wait for the file system, not for the processor.
+PARALLEL_MOVES = 16
 
 
 @dataclass(frozen=True)
@@ -52,6 +62,29 @@ def _new_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def _digest(source: str) -> str:
+    """A short file-name-safe form of a source, however long its path is."""
+    return hashlib.sha256(source.encode()).hexdigest()[:32]
+
+
+def stored_form(visits: DataFrame) -> DataFrame:
+    """Visit rows as the fact's data files hold them."""
+    blank = F.when(F.col("visit_day") == "", True)
+    return visits.select(*TABLE_SCHEMAS["visit_facts"].fieldNames(), blank.alias("blank_day"))
+
+
+def restored_form(stored: DataFrame) -> DataFrame:
+    """Visit rows from the fact's data files.
+
+    Only the partition without a day needs the flag; the others are read apart
+    from it, so filters on the day still skip partitions.
+    """
+    cols = TABLE_SCHEMAS["visit_facts"].fieldNames()
+    undated = stored.where(F.col("visit_day").isNull())
+    undated = undated.withColumn("visit_day", F.when(F.col("blank_day"), F.lit("")))
+    return stored.where(F.col("visit_day").isNotNull()).select(*cols).union(undated.select(*cols))
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -84,9 +117,8 @@ class Warehouse:
         split a large day over several tasks (and merge small days), so a
         feed whose visits mostly fall on one day is not written by one task.
         """
-        cols = TABLE_SCHEMAS["visit_facts"].fieldNames()
         (
-            visits.select(*cols)
+            stored_form(visits)
             .hint("rebalance", "visit_day")
             .write.mode(mode)
             .partitionBy("visit_day")
@@ -108,13 +140,17 @@ class Warehouse:
         return BASE_VERSION
 
     def table(self, name: str) -> DataFrame:
-        schema = TABLE_SCHEMAS[name]
         if name == "visit_facts":
-            path = self.fact_path
-        else:
-            path = self.path(name, self.current_version(name))
+            return restored_form(self.stored_visits())
+        schema = TABLE_SCHEMAS[name]
+        path = self.path(name, self.current_version(name))
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    def stored_visits(self, files: Iterable[str] = ()) -> DataFrame:
+        """The fact as its data files hold it: all of them, or only ``files``."""
+        reader = self.spark.read.schema(STORED_VISITS).option("basePath", self.fact_path)
+        return reader.parquet(*(list(files) or [self.fact_path]))
+
     def restaurants(self) -> DataFrame:
         return self.table("restaurant_profiles")
 
@@ -132,9 +168,8 @@ class Warehouse:
         return self.path("_loads", stream)
 
     def record_names(self, stream: str) -> list[str]:
-        """Commit record file names of a stream, oldest first (names start with the sequence)."""
-        names = self.fs.quoted_names(self._ledger(stream))
-        return sorted(n for n in names if "__" in n and not n.startswith("."))
+        """Commit record names of a stream, oldest first: sequence, source digest, pending visits."""
+        return sorted(n for n in self.fs.plain_names(self._ledger(stream)) if not n.startswith("."))
 
     def read_commit(self, stream: str, name: str) -> Commit:
         body = json.loads(self.fs.read_text(f"{self._ledger(stream)}/{name}"))
@@ -144,18 +179,19 @@ class Warehouse:
         """Every commit record of a stream, oldest first."""
         return [self.read_commit(stream, n) for n in self.record_names(stream)]
 
-    def loaded_sources(self, stream: str) -> set[str]:
-        """Sources (feed files, micro-batches) already committed on a stream."""
-        return {urllib.parse.unquote(n.split("__", 1)[1]) for n in self.record_names(stream)}
+    def has_loaded(self, stream: str, source: str) -> bool:
+        """Whether a source (feed file, micro-batch) is committed on a stream; one listing."""
+        return any(n.split("-")[1] == _digest(source) for n in self.record_names(stream))
 
     def commit(
         self, stream: str, source: str, version: str | None, staged_visits: str | None
     ) -> Commit:
-        """Atomically record an applied batch; from now on it is visible and never re-applied."""
+        """Atomically record an applied batch; from now on it is visible."""
         names = self.record_names(stream)
-        seq = int(names[-1].split("__", 1)[0]) + 1 if names else 1
+        seq = int(names[-1].split("-")[0]) + 1 if names else 1
         body = {"seq": seq, "source": source, "version": version, "staged_visits": staged_visits}
-        name = f"{seq:010d}__{urllib.parse.quote(source, safe='')}"
+        pending = staged_visits.rstrip("/").rsplit("/", 1)[-1] if staged_visits else "none"
+        name = f"{seq:010d}-{_digest(source)}-{pending}"
         self.fs.mkdirs(self._ledger(stream))
         self.fs.write_text(f"{self._ledger(stream)}/{name}", json.dumps(body))
         return Commit(seq, source, version, staged_visits)
@@ -168,63 +204,60 @@ class Warehouse:
         return version
 
     def stage_visits(self, visits: DataFrame) -> str:
-        """Write new visit rows by day into a fresh staging folder; invisible until published."""
-        staged = self.path("_staging", _new_id())
+        """Write new visit rows by day into a fresh pending folder; invisible until published."""
+        staged = self.path("_pending", _new_id())
         self.write_fact_partitions(visits, staged, mode="errorifexists")
         return staged
 
-    def publish(self, staged: str) -> int:
-        """Move the data files of a committed staging folder into the fact. Idempotent."""
-        moved = 0
+    def _move_all(self, moves: list[tuple[str, str]]) -> None:
+        """Rename many files at once; a rename that fails raises."""
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(lambda move: self.fs.rename(*move), moves))
+
+    def publish(self, staged: str) -> list[str]:
+        """Move the data files of a committed pending folder into the fact; return their new paths.
+
+        A stopped call is finished by the next one, which moves what is left.
+        """
         prefix = self.fs.qualify(staged).rstrip("/") + "/"
+        moves = []
         for path, _ in self.fs.list_files(staged):
             rel = self.fs.qualify(path)[len(prefix):]
-            name = rel.rsplit("/", 1)[-1]
-            if name.startswith("_") or name.startswith("."):
-                continue
-            if self.fs.rename(path, f"{self.fact_path}/{rel}"):
-                moved += 1
-        return moved
+            if not rel.rsplit("/", 1)[-1].startswith(("_", ".")):
+                moves.append((path, f"{self.fact_path}/{rel}"))
+        self._move_all(moves)
+        self.fs.rename(staged, self.path("_staging", staged.rstrip("/").rsplit("/", 1)[-1]))
+        return [target for _, target in moves]
+
+    def _committed_pending(self) -> list[str]:
+        """Pending folders that a commit record of any stream names."""
+        pending = set(self.fs.plain_names(self.path("_pending")))
+        if not pending:
+            return []
+        streams = self.fs.plain_names(self.path("_loads"))
+        named = {n.split("-")[2] for stream in streams for n in self.record_names(stream)}
+        return [self.path("_pending", p) for p in sorted(pending & named)]
 
-    def publish_pending(self) -> int:
-        """Finish publishing the newest committed staging folder of every stream.
+    def publish_pending(self) -> None:
+        """Finish publishing every committed load that a stop left unpublished."""
+        for folder in self._committed_pending():
+            self.publish(folder)
 
-        With one writer, a load publishes right after its commit and before
-        the next load starts, so only a stream's newest record can be left
-        unpublished by a stop. Idempotent.
-        """
-        moved = 0
-        for ledger in self.fs.list(self.path("_loads")):
-            stream = ledger.rstrip("/").rsplit("/", 1)[-1]
-            names = self.record_names(stream)
-            if not names:
-                continue
-            c = self.read_commit(stream, names[-1])
-            if c.staged_visits and self.fs.exists(c.staged_visits):
-                moved += self.publish(c.staged_visits)
-        return moved
     # ----- housekeeping -------------------------------------------------------------
     def unreferenced_folders(self) -> list[str]:
         """Folders no reader will use again, for an operator to remove.
 
-        Dimension versions other than the current one, staging folders of
-        loads (published, or from attempts that never committed), and
-        compaction side folders whose swap is complete. The library itself
-        never deletes anything.
+        Dimension versions other than the current one, work folders of loads,
+        visits of attempts that never committed, and compaction side folders
+        whose swap is complete. The library itself never deletes anything.
         """
         out = []
         for table in STREAM_TABLES.values():
             current = self.current_version(table)
             out += [p for p in self.fs.list(self.path(table)) if p.rstrip("/").rsplit("/", 1)[-1] != current]
-        pending = set()
-        for ledger in self.fs.list(self.path("_loads")):
-            stream = ledger.rstrip("/").rsplit("/", 1)[-1]
-            names = self.record_names(stream)
-            if names:
-                newest = self.read_commit(stream, names[-1])
-                if newest.staged_visits and self.fs.exists(newest.staged_visits):
-                    pending.add(self.fs.qualify(newest.staged_visits))
-        out += [p for p in self.fs.list(self.path("_staging")) if self.fs.qualify(p) not in pending]
+        awaited = {self.fs.qualify(p) for p in self._committed_pending()}
+        out += [p for p in self.fs.list(self.path("_pending")) if self.fs.qualify(p) not in awaited]
+        out += self.fs.list(self.path("_staging"))
         out += [j for j in self.fs.list(self.path("_compact")) if self.fs.exists(f"{j}/_done")]
         return sorted(out)
 
@@ -257,46 +290,51 @@ class Warehouse:
         """Rewrite day partitions holding more files than their size needs.
 
         Each chosen day is rewritten into ceil(bytes / target) files, rows and
-        values unchanged. The new files are written to a side folder and a plan
-        is recorded before any partition is swapped, so a stopped compaction is
-        finished by the next call. Returns the partition folders rewritten.
+        values unchanged. The new files are written to a side folder, and a plan
+        that lists the files they replace is recorded before any file is
+        swapped, so a stopped compaction is finished by the next call and never
+        touches files that loads added in between. Returns the partition folders
+        rewritten.
         """
         self.finish_compactions()
-        files = {r.part: (r.files, r.bytes) for r in self.day_file_sizes().collect()}
-        wanted = {part: max(1, -(-size // target_file_bytes)) for part, (_, size) in files.items()}
-        todo = sorted(part for part, (count, _) in files.items() if count > wanted[part])
+        wanted = F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_file_bytes)).cast("int")
+        todo = self.day_files().withColumn("wanted", wanted).where(F.size("names") > F.col("wanted")).collect()
         if not todo:
             return []
         job = self.path("_compact", _new_id())
-        days = [self._partition_value(p) for p in todo]
-        day_files = F.create_map(*[x for d in days for x in (F.lit(d), F.lit(wanted[self._dir_of(d)]))])
-        rows = self.visits().where(F.col("visit_day").isin(days) | self._null_day(days))
-        cols = TABLE_SCHEMAS["visit_facts"].fieldNames()
-        n_files = F.coalesce(day_files[F.coalesce(F.col("visit_day"), F.lit(""))], F.lit(1))
-        bucket = F.pmod(F.xxhash64(*cols), n_files)
+        # One short row per day to rewrite; the plan holds the same days on the driver.
+        days = F.broadcast(
+            self.spark.createDataFrame([(self._partition_value(r.part), r.wanted) for r in todo], "day string, wanted int")
+        )
+        files = [f"{self.fact_path}/{r.part}/{name}" for r in todo for name in r.names]
+        stored = self.stored_visits(files)
+        rows = stored.join(days, F.col("visit_day").eqNullSafe(F.col("day")))
+        bucket = F.pmod(F.xxhash64(*TABLE_SCHEMAS["visit_facts"].fieldNames()), F.col("wanted"))
         # Rows of one (day, bucket) meet in one task, so a day gets exactly its
         # wanted number of files however many tasks run; tasks follow the data size.
-        files_total = sum(wanted[p] for p in todo)
-        bytes_total = sum(files[p][1] for p in todo)
         tasks = min(
-            files_total,
-            max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-bytes_total // target_file_bytes)),
+            sum(r.wanted for r in todo),
+            max(
+                int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+                -(-sum(r.bytes for r in todo) // target_file_bytes),
+            ),
         )
         (
             rows.repartition(tasks, "visit_day", bucket)
+            .select(*STORED_VISITS.fieldNames())
             .write.partitionBy("visit_day")
             .parquet(f"{job}/data")
         )
-        self.fs.write_text(f"{job}/_plan.json", json.dumps({"partitions": todo}))
+        plan = {r.part: r.names for r in todo}
+        self.fs.write_text(f"{job}/_plan.json", json.dumps(plan))
         self.finish_compactions()
-        return todo
+        return sorted(plan)
 
-    def day_file_sizes(self) -> DataFrame:
-        """(part, files, bytes) per day partition folder of the fact, listed by Spark.
+    def day_files(self) -> DataFrame:
+        """(part, names, bytes): the data files of each day partition folder, listed by Spark.
 
         The binary-file source lists folders in parallel and reads no file
-        contents when only path and length are selected; one row per day
-        partition reaches the driver.
+        contents when only path and length are selected.
         """
         listing = (
             self.spark.read.format("binaryFile")
@@ -304,12 +342,15 @@ class Warehouse:
             .option("pathGlobFilter", "*.parquet")
             .load(self.fact_path)
         )
-        part = F.regexp_extract("path", r"/(visit_day=[^/]*)/[^/]*$", 1)
         return (
-            listing.select(part.alias("part"), "length")
+            listing.select(
+                F.regexp_extract("path", r"/(visit_day=[^/]*)/[^/]*$", 1).alias("part"),
+                F.regexp_extract("path", r"[^/]*$", 0).alias("name"),
+                "length",
+            )
             .where(F.col("part") != "")
             .groupBy("part")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+            .agg(F.collect_list("name").alias("names"), F.sum("length").alias("bytes"))
         )
 
     def finish_compactions(self) -> None:
@@ -317,15 +358,12 @@ class Warehouse:
         for job in self.fs.list(self.path("_compact")):
             if not self.fs.exists(f"{job}/_plan.json") or self.fs.exists(f"{job}/_done"):
                 continue
-            plan = json.loads(self.fs.read_text(f"{job}/_plan.json"))
-            for part in plan["partitions"]:
-                new = f"{job}/data/{part}"
-                if not self.fs.exists(new):
-                    continue
+            for part, names in json.loads(self.fs.read_text(f"{job}/_plan.json")).items():
                 current = f"{self.fact_path}/{part}"
-                if self.fs.exists(current):
-                    self.fs.rename(current, f"{job}/replaced/{part}")
-                self.fs.rename(new, current)
+                present = set(self.fs.plain_names(current))
+                self._move_all([(f"{current}/{n}", f"{job}/replaced/{part}/{n}") for n in names if n in present])
+                new = [n for n in self.fs.plain_names(f"{job}/data/{part}") if not n.startswith(("_", "."))]
+                self._move_all([(f"{job}/data/{part}/{n}", f"{current}/{n}") for n in new])
             self.fs.write_text(f"{job}/_done", "")
 
     _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -333,11 +371,3 @@ class Warehouse:
     def _partition_value(self, part_dir: str) -> str | None:
         value = self.fs.unescape_partition(part_dir.split("=", 1)[1])
         return None if value == self._DEFAULT_PARTITION else value
-
-    def _dir_of(self, day: str | None) -> str:
-        if day is None:
-            return f"visit_day={self._DEFAULT_PARTITION}"
-        return "visit_day=" + self.fs.escape_partition(day)
-
-    def _null_day(self, days: list[str | None]):
-        return F.col("visit_day").isNull() if None in days else F.lit(False)

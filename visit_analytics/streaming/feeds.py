@@ -3,8 +3,9 @@
 Feed files land in a folder and are picked up in arrival order by Spark's
 file source, whose offsets live in the query's checkpoint. Every micro-batch
 is applied through ``foreachBatch`` with the warehouse's commit records keyed
-by (stream name, batch id): a batch replayed after a restart finds its record
-and is skipped, so each line counts exactly once however often the job stops.
+by (query id, batch id): a batch replayed after a restart finds its record and is
+skipped, so each line counts exactly once however often the job stops. The query
+id comes from the checkpoint, so streams that share a name stay apart.
 
 Running rollups keep their totals in Spark's state store (in the checkpoint)
 and emit changed rows in update mode. Each batch's changes are appended to the
@@ -15,6 +16,8 @@ visits simply update their own day's key, so nothing is dropped for lateness.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from visit_analytics.operators.cuisines import place_cuisines
 from visit_analytics.operators.gaps import NO_GAP
 from visit_analytics.schema import DINER_COLUMNS, RESTAURANT_COLUMNS
 from visit_analytics.sources import feed
+from visit_analytics.sources.fs import HadoopFs
 from visit_analytics.sources.warehouse import Warehouse, _new_id
 
 
@@ -66,8 +70,13 @@ def _start(df_stream: DataFrame, name: str, checkpoint: str, handler, once: bool
     return writer.start()
 
 
-def _source(name: str, batch_id: int) -> str:
-    return f"stream:{name}#{batch_id}"
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave a streaming query when it first used its checkpoint."""
+    return json.loads(HadoopFs(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+
+
+def _source(wh: Warehouse, checkpoint: str, batch_id: int) -> str:
+    return f"stream:{query_id(wh.spark, checkpoint)}#{batch_id}"
 
 
 def upsert_restaurants_stream(
@@ -76,8 +85,8 @@ def upsert_restaurants_stream(
     """Merge arriving restaurant feed lines into the dimension, newest line winning per key."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        source = _source(name, batch_id)
-        if source in wh.loaded_sources("restaurant"):
+        source = _source(wh, checkpoint, batch_id)
+        if wh.has_loaded("restaurant", source):
             return
         lines = feed.parse_restaurant_lines(_numbered(batch), keep=("feed_file", "line_no"))
         staged = wh.path("_staging", _new_id(), "feed")
@@ -99,8 +108,8 @@ def upsert_diners_stream(
     """Merge arriving diner profiles into the dimension, newest line winning per key."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        source = _source(name, batch_id)
-        if source in wh.loaded_sources("diner"):
+        source = _source(wh, checkpoint, batch_id)
+        if wh.has_loaded("diner", source):
             return
         lines = feed.parse_diner_lines(_numbered(batch), keep=("feed_file", "line_no"))
         staged = wh.path("_staging", _new_id(), "feed")
@@ -122,8 +131,8 @@ def append_visits_stream(
     """Flatten arriving diner feed lines into visit rows, appended by day exactly once."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        source = _source(name, batch_id)
-        if source in wh.loaded_sources("visits"):
+        source = _source(wh, checkpoint, batch_id)
+        if wh.has_loaded("visits", source):
             return
         lines = feed.parse_diner_lines(batch, keep=())
         staged = wh.stage_visits(merge.flatten_visits(lines, _now()))
@@ -145,19 +154,24 @@ class ChangeLog:
 
     Every ``fold_every`` batches the current result is written as a snapshot,
     and reads start from the newest snapshot, so their cost does not grow
-    with the number of batches.
+    with the number of batches. The log belongs to one streaming query, known by
+    its checkpoint: a new checkpoint starts new totals and so a new log.
     """
 
-    def __init__(self, wh: Warehouse, name: str, keys: list[str], fold_every: int = 50):
+    def __init__(self, wh: Warehouse, name: str, keys: list[str], checkpoint: str, fold_every: int = 50):
         self.wh = wh
         self.name = name
         self.keys = keys
         self.fold_every = fold_every
-        self.stream = f"result-{name}"
+        self.checkpoint = checkpoint
+
+    @cached_property
+    def stream(self) -> str:
+        return f"result-{self.name}-{query_id(self.wh.spark, self.checkpoint)}"
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         source = f"batch#{batch_id}"
-        if source in self.wh.loaded_sources(self.stream):
+        if self.wh.has_loaded(self.stream, source):
             return
         folder = self.wh.path("results", self.name, f"_b{_new_id()}")
         changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(folder)
@@ -213,7 +227,7 @@ def cuisine_daily_sales_stream(
         .groupBy("visit_day", "cuisine")
         .agg(F.count(F.lit(1)).alias("visits"), money_total(F.sum("cents")).alias("total_sales"))
     )
-    log = ChangeLog(wh, name, ["visit_day", "cuisine"])
+    log = ChangeLog(wh, name, ["visit_day", "cuisine"], checkpoint)
     q = (
         totals.writeStream.queryName(name)
         .outputMode("update")
@@ -245,7 +259,7 @@ def avg_visit_gap_stream(
         F.lit(NO_GAP)
     )
     out = spans.select("visit_day", "user_id", avg.alias("avg_gap_hours"))
-    log = ChangeLog(wh, name, ["visit_day", "user_id"])
+    log = ChangeLog(wh, name, ["visit_day", "user_id"], checkpoint)
     q = (
         out.writeStream.queryName(name)
         .outputMode("update")
