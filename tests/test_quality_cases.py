@@ -98,9 +98,18 @@ def test_label_variants_and_first_favourites(spark):
     assert favs == {"U1": ("Bar", True), "U2": (None, True), "U3": (None, False), "U4": (None, False)}
 
 
-def test_absurd_ratings_do_not_fail_the_job(spark):
+def test_means_are_exact_for_any_rating(spark):
     from visit_analytics.operators import ratings
 
-    df = visits(spark, [("U1", "P1", "99999999999", 1.0, "2024-01-01", None)] * 120 + [("U1", "P2", "1", 1.0, "2024-01-01", None)])
-    got = {r.place_id: r.avg_rating for r in ratings.avg_rating_by_place(df).collect()}
-    assert got == {"P1": None, "P2": 1.0}
+    texts = {
+        "P1": ["99999999999"] * 120, "P2": ["1"], "P3": ["1000000000000"], "P4": ["0.0049999"], "P5": ["0.005"],
+        "P6": ["-1.005", "-1.005"], "P7": ["?", None], "P8": ["1", "1e3", "0.00001"], "P9": ["1", "2", "2"],
+    }
+    df = visits(spark, [("U1", p, r, 1.0, "2024-01-01", None) for p, rs in texts.items() for r in rs])
+    got = {r.place_id: (r.rated, r.avg_rating) for r in ratings.avg_rating_by_place(df).collect()}
+    assert got == {
+        "P1": (120, 99999999999.0), "P2": (1, 1.0), "P3": (1, 1e12), "P4": (1, 0.0), "P5": (1, 0.01),
+        "P6": (2, -1.01), "P7": (0, None), "P8": (3, 333.67), "P9": (3, 1.67),
+    }
+    summary = {r.place_id: r.avg_food for r in ratings.restaurant_rating_summary(df).collect()}
+    assert summary == {p: mean for p, (_, mean) in got.items()}

@@ -10,8 +10,10 @@ from visit_analytics.functions.values import (
     amount_cents,
     money_sum,
     money_total,
+    mean_of_total,
     rating_mean,
-    rating_micros,
+    rated_count,
+    rating_total,
     day_of,
     first_favourite,
     half_up,
@@ -29,8 +31,10 @@ __all__ = [
     "amount_cents",
     "money_sum",
     "money_total",
+    "mean_of_total",
     "rating_mean",
-    "rating_micros",
+    "rated_count",
+    "rating_total",
     "day_of",
     "first_favourite",
     "half_up",

@@ -15,8 +15,12 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
-# Ratings keep six decimals and stay below 10^12, so millionths fit in a long.
-RATING_TYPE = T.DecimalType(18, 6)
+# Ratings are exact to twelve decimals below 10^15; their sums have ten more digits.
+RATING_TYPE = T.DecimalType(27, 12)
+RATING_TOTAL = T.DecimalType(37, 12)
+# Nearly all ratings are written like this; they are summed as longs, in ten-thousandths.
+COMMON_RATING_PATTERN = r"^[0-9]{1,3}(\.[0-9]{1,4})?$"
+COMMON_RATING = T.DecimalType(7, 4)
 EXACT_TYPE = T.DecimalType(38, 6)
 MONEY_TOTAL = T.DecimalType(22, 2)
 CENT = Decimal("0.01")
@@ -64,19 +68,41 @@ def money_sum(c: Column | str = "sales_amount") -> Column:
     return money_total(F.sum(amount_cents(c)))
 
 
-def rating_micros(c: Column | str) -> Column:
-    """The rating in millionths as a long, for exact sums."""
-    return (rating_units(c) * 1000000).cast(T.LongType())
+def rated_count(c: Column | str) -> Column:
+    """Aggregate: the number of rows with a rating."""
+    common = F.trim(_col(c)).rlike(COMMON_RATING_PATTERN)
+    return F.count(F.when(common | rating_units(c).isNotNull(), 1))
 
 
-def rating_mean(c: Column | str) -> Column:
-    """Aggregate: the exact mean rating rounded half up to two decimals; NULL without ratings.
+def rating_total(c: Column | str) -> Column:
+    """Aggregate: the exact sum of the ratings; 0 without any.
 
-    A group whose rating sum leaves the long range (only absurd ratings can)
-    reads as NULL instead of failing the job.
+    Common ratings are summed in fast fixed-width arithmetic, the others as wide
+    decimals.
     """
-    r = rating_micros(c)
-    return round2_ratio(F.try_sum(r), F.count(r) * 1000000)
+    t = F.trim(_col(c))
+    is_common = t.rlike(COMMON_RATING_PATTERN)
+    common = F.sum(F.when(is_common, (t.try_cast(COMMON_RATING) * 10000).cast(T.LongType())))
+    other = F.sum(F.when(~is_common, rating_units(c)))
+    common = common.cast(T.DecimalType(19, 0)) * F.lit(Decimal("0.0001"))
+    return (F.coalesce(common, F.lit(0)) + F.coalesce(other, F.lit(0))).cast(RATING_TOTAL)
+
+
+def mean_of_total(total: Column, count: Column) -> Column:
+    """total / count rounded half up to two decimals, as a double; NULL when the count is 0.
+
+    Whole part and remainder are divided apart, so no digit is lost on the way.
+    """
+    n = count.cast(T.DecimalType(14, 0))
+    size = F.abs(total)
+    hundredths = F.call_function("div", size, n) * 100 + F.call_function("div", (size % n) * 200 + n, n * 2)
+    mean = (hundredths.cast(T.DecimalType(20, 0)) * F.lit(CENT)).cast(T.DoubleType())
+    return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean))
+
+
+def rating_mean(c: Column | str) -> Column:
+    """Aggregate: the exact mean rating rounded half up to two decimals; NULL without ratings."""
+    return mean_of_total(rating_total(c), rated_count(c))
 
 
 def visit_time(c: Column | str = "visit_date") -> Column:

@@ -9,30 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import money_sum, rating_mean, rating_micros, round2_ratio
+from visit_analytics.functions import mean_of_total, money_sum, rated_count, rating_mean, rating_total
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
 
 
 def place_rating_sums(visits: DataFrame) -> DataFrame:
-    """(place_id, rated, micros): exact rating count and sum (in millionths) per visited place.
+    """(place_id, rated, total): exact rating count and sum per visited place.
 
     Sums and counts merge by addition, so this rollup can be stored and
     read instead of the fact when only place scores are needed.
     """
-    r = rating_micros("rest_rating")
     return (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(F.count(r).alias("rated"), F.try_sum(r).alias("micros"))
+        .agg(rated_count("rest_rating").alias("rated"), rating_total("rest_rating").alias("total"))
     )
 
 
 def scores_from_sums(sums: DataFrame) -> DataFrame:
     """(place_id, rated, avg_rating) from a rating-sum rollup."""
-    return sums.select(
-        "place_id", "rated", round2_ratio(F.col("micros"), F.col("rated") * 1000000).alias("avg_rating")
-    )
+    return sums.select("place_id", "rated", mean_of_total(F.col("total"), F.col("rated")).alias("avg_rating"))
 
 
 def place_scores(visits: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def _cuisine_positions(restaurants: DataFrame, visits: DataFrame, top: int | Non
     if top is not None:
         w = Window.partitionBy("cuisine").orderBy(*_score_order())
         return ranked.withColumn("position", F.row_number().over(w)).where(F.col("position") <= top)
-    return position_within(ranked, "cuisine", _score_order(), "position")
+    return position_within(ranked, "cuisine", "avg_rating", "place_id")
 
 
 def _fans(diners: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def cuisine_sales_ranking(
     """
     totals = place_sales_in_period(visits, start, end)
     ranked = place_cuisine_totals(restaurants, totals)
-    ranked = position_within(ranked, "cuisine", _sales_order(), "sales_rank")
+    ranked = position_within(ranked, "cuisine", "total_sales", "place_id", "sales_rank")
     return ranked.select("place_id", "cuisine", "total_sales", "sales_rank")
 
 
