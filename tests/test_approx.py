@@ -74,3 +74,10 @@ def test_top_places_are_the_heaviest(star):
         .orderBy(F.desc("count"), "place_id").limit(5).collect()
     )
     assert [(r.place_id, r.visits) for r in got] == [(r.place_id, float(r["count"])) for r in exact]
+
+
+def test_the_empty_user_id_counts_as_a_diner(spark):
+    rows = [("P1", "", "2024-01-01"), ("P1", "U1", "2024-01-01"), ("P2", "", "2024-01-01"), ("P3", None, "2024-01-01")]
+    visits = spark.createDataFrame(rows, "place_id string, user_id string, visit_day string")
+    got = {r.place_id: round(r.visitors) for r in approx.approx_distinct_visitors_per_place(visits).collect()}
+    assert got == {"P1": 2, "P2": 1, "P3": 0}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from visit_analytics.operators import cuisines, quality, recommend
 from visit_analytics.schema import DINER_PROFILES, PROFILE_ATTRIBUTES, RESTAURANT_PROFILES, VISIT_FACTS
 
@@ -113,3 +115,15 @@ def test_means_are_exact_for_any_rating(spark):
     }
     summary = {r.place_id: r.avg_food for r in ratings.restaurant_rating_summary(df).collect()}
     assert summary == {p: mean for p, (_, mean) in got.items()}
+
+
+def test_quarantine_tables_hold_the_whole_input_once(spark, scratch_dir):
+    rows = [("U1", "P1", "1", 1.0, "2024-01-01", None)] * 2 + [("", "P1", "?", 1.0, "", None), ("U2", "P1", "1", -1.0, "junk", None)]
+    df = visits(spark, rows)
+    good, failing = quality.write_quarantine(df, scratch_dir)
+    assert good.count() == 2 and sorted(map(len, (r.reasons for r in failing.collect()))) == [2, 3]
+    together = good.union(failing.drop("reasons"))
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, df.collect()))
+    with pytest.raises(Exception):
+        quality.write_quarantine(df, scratch_dir)
+    assert good.count() == 2

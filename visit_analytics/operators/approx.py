@@ -8,7 +8,7 @@ ever multiplied by the number of cuisines of its place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visit_analytics.functions import amount, day_of
@@ -20,12 +20,17 @@ HLL_LG_K = 14
 KLL_K = 1000
 
 
+def diner_hash() -> Column:
+    """A number per user id: sketches skip empty text, which is an id like any other."""
+    return F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+
+
 def approx_distinct_visitors_per_place(visits: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL diners per place."""
     sketches = (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"))
+        .agg(F.hll_sketch_agg(diner_hash(), HLL_LG_K).alias("sketch"))
     )
     return sketches.select(
         "place_id", F.hll_sketch_estimate("sketch").cast("double").alias("visitors")
@@ -38,7 +43,7 @@ def approx_distinct_diners_per_cuisine(visits: DataFrame, restaurants: DataFrame
     per_place_month = (
         visits.where(day.isNotNull() & F.col("place_id").isNotNull())
         .groupBy(F.date_format(day, "yyyy-MM").alias("month"), "place_id")
-        .agg(F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"))
+        .agg(F.hll_sketch_agg(diner_hash(), HLL_LG_K).alias("sketch"))
     )
     return (
         per_place_month.join(place_cuisines(restaurants), "place_id")

@@ -71,11 +71,17 @@ def quarantine_bad_visits(visits: DataFrame) -> DataFrame:
     return split_bad_visits(visits)[1].select(*VISIT_COLUMNS, "reasons")
 
 
-def write_quarantine(visits: DataFrame, good_path: str, quarantine_path: str) -> None:
-    """Write good rows by day and failing rows with reasons to a quarantine table."""
-    good, bad = split_bad_visits(visits)
-    bad.write.mode("append").parquet(quarantine_path)
-    good.write.mode("append").partitionBy("visit_day").parquet(good_path)
+def write_quarantine(visits: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write good rows to ``folder``/visits and failing rows with reasons to ``folder``/quarantine.
+
+    Returns both tables as written. Each run takes a folder of its own: one that
+    holds rows already is refused, so a retry never writes rows twice.
+    """
+    tables = []
+    for name, rows in zip(("visits", "quarantine"), split_bad_visits(visits)):
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        tables.append(visits.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+    return tables[0], tables[1]
 
 
 def orphan_visits(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
