@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.fixtures import golden_star
-from visit_analytics.operators import gaps, recommend, sales
+from visit_analytics.operators import gaps, recommend, sales, summaries
 
 START, END, DAY = "2020-05-09", "2020-05-10", "2020-05-10"
 
@@ -48,6 +48,61 @@ def test_nth_by_sales_with_ties(star):
     assert rows(out.select("place_id", "cuisine", "sales_rank")) == [("P3", "Mexican", 2), ("P4", "Bar", 2)]
 
 
+def texts(df):
+    """Rows with every value as text, None kept, in order."""
+    return sorted((tuple(None if v is None else str(v) for v in r) for r in df.collect()), key=str)
+
+
+def test_cuisine_daily_sales(star):
+    assert texts(sales.cuisine_daily_sales(star.restaurants, star.visits)) == [
+        ("2020-05-09", "Mexican", "1", "1", "10.00"),
+        ("2020-05-10", "Bar", "3", "2", "90.00"),
+        ("2020-05-10", "Mexican", "3", "2", "100.00"),
+        ("2020-05-11", "Bar", "1", "1", "99.00"),
+        ("2020-05-11", "Mexican", "1", "1", "99.00"),
+    ]
+
+
+def test_favourite_cuisine_demand(star):
+    assert texts(sales.favourite_cuisine_demand(star.restaurants, star.diners, star.visits)) == [
+        ("Bar", "1", "2", "189.00"),
+        ("Korean", "1", "0", None),
+        ("Mexican", "1", "3", "209.00"),
+        ("Thai", "0", "1", None),
+    ]
+
+
+def test_sales_rank_movement(star):
+    out = sales.sales_rank_movement(star.restaurants, star.visits, "2020-05-09", "2020-05-09", "2020-05-10", "2020-05-11")
+    assert texts(out) == [
+        ("Bar", "P1", None, None, "149.00", "1"),
+        ("Bar", "P4", None, None, "40.00", "2"),
+        ("Mexican", "P1", None, None, "149.00", "1"),
+        ("Mexican", "P2", None, None, "50.00", "2"),
+        ("Mexican", "P3", "10.00", "1", None, None),
+    ]
+
+
+def test_top_n_by_sales_per_month(star):
+    assert texts(sales.top_n_by_sales_per_month(star.restaurants, star.visits, 2)) == [
+        ("2020-05", "P1", "Bar", "149.00", "1"),
+        ("2020-05", "P1", "Mexican", "149.00", "1"),
+        ("2020-05", "P2", "Mexican", "50.00", "2"),
+        ("2020-05", "P4", "Bar", "40.00", "2"),
+    ]
+
+
+def test_diner_visit_summary(star):
+    out = summaries.diner_visit_summary(star.visits)
+    out = out.withColumns({c: out[c].cast("string") for c in ("first_visit", "last_visit")})
+    assert texts(out) == [
+        ("U1", "3", "2", "1", "100.00", "2020-05-10 08:00:00", "2020-05-10 15:00:00"),
+        ("U2", "3", "3", "3", "149.00", "2020-05-09 23:00:00", "2020-05-11 00:00:00"),
+        ("U3", "2", "1", "1", "10.00", "2020-05-10 09:00:00", "2020-05-10 09:00:00"),
+        ("U4", "4", "1", "1", "4.00", "2020-05-10 07:00:00", "2020-05-10 07:00:43"),
+    ]
+
+
 def test_nth_is_contained_in_top_n(star):
     top = {tuple(r) for r in sales.top_n_by_sales(star.restaurants, star.visits, START, END, 2).collect()}
     nth = sales.nth_by_sales(star.restaurants, star.visits, START, END, 2).collect()

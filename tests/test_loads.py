@@ -16,6 +16,7 @@ from tests.fixtures import golden_star
 from visit_analytics.operators import merge
 from visit_analytics.plans import loads
 from visit_analytics.sources import feed
+from visit_analytics.sources.tables import open_catalog_schema
 from visit_analytics.sources.warehouse import Warehouse
 
 T1 = dt.datetime(2025, 1, 2, 2, 0, tzinfo=dt.timezone.utc)
@@ -292,3 +293,21 @@ def test_unreferenced_folders_are_reported_not_removed(spark, wh, scratch_dir):
     assert any("/_staging/" in g for g in garbage)
     assert all(wh.fs.exists(g) for g in garbage)
     assert {"P8", "P9"} <= {r.place_id for r in wh.restaurants().collect()}
+
+
+def test_an_empty_warehouse_takes_loads(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "new")).create_empty()
+    assert wh.visits().isEmpty() and wh.restaurants().isEmpty() and wh.diners().isEmpty()
+    loads.load_diner_file(wh, write_lines(scratch_dir, "userdetails_2025-01-02_000.json", [one_visit("new1")]))
+    assert users(wh) == ["new1"] and wh.diners().count() == 1
+
+
+def test_star_schema_opens_from_catalog_tables(spark):
+    star = golden_star(spark)
+    spark.sql("CREATE DATABASE IF NOT EXISTS dining")
+    for name, df in star.as_dict().items():
+        df.write.mode("overwrite").saveAsTable(f"dining.{name}")
+    opened = open_catalog_schema(spark, "dining")
+    for name, df in star.as_dict().items():
+        assert opened.as_dict()[name].schema.fieldNames() == df.schema.fieldNames()
+        assert opened.as_dict()[name].exceptAll(df).isEmpty() and df.exceptAll(opened.as_dict()[name]).isEmpty()

@@ -8,8 +8,8 @@ from __future__ import annotations
 import json
 import os
 
-
 from tests.fixtures import golden_star
+from visit_analytics.plans.loads import load_restaurant_file
 from visit_analytics.sources.warehouse import Warehouse
 from visit_analytics.streaming import feeds as streams
 
@@ -94,6 +94,23 @@ def test_restaurant_stream_keeps_the_newest_line(spark, scratch_dir):
     assert len(got) == wh.restaurants().count()
 
 
+def test_an_older_file_that_arrives_late_changes_nothing_newer(spark, scratch_dir):
+    wh = fresh_warehouse(spark, scratch_dir)
+    files = {
+        "placedetails_2025-01-01_000.json": [{"placeId": "P1", "servedCuisines": ["Old"]}, {"placeId": "P8"}],
+        "placedetails_2025-01-02_000.json": [{"placeId": "P1", "servedCuisines": ["New"]}],
+    }
+    landing, ck = os.path.join(scratch_dir, "places"), os.path.join(scratch_dir, "ck")
+    for name in sorted(files, reverse=True):
+        land(landing, files, [name])
+        run(streams.upsert_restaurants_stream(wh, landing, ck))
+    got = {r.place_id: r.served_cuisines for r in wh.restaurants().collect()}
+    assert got["P1"] == ["New"] and "P8" in got and len(got) == wh.restaurants().count()
+    # A file loaded on purpose wins whatever a stream wrote before.
+    load_restaurant_file(wh, os.path.join(landing, min(files)))
+    assert {r.place_id: r.served_cuisines for r in wh.restaurants().collect()}["P1"] == ["Old"]
+
+
 def test_profile_stream_keeps_the_newest_line(spark, scratch_dir):
     wh = fresh_warehouse(spark, scratch_dir)
     two_runs(scratch_dir, lambda lnd, ck: streams.upsert_diners_stream(wh, lnd, ck))

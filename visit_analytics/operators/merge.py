@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.schema import DINER_COLUMNS, RESTAURANT_COLUMNS, VISIT_COLUMNS
+from visit_analytics.schema import DINER_COLUMNS, ORIGIN, RESTAURANT_COLUMNS, VISIT_COLUMNS
 
 
 def latest_per_key(lines: DataFrame, key: str, order: Column | str, columns: list[str]) -> DataFrame:
@@ -27,9 +27,23 @@ def dedupe_feed_batch(lines: DataFrame) -> DataFrame:
 
 
 def latest_across_files(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per key over many files: greatest feed_file, then highest line_no."""
-    order = F.struct("feed_file", "line_no")
-    return latest_per_key(lines, key, order, columns)
+    """One row per key over many files, with its origin: greatest feed_file, then highest line_no."""
+    return latest_per_key(lines, key, F.struct(*ORIGIN.fieldNames()), [*columns, *ORIGIN.fieldNames()])
+
+
+def newer_than_stored(batch: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """The batch rows that no stored row of their key with a later feed file and line outdates.
+
+    ``batch`` holds one row per key with its origin; ``current`` is the dimension
+    with origins, NULL where a row did not come from a stream.
+    """
+    origin = F.struct(*ORIGIN.fieldNames())
+    stored = (
+        current.where(F.col("feed_file").isNotNull())
+        .groupBy(F.col(key).alias("_key")).agg(F.max(origin).alias("_origin"))
+    )
+    outdated = batch[key].eqNullSafe(stored["_key"]) & (F.struct(batch["feed_file"], batch["line_no"]) < stored["_origin"])
+    return batch.join(stored, outdated, "left_anti")
 
 
 def flatten_visits(batch: DataFrame, load_time: dt.datetime | Column) -> DataFrame:
@@ -65,14 +79,21 @@ def upsert(
     ``batch`` must already hold one row per key. Batch rows replace every
     stored row of their key and are stamped with ``load_time``; each other
     stored key keeps one of its stored rows unchanged. Keys compare exactly.
+    Where ``current`` holds the rows' origins, so does the result.
     """
     t = load_time if isinstance(load_time, Column) else F.lit(load_time).cast("timestamp")
-    incoming = batch.select(*columns, t.alias("loaded_at"))
+    origin = [f for f in ORIGIN.fields if f.name in current.columns]
+    # A row without a feed file came from a load that applies whatever was there before.
+    known = "feed_file" in batch.columns
+    incoming = batch.select(
+        *columns, t.alias("loaded_at"),
+        *((F.col(f.name) if known else F.lit(None).cast(f.dataType)).alias(f.name) for f in origin),
+    )
     keys = batch.select(F.col(key).alias("_batch_key")).distinct()
     kept = current.join(keys, current[key].eqNullSafe(keys["_batch_key"]), "left_anti")
     one_stored = (
         kept.groupBy(F.col(key).alias("_key"))
-        .agg(F.any_value(F.struct(*columns, "loaded_at")).alias("row"))
+        .agg(F.any_value(F.struct(*columns, "loaded_at", *(f.name for f in origin))).alias("row"))
         .select("row.*")
     )
     return incoming.unionByName(one_stored)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from visit_analytics.functions import first_favourite
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import place_cuisines
-from visit_analytics.operators.ranking import position_within
+from visit_analytics.operators.ranking import position_within, rows_at_positions
 from visit_analytics.operators.ratings import PLACE_SCORES_SQL, place_scores
 
 
@@ -149,7 +149,7 @@ def recommend_unvisited_all_diners(
             F.sequence(F.lit(1), (F.lit(n) + F.coalesce("seen", F.lit(0))).cast("int"))
         ).alias("position"),
     )
-    open_places = slots.join(positions, ["cuisine", "position"]).join(
+    open_places = rows_at_positions(slots, positions, ["cuisine"], "user_id").join(
         visited, ["user_id", "place_id"], "left_anti"
     )
     w = Window.partitionBy("user_id").orderBy("position")

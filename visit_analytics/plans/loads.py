@@ -58,7 +58,7 @@ def load_restaurant_file(wh: Warehouse, path: str, load_time: dt.datetime | None
     lines = _parse_once(wh, feed.read_restaurant_feed(wh.spark, path), RESTAURANT_FEED)
     if lines.isEmpty():
         return LoadResult(source, wh.commit("restaurant", source, None, None), skipped=False)
-    merged = merge.upsert_restaurants(wh.restaurants(), lines, t)
+    merged = merge.upsert_restaurants(wh.stored_dimension("restaurant_profiles"), lines, t)
     version = wh.write_version("restaurant_profiles", merged)
     return LoadResult(source, wh.commit("restaurant", source, version, None), skipped=False)
 
@@ -78,7 +78,7 @@ def load_diner_file(
     if lines.isEmpty():
         return LoadResult(source, wh.commit("diner", source, None, None), skipped=False)
     staged = wh.stage_visits(merge.flatten_visits(lines, t)) if append_visits else None
-    merged = merge.upsert_diners(wh.diners(), lines, t)
+    merged = merge.upsert_diners(wh.stored_dimension("diner_profiles"), lines, t)
     version = wh.write_version("diner_profiles", merged)
     commit = wh.commit("diner", source, version, staged)
     return LoadResult(source, commit, skipped=False, appended_files=wh.publish(staged) if staged else [])

@@ -99,6 +99,10 @@ TABLE_SCHEMAS = {
     "visit_facts": VISIT_FACTS,
 }
 
+# Where a stream found a dimension row: stored beside the table's columns, so
+# that an older line that arrives late does not replace a newer one.
+ORIGIN = T.StructType([T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.LongType())])
+
 TABLE_KEYS = {"restaurant_profiles": "place_id", "diner_profiles": "user_id"}
 
 # Parsed feed lines: the table columns without loaded_at, plus the line number.

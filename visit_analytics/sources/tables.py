@@ -54,6 +54,16 @@ def open_star_schema(spark: SparkSession, root: str) -> StarSchema:
     )
 
 
+def open_catalog_schema(spark: SparkSession, database: str | None = None) -> StarSchema:
+    """The three tables of that name in a catalog database (default: the session's current one)."""
+
+    def table(name: str) -> DataFrame:
+        fields = TABLE_SCHEMAS[name].fieldNames()
+        return spark.table(f"`{database}`.{name}" if database else name).select(*fields)
+
+    return StarSchema(*(table(name) for name in TABLE_NAMES))
+
+
 def read_feed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landed feed lines (``restaurant_feed`` or ``diner_feed``) as a table."""
     fields = (RESTAURANT_FEED if name == "restaurant_feed" else DINER_FEED).fieldNames()

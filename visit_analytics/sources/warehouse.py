@@ -38,9 +38,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visit_analytics.schema import TABLE_SCHEMAS
+from visit_analytics.schema import ORIGIN, TABLE_SCHEMAS
 from visit_analytics.sources.fs import HadoopFs
-from visit_analytics.sources.tables import StarSchema
+from visit_analytics.sources.tables import TABLE_NAMES, StarSchema
 
 BASE_VERSION = "_v0"
 # Which load stream owns which dimension.
@@ -110,6 +110,13 @@ class Warehouse:
         self.write_fact_partitions(visits, self.fact_path, mode="errorifexists")
         return self
 
+    def create_empty(self) -> "Warehouse":
+        """Start with three empty tables.
+
+        To reset a warehouse, create an empty one in a new folder; the old folder stays as it is.
+        """
+        return self.create(*(self.spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in TABLE_NAMES))
+
     def write_fact_partitions(self, visits: DataFrame, path: str, mode: str = "append") -> None:
         """Write visit rows under ``path`` partitioned by visit_day.
 
@@ -142,9 +149,12 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name == "visit_facts":
             return restored_form(self.stored_visits())
-        schema = TABLE_SCHEMAS[name]
-        path = self.path(name, self.current_version(name))
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return self.stored_dimension(name).select(*TABLE_SCHEMAS[name].fieldNames())
+
+    def stored_dimension(self, name: str) -> DataFrame:
+        """A dimension with the feed file and line of each row that a stream wrote (else NULL)."""
+        schema = T.StructType([*TABLE_SCHEMAS[name].fields, *ORIGIN.fields])
+        return self.spark.read.schema(schema).parquet(self.path(name, self.current_version(name)))
 
     def stored_visits(self, files: Iterable[str] = ()) -> DataFrame:
         """The fact as its data files hold it: all of them, or only ``files``."""
@@ -200,7 +210,8 @@ class Warehouse:
     def write_version(self, table: str, rows: DataFrame) -> str:
         """Write a complete new version of a dimension; invisible until committed."""
         version = f"_v{_new_id()}"
-        rows.select(*TABLE_SCHEMAS[table].fieldNames()).write.parquet(self.path(table, version))
+        origin = [c for c in ORIGIN.fieldNames() if c in rows.columns]
+        rows.select(*TABLE_SCHEMAS[table].fieldNames(), *origin).write.parquet(self.path(table, version))
         return version
 
     def stage_visits(self, visits: DataFrame) -> str:

@@ -33,8 +33,9 @@ from visit_analytics.sources.fs import HadoopFs
 from visit_analytics.sources.warehouse import Warehouse, _new_id
 
 
-# Feed files per micro-batch. Within a batch the newest line per key is chosen
-# by (feed_file, line_no), so several files per batch keep the load order.
+# Feed files per micro-batch. The newest line per key is chosen by (feed_file,
+# line_no), within a batch and against the stored row, so neither this number nor
+# the order in which files arrive changes the result.
 FILES_PER_BATCH = 16
 
 
@@ -95,8 +96,9 @@ def upsert_restaurants_stream(
         if lines.isEmpty():
             wh.commit("restaurant", source, None, None)
             return
-        latest = merge.latest_across_files(lines, "place_id", RESTAURANT_COLUMNS)
-        merged = merge.upsert(wh.restaurants(), latest, "place_id", RESTAURANT_COLUMNS, _now())
+        stored = wh.stored_dimension("restaurant_profiles")
+        latest = merge.newer_than_stored(merge.latest_across_files(lines, "place_id", RESTAURANT_COLUMNS), stored, "place_id")
+        merged = merge.upsert(stored, latest, "place_id", RESTAURANT_COLUMNS, _now())
         wh.commit("restaurant", source, wh.write_version("restaurant_profiles", merged), None)
 
     return _start(feed_lines(wh.spark, landing), name, checkpoint, apply, once)
@@ -118,8 +120,9 @@ def upsert_diners_stream(
         if lines.isEmpty():
             wh.commit("diner", source, None, None)
             return
-        latest = merge.latest_across_files(lines, "user_id", DINER_COLUMNS)
-        merged = merge.upsert(wh.diners(), latest, "user_id", DINER_COLUMNS, _now())
+        stored = wh.stored_dimension("diner_profiles")
+        latest = merge.newer_than_stored(merge.latest_across_files(lines, "user_id", DINER_COLUMNS), stored, "user_id")
+        merged = merge.upsert(stored, latest, "user_id", DINER_COLUMNS, _now())
         wh.commit("diner", source, wh.write_version("diner_profiles", merged), None)
 
     return _start(feed_lines(wh.spark, landing), name, checkpoint, apply, once)
