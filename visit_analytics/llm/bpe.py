@@ -23,6 +23,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,15 +109,25 @@ def cut_long_texts(docs: DataFrame, size: int, overlap: int) -> DataFrame:
     )
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """Batches cut to few rows, so that results are handed on before they pile up."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _encode(docs: DataFrame, path: str) -> DataFrame:
     """Encode each row's text by itself, keeping the columns before it."""
     names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(path).encode_ordinary
-        for batch in batches:
-            ids = pa.array([encode(t) for t in texts(batch)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), ids], [*names, "tokens"])
+        for part in _parts(batches):
+            # Ids as Python objects take nine times the room, so they last for one text only.
+            ids = [np.array(encode(t), np.int32) for t in texts(part)]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(n) for n in names), pa.array(ids, pa.list_(pa.int32()))], [*names, "tokens"]
+            )
 
     fields = [f"{n} {docs.schema[n].dataType.simpleString()}" for n in names]
     return docs.mapInArrow(run, ", ".join([*fields, "tokens array<int>"]))
@@ -154,7 +165,7 @@ def decode_documents(encoded: DataFrame, path: str, key: str = "doc_id", tokens:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoding(path).decode_bytes
-        for batch in batches:
+        for batch in _parts(batches):
             # Whole lists at once: one Python object per id from Arrow is slow.
             lists = (ids.values for ids in batch.column("tokens"))
             raw = [decode(ids.to_numpy().tolist()) if ids else b"" for ids in lists]
