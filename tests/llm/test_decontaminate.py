@@ -52,6 +52,23 @@ def test_recall_and_distances(spark):
     assert {d for d, _ in found} <= set(planted)
 
 
+def test_leaks_with_all_edits_at_one_end(spark):
+    """Made-up items that lost, or have reworded, a fifth of their words at the start or end."""
+    rng = random.Random(5)
+    some = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    items = {k: some(15 + k % 90) for k in range(180)}
+    documents = {}
+    for k, item in items.items():
+        cut = len(item) // 5
+        for form, copy in enumerate((item[cut:], some(cut) + item[cut:], item[:-cut], item[:-cut] + some(cut))):
+            documents[4 * k + form] = some(rng.randint(0, 50)) + copy + some(rng.randint(0, 50))
+    docs = spark.createDataFrame([(d, " ".join(w)) for d, w in documents.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in D.find_leaks(docs, bench).collect()}
+    for form in range(4):
+        assert sum((4 * k + form, k) in found for k in items) >= 0.98 * len(items)
+
+
 def test_odd_rows(spark):
     item = " ".join(f"word{k}" for k in range(20))
     docs = spark.createDataFrame([(1, None), (2, ""), (3, item), (4, item + " " + item)], "doc_id long, text string")

@@ -6,11 +6,12 @@ pointer, then a random function of step and word decides whether the pointer
 moves on. Two sequences with few edits soon read the same words at the same
 steps again, so their walks differ in few places.
 
-Each document is read through windows that start every ``STRIDE`` words; every
-item is embedded from each of its first ``STRIDE`` words, so one of its walks
-starts where a window starts. Repeated samples of a few steps, drawn from walks
-as long as the item, are looked up among the items' samples. The repetitions
-give the recall; exact edit distance then decides every candidate.
+Each document is read through windows that start every ``STRIDE`` words. Every
+item is embedded from each word that can begin an intact part of it, so whatever
+is cut off or reworded, one of its walks starts where a window starts. Repeated
+samples of a few steps, drawn from walks as long as the rest of the item, are
+looked up among the items' samples. The repetitions give the recall; exact edit
+distance then decides every candidate.
 
 Benchmarks are compared in blocks of bounded size, each against all documents.
 
@@ -34,7 +35,7 @@ from visit_analytics.llm.common import ALPHANUMERIC, mix64, texts, word_hashes
 
 STRIDE = 8
 WALKS, SAMPLES, PLACES = 4, 8, 4
-# Item lengths are rounded down to one of these; longer items are sampled in their first words.
+# What is left of an item from a start on is rounded down to one of these; long items have parts of the largest all over.
 SIZES = (5, 8, 16, 32)
 STEPS = SIZES[-1] * 3 // 2
 FILTER_BITS = 22
@@ -100,9 +101,14 @@ class ItemIndex:
         lengths = np.array([len(w) for _, w in self.items], np.int64)
         begins = np.cumsum(lengths + STEPS) - lengths - STEPS
         padded = np.concatenate([np.zeros(0, np.uint64), *(p for _, w in self.items for p in (w, np.zeros(STEPS, np.uint64)))])
-        owner = np.arange(len(self.items) * STRIDE)
-        starts = np.repeat(begins, STRIDE) + owner % STRIDE
-        fits = np.searchsorted(SIZES, np.repeat(lengths, STRIDE) - owner % STRIDE, side="right") - 1
+        # Parts of the largest size cover a long item; with all edits at the front, a window starts within STRIDE words after them.
+        last = np.maximum(lengths - SIZES[-1], np.array(self.limits, np.int64) + STRIDE - 1)
+        count = np.minimum(last + 1, lengths)
+        self.item = np.repeat(np.arange(len(self.items)), count)
+        self.offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        owner = np.arange(len(self.item))
+        starts = begins[self.item] + self.offset
+        fits = np.searchsorted(SIZES, lengths[self.item] - self.offset, side="right") - 1
         self.sizes = np.unique(fits[fits >= 0]).tolist()
         keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for number in range(WALKS if self.sizes else 0):
@@ -119,7 +125,7 @@ class ItemIndex:
         self.seen[self.keys >> np.uint64(64 - FILTER_BITS)] = True
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct (start of the item in ``words``, item) pairs that share a sample."""
+        """(window, start of the item in ``words``, item) wherever a window and an item share a sample."""
         found = []
         steps = SIZES[self.sizes[-1]] * 3 // 2 if self.sizes else 0
         for number in range(WALKS if steps else 0):
@@ -133,8 +139,9 @@ class ItemIndex:
                     if len(hit):
                         place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                         owner = self.owners[np.repeat(low, count) + place]
-                        found.append(np.stack([np.repeat(starts[hit], count) - owner % STRIDE, owner // STRIDE], axis=1))
-        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+                        window = np.repeat(starts[hit], count)
+                        found.append(np.stack([window, window - self.offset[owner], self.item[owner]], axis=1))
+        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
 
     def closest(self, item: int, words: list[int]) -> tuple[int, int]:
         """(edits, end) of the part of ``words`` nearest to an item, by bit-parallel edit distance."""
@@ -160,15 +167,32 @@ def item_index(items: tuple[tuple[int, str], ...], min_words: int, max_edit_shar
 
 
 def find_in_document(index: ItemIndex, words: np.ndarray, candidates: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """(item_id, item words, edits, last word) of the items that a document holds."""
-    best: dict[int, tuple[int, int]] = {}
+    """(item_id, item words, edits, last word) of the items that a document holds.
+
+    ``candidates`` are (start, item) pairs sorted by start.
+    """
+    passages: dict[int, list[list[int]]] = {}
     for start, item in candidates.tolist():
         n, limit = len(index.items[item][1]), index.limits[item]
-        first = max(0, start - limit)
-        edits, end = index.closest(item, words[first : max(0, start) + n + limit].tolist())
-        if edits <= limit:
-            best[item] = min(best.get(item, (edits, first + end)), (edits, first + end))
-    return [(index.items[k][0], len(index.items[k][1]), edits, end) for k, (edits, end) in best.items()]
+        first, last = max(0, start - limit), start + n + limit
+        held = passages.setdefault(item, [])
+        if held and first <= held[-1][1]:
+            held[-1][1] = last
+        else:
+            held.append([first, last])
+    found = []
+    for item, held in passages.items():
+        best = None
+        for first, last in held:
+            part = words[first:last].tolist()
+            # Every distinct word of the item that the passage lacks costs an edit.
+            if len(index.masks[item].keys() - set(part)) <= index.limits[item]:
+                edits, end = index.closest(item, part)
+                if edits <= index.limits[item]:
+                    best = min(best or (edits, first + end), (edits, first + end))
+        if best:
+            found.append((index.items[item][0], len(index.items[item][1]), *best))
+    return found
 
 
 def _search(docs: DataFrame, items: tuple[tuple[int, str], ...], min_words: int, max_edit_share: float) -> DataFrame:
@@ -184,13 +208,14 @@ def _search(docs: DataFrame, items: tuple[tuple[int, str], ...], min_words: int,
             words = np.concatenate([part for _, w in held for part in (w, np.zeros(1, np.uint64))])
             starts = np.concatenate([np.arange(b, b + n - 1, STRIDE) for b, n in zip(begins, sizes)])
             found = [index.candidates(words, starts[k : k + 5_000]) for k in range(0, len(starts), 5_000)]
-            pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-            # A candidate may reach before its document; the window that found it does not.
-            owner = np.searchsorted(begins, pairs[:, 0] + STRIDE - 1, side="right") - 1
+            hits = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+            # An item may begin before its document; the window that found it does not.
+            owner = np.searchsorted(begins, hits[:, 0], side="right") - 1
+            hits = np.unique(np.stack([owner, hits[:, 1] - begins[owner], hits[:, 2]], axis=1), axis=0)
             rows = []
-            for k in np.unique(owner).tolist():
-                own = pairs[owner == k] - np.array([begins[k], 0])
-                rows += [(held[k][0], *hit) for hit in find_in_document(index, held[k][1], own)]
+            for own in np.split(hits, np.flatnonzero(np.diff(hits[:, 0])) + 1) if len(hits) else []:
+                key, words_held = held[own[0, 0]]
+                rows += [(key, *hit) for hit in find_in_document(index, words_held, own[:, 1:])]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
