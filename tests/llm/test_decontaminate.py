@@ -69,6 +69,14 @@ def test_leaks_with_all_edits_at_one_end(spark):
         assert sum((4 * k + form, k) in found for k in items) >= 0.98 * len(items)
 
 
+def test_short_items_match_exactly(spark):
+    texts = ["so: what is the capital of france? paris", "what is a capital of france", "what is the", "capital of france"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Paris"), (3, "")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.item_words, r.n_edits, r.last_word) for r in D.find_leaks(docs, bench).collect())
+    assert found == [(0, 1, 6, 0, 7), (0, 2, 1, 0, 8)]
+
+
 def test_odd_rows(spark):
     item = " ".join(f"word{k}" for k in range(20))
     docs = spark.createDataFrame([(1, None), (2, ""), (3, item), (4, item + " " + item)], "doc_id long, text string")

@@ -17,8 +17,8 @@ Benchmarks are compared in blocks of bounded size, each against all documents.
 
 Defined results for odd input: case and punctuation do not matter; null and
 empty texts match nothing; items under ``min_words`` words are too short to tell
-a leak from chance and are never reported; equal items are each reported; a
-document that holds an item several times gets one row with the closest match.
+an edited copy from chance, so only exact copies of them are reported; equal items
+are each reported; a document that holds an item several times gets one row with the closest match.
 """
 
 from __future__ import annotations
@@ -85,12 +85,21 @@ def sample_keys(written: np.ndarray, size: int, number: int) -> Iterator[np.ndar
         yield key
 
 
+def run_keys(words: np.ndarray, n: int) -> np.ndarray:
+    """One key for every run of ``n`` words."""
+    key = np.full(max(0, len(words) - n + 1), n, np.uint64)
+    for k in range(n):
+        key = (key ^ words[k : k + len(key)]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(32)
+    return key
+
+
 class ItemIndex:
     """Samples of a block of items, and their words for the exact comparison."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], min_words: int, max_edit_share: float):
-        self.items = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w) >= min_words]
-        self.limits = [int(max_edit_share * len(w)) for _, w in self.items]
+        self.items = [(i, w) for i, w in ((i, words_of(t)) for i, t in items) if len(w)]
+        self.limits = [int(max_edit_share * len(w)) if len(w) >= min_words else 0 for _, w in self.items]
         self.masks: list[dict[int, int]] = []
         for _, words in self.items:
             masks: dict[int, int] = {}
@@ -103,7 +112,7 @@ class ItemIndex:
         padded = np.concatenate([np.zeros(0, np.uint64), *(p for _, w in self.items for p in (w, np.zeros(STEPS, np.uint64)))])
         # Parts of the largest size cover a long item; with all edits at the front, a window starts within STRIDE words after them.
         last = np.maximum(lengths - SIZES[-1], np.array(self.limits, np.int64) + STRIDE - 1)
-        count = np.minimum(last + 1, lengths)
+        count = np.where(lengths < min_words, 0, np.minimum(last + 1, lengths))
         self.item = np.repeat(np.arange(len(self.items)), count)
         self.offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         owner = np.arange(len(self.item))
@@ -123,6 +132,20 @@ class ItemIndex:
         # Most windows share no sample with any item; a bit table rules them out quickly.
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+        # Short items by length: the key of all their words, and who has it.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for k, (_, w) in enumerate(self.items):
+            if len(w) < min_words:
+                self.short.setdefault(len(w), {}).setdefault(int(run_keys(w, len(w))[0]), []).append(k)
+
+    def exact_copies(self, words: np.ndarray) -> np.ndarray:
+        """(start, start, item) wherever ``words`` hold a short item."""
+        found = []
+        for n, items in self.short.items():
+            keys = run_keys(words, n)
+            for at in np.flatnonzero(np.isin(keys, np.array(list(items), np.uint64))).tolist():
+                found += [(at, at, item) for item in items[int(keys[at])]]
+        return np.array(found, np.int64).reshape(-1, 3)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """(window, start of the item in ``words``, item) wherever a window and an item share a sample."""
@@ -208,7 +231,7 @@ def _search(docs: DataFrame, items: tuple[tuple[int, str], ...], min_words: int,
             words = np.concatenate([part for _, w in held for part in (w, np.zeros(1, np.uint64))])
             starts = np.concatenate([np.arange(b, b + n - 1, STRIDE) for b, n in zip(begins, sizes)])
             found = [index.candidates(words, starts[k : k + 5_000]) for k in range(0, len(starts), 5_000)]
-            hits = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+            hits = np.concatenate([*found, index.exact_copies(words)])
             # An item may begin before its document; the window that found it does not.
             owner = np.searchsorted(begins, hits[:, 0], side="right") - 1
             hits = np.unique(np.stack([owner, hits[:, 1] - begins[owner], hits[:, 2]], axis=1), axis=0)
@@ -242,7 +265,8 @@ def find_leaks(
     """``key``, ``item_id``, ``item_words``, ``n_edits`` and ``last_word`` of every leaked item.
 
     An item (item_id, text) has leaked into a document that holds a passage within
-    ``max_edit_share`` word edits per item word. ``block_chars`` bounds what of the
+    ``max_edit_share`` word edits per item word, or, if it has under ``min_words``
+    words, an exact copy. ``block_chars`` bounds what of the
     benchmark is held in memory at once.
     """
     source = docs.select(docs[key].cast("bigint").alias("id"), docs[text].alias("text"))
