@@ -44,7 +44,7 @@ def brute_force(documents: dict[int, str | None], max_edits: int, min_chars: int
     return out
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
+@pytest.mark.parametrize("max_edits", [1, 2, 3, 4])
 def test_matches_brute_force(spark, max_edits):
     rng = random.Random(max_edits)
     base = ["".join(rng.choices("abcé ", k=rng.randint(0, 40))) for _ in range(25)]
@@ -81,5 +81,14 @@ def test_edit_distance(spark):
         assert wrong.count() == 0
 
 
+def test_long_lines_with_a_few_edits_go_by_default(spark):
+    line = "The committee met on Tuesday to discuss the budget for the coming year, and all members were present."
+    # Made-up edits: two letters swapped twice, a changed word, and a line that says something else.
+    texts = [line, line.replace("Tuesday", "Tuedsay").replace("budget", "bugdet"), line.replace("year", "week"),
+             line.replace("all members were", "only the chair was")]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in L.dedup_lines(df).orderBy("doc_id").collect()] == [line, "", "", texts[3]]
+
+
 def test_empty_table(spark):
     assert L.dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,11 +1,10 @@
 """Keep one copy of every line across a corpus, lines with a few typing edits included.
 
 The work is one plan of DataFrame functions. Equal lines are found by hash. For
-edited copies each distinct line of length n is split into ``max_edits`` + 1
-segments: two lines within that many edits share at least one segment at nearly
-the same place. Segments form an index by (length, segment number, content);
-every line probes it with the substrings that could match, for its own and the
-slightly shorter lengths. What meets is verified by banded bit-parallel edit
+edited copies each distinct line is split into ``max_edits`` + 1 segments: two
+lines within that many edits share at least one segment at nearly the same
+place. Segments form an index by (group of lengths, segment number, content);
+every line probes it with the substrings that could match. What meets is verified by banded bit-parallel edit
 distance, with one bit per diagonal of the band.
 
 Of equal lines the first stays: that of the smallest document id, and its first
@@ -23,35 +22,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = " \t\r\f\v"
+# Lines whose lengths differ by less than this mostly share their segments' places.
+GROUP = 16
 
 
 def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE)) == ""
 
 
-def segment_keys(line: Column, max_edits: int) -> tuple[list[Column], list[tuple[int, Column]]]:
-    """Index keys of a line, and (how much shorter, key) of each of its probes.
+def segment_keys(line: Column, max_edits: int) -> tuple[list[Column], list[Column]]:
+    """Index keys of a line, and the keys with which it probes for equally long and shorter ones.
 
-    A match in segment i follows at most i edits, and the lengths must even out
-    in the edits that are left; other shifts are covered by another segment.
+    Lines of nearly the same length are cut at the same places. Of two lines
+    within ``max_edits``, some segment i is intact after exactly i edits, so it
+    has moved by at most i, and the lengths even out in the edits that are left.
+    Probes that a line does not need are null.
     """
     n = F.length(line)
     parts = max_edits + 1
 
-    def key(length: Column, i: int, shift: int) -> Column:
-        begin = F.floor(length * i / parts).cast("int")
-        end = F.floor(length * (i + 1) / parts).cast("int")
-        return F.xxhash64(length, F.lit(i), F.substr(line, begin + shift + 1, end - begin))
+    def key(group: Column, i: int, shift: int) -> Column:
+        begin = F.floor(group * GROUP * i / parts).cast("int")
+        end = F.floor(group * GROUP * (i + 1) / parts).cast("int")
+        return F.xxhash64(group, F.lit(i), F.substr(line, begin + shift + 1, end - begin))
 
-    index = [key(n, i, 0) for i in range(parts)]
-    probes = [
-        (shorter, key(n - shorter, i, shift))
-        for shorter in range(max_edits + 1)
-        for i in range(parts)
-        for shift in range(-i, i + 1)
-        if abs(shorter - shift) <= max_edits - i
-    ]
-    return index, probes
+    own, lower = (F.floor(F.greatest(length, F.lit(0)) / GROUP).cast("int") for length in (n, n - max_edits))
+    moves = [(i, shift) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
+    index = [key(own, i, 0) for i in range(parts)]
+    probes = [key(own, i, shift) for i, shift in moves]
+    return index, probes + [F.when(lower < own, key(lower, i, shift)) for i, shift in moves]
 
 
 def shared_length(a: Column, b: Column, from_end: bool) -> Column:
@@ -152,13 +151,14 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame
 
     long = distinct.where(F.length("line") >= min_chars)
     index, probes = segment_keys(F.col("line"), max_edits)
-    indexed = long.select(F.col("h").alias("b"), F.explode(F.array(*index)).alias("key"))
-    probe = F.array(*(F.struct(F.lit(s == 0).alias("same"), k.alias("key")) for s, k in probes))
-    probing = long.select(F.col("h").alias("a"), F.explode(probe).alias("p")).select("a", "p.same", "p.key")
+    size = F.length("line")
+    indexed = long.select(F.col("h").alias("b"), size.alias("size_b"), F.explode(F.array(*index)).alias("key"))
+    probing = long.select(F.col("h").alias("a"), size.alias("size_a"), F.explode(F.array_compact(F.array(*probes))).alias("key"))
+    longer = F.col("size_a") - F.col("size_b")
     pairs = (
         probing.join(indexed, "key")
         # Lines of one length find each other both ways; one way is enough.
-        .where((F.col("a") != F.col("b")) & (~F.col("same") | (F.col("a") < F.col("b"))))
+        .where(longer.between(1, max_edits) | ((longer == 0) & (F.col("a") < F.col("b"))))
         .select("a", "b").distinct()
     )
     near = (
@@ -182,7 +182,7 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame
 
 
 def dedup_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = 1, min_chars: int = 40
+    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = 4, min_chars: int = 40
 ) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, all other columns unchanged."""
     source = docs.select(docs[key].alias("id"), docs[text].alias("text"))
