@@ -47,6 +47,14 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in wrappers.extract_main_text(df).collect()} == {k: t for k, (_, t) in pages.items()}
 
 
+def test_menus_inside_articles_go(spark):
+    links = lambda k: "".join(f"<li><a href=/{n}>Go {n}</a></li>" for n in range(2 + k))
+    page = "<main><ul>{}</ul><h1>Title {}</h1><p>Text with a <a href=x>link</a></p><ol><li>One<li><a href=y>Two</a></ol></main>"
+    df = spark.createDataFrame([(k, "http://a.example/", page.format(links(k), k)) for k in range(3)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(df).collect()}
+    assert found == {k: f"Title {k} Text with a link One Two" for k in range(3)}
+
+
 def test_alignment_makes_repeated_and_optional_groups():
     one = wrappers.stream_of("<ul><li>a</li></ul><h2>t</h2>")
     many = wrappers.stream_of("<ul><li>a</li><li>b</li><li>c</li></ul>")

@@ -8,7 +8,7 @@ group, and texts become slots. Equal streams are merged before that and large
 hosts are folded in parts, so a host with most of the pages is no single task.
 
 The wrapper tells which slots belong to a repeated group of links only: a menu,
-however it is tagged. The tags and names around a slot tell navigation, notices,
+however it is tagged, inside an article too. The tags and names around a slot tell navigation, notices,
 adverts, forms and comments. A page's main text is the text in the slots that
 remain: those of the article if the page marks one, else all.
 
@@ -250,7 +250,7 @@ def main_text(html: str, menus: set[str]) -> str:
     for event, text, path in read_page(html):
         if event in ("slot", "links"):
             kind = role(path)
-            found["none" if kind == "text" and path in menus else kind].append(text)
+            found["none" if path in menus else kind].append(text)
     return " ".join(found["article"] or found["text"])
 
 
