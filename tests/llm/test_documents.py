@@ -103,3 +103,14 @@ def test_empty_tables(spark):
     assert quality.judge_documents(df).count() == 0
     assert bpe.encode_documents(df, bpe.rank_file()).count() == 0
     assert ngram_join.join_documents(df).count() == 0
+
+
+def test_links_at_the_threshold_are_kept(spark):
+    """Pairs of made-up texts whose similarity is exactly the threshold of 0.8."""
+    rows = []
+    for k in range(1500):
+        words = [f"w{k}x{n}" for n in range(54)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:44]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.join_documents(df).collect()}
+    assert found == {d: (d - d % 2, 1) for d in range(3000)}

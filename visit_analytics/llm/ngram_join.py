@@ -246,7 +246,7 @@ def join_documents(
     text: str = "text",
     n: int = 5,
     threshold: float = 0.8,
-    tolerance: float = 0.001,
+    tolerance: float = 1e-6,
     max_members: int = 2048,
     max_grams: int = 2_000_000,
 ) -> DataFrame:
