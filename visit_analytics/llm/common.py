@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str | int) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it from there.
 
     Cuts the lineage and lets later steps use the rows again without computing
@@ -39,7 +39,7 @@ def materialize(df: DataFrame) -> DataFrame:
     when it decides on broadcasts.
     """
     folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -86,16 +86,23 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 def word_hashes(text: str, inside: np.ndarray = NOT_WHITE) -> np.ndarray:
-    """64-bit hashes of a text's words in order, ignoring case.
+    """64-bit hashes of a text's words in order, ignoring case."""
+    data = np.frombuffer(text.lower().encode(), np.uint8)
+    return span_hashes(data, *runs_of(inside[data]))
+
+
+def runs_of(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
 
-    A word's hash is that of its bytes as a polynomial, read off running sums
-    over the whole text, so no word is ever handled by itself.
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of parts of a byte array.
+
+    A part's hash is that of its bytes as a polynomial, read off running sums
+    over the whole array, so no part is ever handled by itself.
     """
-    data = np.frombuffer(text.lower().encode(), np.uint8)
-    if not len(data):
-        return np.zeros(0, np.uint64)
-    edges = np.flatnonzero(np.diff(inside[data], prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])

@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visit_analytics.llm import bpe, chat, decontaminate, line_dedup, masked_lm, ngram_join, quality, suffix_dedup, warc, wrappers
+from visit_analytics.llm import (
+    bpe, chat, decontaminate, line_dedup, masked_lm, ngram_join, phrases, quality, suffix_dedup, warc, wrappers,
+)
 from visit_analytics.llm.common import read_table, shared_folder
 
 
@@ -94,3 +96,8 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Every document's masked pseudo-likelihood under a network trained on all documents."""
     return masked_lm.score_documents(read_table(spark, root, "documents"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together most beyond chance."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
