@@ -24,7 +24,7 @@ from visit_analytics.llm.common import grouped_rows, materialize, texts
 BLOCK_BYTES = 4 << 20
 # Text per part: a part holds the keys of about so many bytes of text at a time.
 PART_BYTES = 16 << 20
-# Keeps what one reader holds at a time to some tens of megabytes.
+# Bounds what a reader holds at a time.
 BLOCKS_PER_FILE = 16
 
 
@@ -37,6 +37,11 @@ class Block:
     ends: np.ndarray
     data: bytes
 
+    def joined(self) -> bytes:
+        """All texts with a line break between them."""
+        ends = self.ends.tolist()
+        return b"\n".join(self.data[a:b] for a, b in zip([0, *ends], ends))
+
 
 def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pack documents (id, label, text) into blocks of one label each, as a written table.
@@ -51,7 +56,9 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         def row(label: str | None) -> pa.RecordBatch:
             ids, parts = held.pop(label)
             ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
-            values = [uuid.uuid4().int >> 65, label, sizes.pop(label), np.array(ids, np.int64).tobytes(), ends.tobytes(), b"".join(parts)]
+            # Compressed here, the text stays small in every later shuffle too.
+            data = pa.compress(b"".join(parts), "zstd", asbytes=True)
+            values = [uuid.uuid4().int >> 65, label, sizes.pop(label), np.array(ids, np.int64).tobytes(), ends.tobytes(), data]
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, kinds)], ["block", "label", "n_bytes", "ids", "ends", "data"]
@@ -71,15 +78,16 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     schema = "block bigint, label string, n_bytes bigint, ids binary, ends binary, data binary"
     packed = docs.select("id", "label", "text").mapInArrow(pack, schema)
-    return materialize(packed, maxRecordsPerFile=BLOCKS_PER_FILE, compression="zstd")
+    return materialize(packed, maxRecordsPerFile=BLOCKS_PER_FILE)
 
 
 def blocks_in(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     """The blocks of a batch with their names, one at a time."""
     for k in range(batch.num_rows):
         value = lambda name: batch.column(name)[k].as_py()
+        data = pa.decompress(value("data"), value("n_bytes"), "zstd", asbytes=True)
         yield value("block"), Block(
-            value("label"), np.frombuffer(value("ids"), np.int64), np.frombuffer(value("ends"), np.int64), value("data")
+            value("label"), np.frombuffer(value("ids"), np.int64), np.frombuffer(value("ends"), np.int64), data
         )
 
 

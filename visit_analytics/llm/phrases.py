@@ -46,8 +46,7 @@ class Sequences:
 
     def __init__(self, block: Block, longest: int):
         # Texts lie side by side; a break between them keeps phrases apart.
-        ends = block.ends.tolist()
-        self.text = b"\n".join(block.data[a:b] for a, b in zip([0, *ends], ends)).translate(_LOWER)
+        self.text = block.joined().translate(_LOWER)
         data = np.frombuffer(self.text, np.uint8)
         is_break = data == 10
         self.starts, self.ends = runs_of(~is_break & (data != 32))

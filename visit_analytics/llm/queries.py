@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visit_analytics.llm import (
-    bpe, chat, decontaminate, line_dedup, masked_lm, ngram_join, phrases, quality, suffix_dedup, warc, wrappers,
+    bpe, chat, decontaminate, line_dedup, masked_lm, ngram_join, phrases, quality, recompression, suffix_dedup,
+    warc, wrappers,
 )
 from visit_analytics.llm.common import read_table, shared_folder
 
@@ -82,6 +83,16 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses as passages of 13 words that an earlier document holds."""
+    cleaned = recompression.remove_shared_passages(read_table(spark, root, "documents"))
+    lengths = F.transform("removed", lambda r: r["end"] - r["start"])
+    return cleaned.select(
+        "doc_id", "n_words", F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that a document holds, whole or slightly edited."""
     return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
