@@ -2,7 +2,7 @@
 
 Some operators need to know which of a document's many small keys (phrases,
 windows) occur elsewhere. Sending every key as a row is too slow, so documents
-are first packed into blocks of a few megabytes. A block sends its distinct keys
+are first packed into blocks of some megabytes. A block sends its distinct keys
 to parts, each part sees all blocks' keys of one range of hashes, and its
 answer goes back to the blocks. A key that a third of all documents hold is one
 entry per block.
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from visit_analytics.llm.common import grouped_rows, materialize, texts
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Text per part: a part holds the keys of about so many bytes of text at a time.
 PART_BYTES = 16 << 20
 # Bounds what a reader holds at a time.
-BLOCKS_PER_FILE = 16
+BLOCKS_PER_FILE = 32
 
 
 @dataclass
@@ -58,7 +58,8 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
             # Compressed here, the text stays small in every later shuffle too.
             data = pa.compress(b"".join(parts), "zstd", asbytes=True)
-            values = [uuid.uuid4().int >> 65, label, sizes.pop(label), np.array(ids, np.int64).tobytes(), ends.tobytes(), data]
+            del sizes[label]
+            values = [uuid.uuid4().int >> 65, label, int(ends[-1]), np.array(ids, np.int64).tobytes(), ends.tobytes(), data]
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, kinds)], ["block", "label", "n_bytes", "ids", "ends", "data"]
@@ -67,12 +68,13 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         for batch in batches:
             for key, label, text in zip(batch.column("id").to_pylist(), batch.column("label").to_pylist(), texts(batch)):
                 data = text.encode()
+                if label in held and sizes[label] + len(data) >= block_bytes:
+                    yield row(label)
                 ids, parts = held.setdefault(label, ([], []))
                 ids.append(key)
                 parts.append(data)
-                sizes[label] = sizes.get(label, 0) + len(data)
-                if sizes[label] >= block_bytes:
-                    yield row(label)
+                # One more for the break between texts.
+                sizes[label] = sizes.get(label, 0) + len(data) + 1
         for label in list(held):
             yield row(label)
 

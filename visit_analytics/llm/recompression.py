@@ -97,7 +97,7 @@ class Windows:
         n = len(self.words)
         # Words of document k lie between bounds k and k + 1.
         self.bounds = np.append(0, np.searchsorted(self.starts, block.ends + np.arange(len(block.ends))))
-        self.document = np.repeat(np.arange(len(block.ends)), np.diff(self.bounds))
+        self.document = np.repeat(np.arange(len(block.ends), dtype=np.int32), np.diff(self.bounds))
         self.begins = np.flatnonzero(np.arange(window, n + window) <= self.bounds[1:][self.document]) if n else np.zeros(0, np.int64)
         self.keys = self._keys() if len(self.begins) else np.zeros(0, np.uint64)
 
