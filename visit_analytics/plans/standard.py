@@ -7,7 +7,6 @@ parameters below; callers wanting other parameters use the operators directly.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from visit_analytics.operators import approx, cuisines, gaps, quality, ratings,
 from visit_analytics.operators import learned, merge, summaries
 from visit_analytics.plans.questions import QuestionParameters, answer_all_questions, answers_as_rows
 from visit_analytics.schema import VISIT_COLUMNS
+from visit_analytics.sources.fs import shared_folder
 from visit_analytics.sources.tables import (
     open_star_schema,
     read_feed_table,
@@ -38,14 +38,6 @@ RECOMMEND_N = 10
 TOP_K_PLACES = 10
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local run without one gets a temporary folder."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="visit-analytics-"))
-    return context.getCheckpointDir().rstrip("/")
-
-
 def _visits(spark, root) -> DataFrame:
     return read_table(spark, root, "visit_facts")
 
@@ -249,7 +241,7 @@ def typed_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_visits(spark: SparkSession, root: str) -> DataFrame:
     """Write good and failing visits to a new folder and return the failing ones."""
-    _, failing = quality.write_quarantine(_visits(spark, root), f"{_shared_folder(spark)}/visits-{uuid.uuid4().hex}")
+    _, failing = quality.write_quarantine(_visits(spark, root), f"{shared_folder(spark)}/visits-{uuid.uuid4().hex}")
     return failing.select(*VISIT_COLUMNS, "reasons")
 
 

@@ -6,9 +6,36 @@ place. Works the same on a local disk, HDFS or an object store connector.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
+
+    A local session without one gets a temporary folder. On a cluster that would
+    be a different disk for every machine, so there the setting is required.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def write_shared(df: DataFrame, **options: str | int) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it from there.
+
+    Cuts the lineage and lets later steps use the rows again without computing
+    them twice. The copy survives lost executors, and Spark knows its real size
+    when it decides on broadcasts.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.options(**options).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 class HadoopFs:
