@@ -44,7 +44,8 @@ def brute_gaps(visits):
     for user, sec, readable in visits:
         if readable:
             times.setdefault(user, []).append(sec)
-    once, each = {}, {}
+    # A diner without a readable time still has a visit on the day.
+    once, each = {user: -9994.0 for user, _, _ in visits}, {}
     for user, ts in times.items():
         ts.sort()
         g = [b - a for a, b in zip(ts, ts[1:])]
@@ -72,7 +73,7 @@ def test_visit_gaps_match_brute_force(spark, visits):
     assert dict(map(tuple, gaps.avg_visit_gap_rounded(df, DAY).collect())) == each
     steps = gaps.visit_gaps(df, DAY).collect()
     assert len(steps) == sum(1 for _, _, ok in visits if ok)
-    for user in once:
+    for user in each:
         own = [r.gap_seconds for r in steps if r.user_id == user]
         secs = sorted(s for u, s, ok in visits if ok and u == user)
         assert sum(g for g in own if g is not None) == secs[-1] - secs[0]

@@ -7,7 +7,7 @@ so that every operator agrees on what a valid rating, time or day is.
 
 from visit_analytics.functions.values import (
     amount,
-    amount_cents,
+    as_double,
     money_sum,
     money_total,
     mean_of_total,
@@ -19,7 +19,6 @@ from visit_analytics.functions.values import (
     half_up,
     is_blank,
     rating,
-    rating_units,
     round2_ratio,
     utc_date,
     visit_time,
@@ -28,7 +27,7 @@ from visit_analytics.functions.values import (
 
 __all__ = [
     "amount",
-    "amount_cents",
+    "as_double",
     "money_sum",
     "money_total",
     "mean_of_total",
@@ -40,7 +39,6 @@ __all__ = [
     "half_up",
     "is_blank",
     "rating",
-    "rating_units",
     "round2_ratio",
     "utc_date",
     "visit_time",

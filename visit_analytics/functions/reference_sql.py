@@ -30,6 +30,11 @@ def amount(c: str = "sales_amount") -> str:
     return f"TRY_CAST({c} AS DECIMAL(12,2))"
 
 
+def money(c: str = "sales_amount") -> str:
+    """The amount in cents' precision for totals, which may be larger than a typed amount."""
+    return f"TRY_CAST({c} AS DECIMAL(22,2))"
+
+
 def visit_time(c: str = "visit_date") -> str:
     return (
         f"(CASE WHEN regexp_full_match({c}, '{TIME_RE}') "

@@ -15,9 +15,11 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 AMOUNT_TYPE = T.DecimalType(12, 2)
-# Ratings are exact to twelve decimals below 10^15; their sums have ten more digits.
-RATING_TYPE = T.DecimalType(27, 12)
-RATING_TOTAL = T.DecimalType(37, 12)
+# Ratings are summed as whole numbers and fractions, so that neither size nor decimals cost the other digits.
+WHOLE = T.DecimalType(38, 0)
+FRACTION = T.DecimalType(38, 26)
+# A rating's exact decimal form, by size: 26 decimals below 10^12, ten below 10^28, none below 10^38.
+RATING_TYPES = [FRACTION, T.DecimalType(38, 10), WHOLE]
 # Nearly all ratings are written like this; they are summed as longs, in ten-thousandths.
 COMMON_RATING_PATTERN = r"^[0-9]{1,3}(\.[0-9]{1,4})?$"
 COMMON_RATING = T.DecimalType(7, 4)
@@ -42,62 +44,82 @@ def rating(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(T.DoubleType()))
 
 
-def rating_units(c: Column | str) -> Column:
-    """The rating as an exact decimal, so that sums and means are exact."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(RATING_TYPE))
-
-
 def amount(c: Column | str = "sales_amount") -> Column:
     """The float amount rounded half up to cents, as decimal(12,2)."""
     return _col(c).try_cast(AMOUNT_TYPE)
 
 
-def amount_cents(c: Column | str = "sales_amount") -> Column:
-    """The amount in whole cents as a long, so sums stay in fast fixed-width arithmetic."""
-    return (amount(c) * 100).cast(T.LongType())
+def money_sum(c: Column | str = "sales_amount") -> Column:
+    """Aggregate: the exact total of the amounts rounded to cents, NULL if there are none.
 
+    Amounts below 10^10 are summed as cents in fast fixed-width arithmetic, larger
+    ones as wide decimals. What no decimal(22,2) can hold is skipped.
+    """
+    usual = amount(c)
+    small = F.sum((usual * 100).cast(T.LongType())).cast(T.DecimalType(20, 0)) * F.lit(CENT)
+    large = F.sum(F.when(usual.isNull(), _col(c).try_cast(MONEY_TOTAL)))
+    return F.coalesce(small + large, small, large).try_cast(MONEY_TOTAL)
 
-def money_total(cents_sum: Column) -> Column:
-    """A sum of cents as an exact decimal(22,2) money total; NULL stays NULL."""
-    return (cents_sum.cast(T.DecimalType(20, 0)) * F.lit(CENT)).cast(MONEY_TOTAL)
 
+def money_total(c: Column | str) -> Column:
+    """Aggregate: the total of totals made by ``money_sum``."""
+    return F.sum(c).try_cast(MONEY_TOTAL)
 
-def money_sum(c: Column | str = "sales_amount") -> Column:
-    """Aggregate: the exact total of the amounts rounded to cents, NULL if all are NULL."""
-    return money_total(F.sum(amount_cents(c)))
+
+def _is_rating(c: Column | str) -> tuple[Column, Column, Column]:
+    """The trimmed text, whether it is a common rating, and whether it is another readable one."""
+    t = F.trim(_col(c))
+    common = t.rlike(COMMON_RATING_PATTERN)
+    return t, common, ~common & t.rlike(NUMBER_PATTERN) & t.try_cast(WHOLE).isNotNull()
 
 
 def rated_count(c: Column | str) -> Column:
-    """Aggregate: the number of rows with a rating."""
-    common = F.trim(_col(c)).rlike(COMMON_RATING_PATTERN)
-    return F.count(F.when(common | rating_units(c).isNotNull(), 1))
+    """Aggregate: the number of rows with a rating (below 10^38)."""
+    _, common, other = _is_rating(c)
+    return F.count(F.when(common | other, 1))
 
 
 def rating_total(c: Column | str) -> Column:
-    """Aggregate: the exact sum of the ratings; 0 without any.
+    """Aggregate: the exact sum of the ratings as (whole, fraction), the latter from 0 to below 1; 0 without any.
 
-    Common ratings are summed in fast fixed-width arithmetic, the others as wide
-    decimals.
+    Common ratings are summed in fast fixed-width arithmetic, in ten-thousandths.
     """
-    t = F.trim(_col(c))
-    is_common = t.rlike(COMMON_RATING_PATTERN)
+    t, is_common, is_other = _is_rating(c)
     common = F.sum(F.when(is_common, (t.try_cast(COMMON_RATING) * 10000).cast(T.LongType())))
-    other = F.sum(F.when(~is_common, rating_units(c)))
-    common = common.cast(T.DecimalType(19, 0)) * F.lit(Decimal("0.0001"))
-    return (F.coalesce(common, F.lit(0)) + F.coalesce(other, F.lit(0))).cast(RATING_TOTAL)
+    common = F.coalesce(common, F.lit(0)).cast(T.DecimalType(19, 0))
+    exact = [t.try_cast(kind) for kind in RATING_TYPES]
+    # The whole part of a negative number is the next lower one, as floor gives it.
+    whole = F.try_sum(F.when(is_other, F.coalesce(*(F.floor(x).cast(WHOLE) for x in exact))))
+    rest = F.sum(F.when(is_other, F.coalesce(*((x - F.floor(x)).cast(FRACTION) for x in exact))))
+    rest = F.coalesce(rest, F.lit(0)) + common % 10000 * F.lit(Decimal("0.0001"))
+    whole = F.when(F.count(F.when(is_other, 1)) == 0, F.lit(0).cast(WHOLE)).otherwise(whole)
+    carried = whole + F.call_function("div", common, F.lit(10000)) + F.floor(rest)
+    return F.struct(carried.cast(WHOLE).alias("whole"), (rest - F.floor(rest)).cast(FRACTION).alias("fraction"))
+
+
+def as_double(total: Column) -> Column:
+    """A ``rating_total`` as a double."""
+    return total["whole"].cast(T.DoubleType()) + total["fraction"].cast(T.DoubleType())
 
 
 def mean_of_total(total: Column, count: Column) -> Column:
     """total / count rounded half up to two decimals, as a double; NULL when the count is 0.
 
-    Whole part and remainder are divided apart, so no digit is lost on the way.
+    The size of the total is split into a whole number and a fraction. Only whole
+    hundredths of the fraction can change the rounded result, so everything is
+    divided as whole numbers and no digit is lost.
     """
     n = count.cast(T.DecimalType(14, 0))
-    size = F.abs(total)
-    hundredths = F.call_function("div", size, n) * 100 + F.call_function("div", (size % n) * 200 + n, n * 2)
-    mean = (hundredths.cast(T.DecimalType(20, 0)) * F.lit(CENT)).cast(T.DoubleType())
-    return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean))
+    whole, part = total["whole"], total["fraction"]
+    below = whole < 0
+    size = F.when(below & (part > 0), -whole - 1).when(below, -whole).otherwise(whole)
+    rest = F.when(below & (part > 0), 1 - part).otherwise(part)
+    left = (size % n).cast(T.DecimalType(14, 0)) * 200 + F.floor(rest * 200).cast(T.DecimalType(3, 0)) + n
+    hundredths = F.call_function("div", size, n).cast(T.DecimalType(18, 0)) * 100 + F.call_function("div", left, n * 2)
+    exact = (hundredths.cast(T.DecimalType(22, 0)) * F.lit(CENT)).cast(T.DoubleType())
+    # From 10^17 on a double has no decimals to round.
+    mean = F.when(size < 10**17, exact).otherwise(size.cast(T.DoubleType()) / n.cast(T.DoubleType()))
+    return F.when(count > 0, F.when(below, -mean).otherwise(mean))
 
 
 def rating_mean(c: Column | str) -> Column:

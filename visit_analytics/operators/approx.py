@@ -55,7 +55,7 @@ def approx_distinct_diners_per_cuisine(visits: DataFrame, restaurants: DataFrame
 
 def approx_sales_quantiles_by_cuisine(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile of visit amounts per cuisine."""
-    amt = amount().cast("double")
+    amt = F.coalesce(amount(), F.col("sales_amount").try_cast("decimal(22,2)")).cast("double")
     per_place = (
         visits.where(F.col("place_id").isNotNull() & amt.isNotNull())
         .groupBy("place_id")

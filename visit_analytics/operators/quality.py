@@ -172,7 +172,7 @@ SELECT * FROM (
 WHERE len(reasons) > 0"""
 
 ORPHAN_VISITS_SQL = f"""
-SELECT place_id, count(*) AS visits, CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales
+SELECT place_id, count(*) AS visits, CAST(sum({R.money()}) AS DECIMAL(22,2)) AS total_sales
 FROM visit_facts
 WHERE place_id IS NOT NULL
   AND place_id NOT IN (SELECT place_id FROM restaurant_profiles WHERE place_id IS NOT NULL)

@@ -82,7 +82,7 @@ AVG_RATING_BY_PLACE_SQL = PLACE_SCORES_SQL
 RESTAURANT_RATING_SUMMARY_SQL = f"""
 SELECT place_id, count(*) AS visits, {_mean_sql("rest_rating")} AS avg_rest,
   {_mean_sql("food_rating")} AS avg_food, {_mean_sql("service_rating")} AS avg_service,
-  CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales
+  CAST(sum({R.money()}) AS DECIMAL(22,2)) AS total_sales
 FROM visit_facts WHERE place_id IS NOT NULL GROUP BY place_id"""
 
 CUISINE_RATING_RANKING_SQL = f"""

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import amount_cents, day_of, money_sum, money_total
+from visit_analytics.functions import day_of, money_sum, money_total
 from visit_analytics.functions import reference_sql as R
 from visit_analytics.operators.cuisines import distinct_cuisines, place_cuisines
 from visit_analytics.operators.ranking import position_within
@@ -160,7 +160,7 @@ def cuisine_daily_sales(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
     per_place_day = (
         visits.where(day.isNotNull() & F.col("place_id").isNotNull())
         .groupBy(day.alias("visit_day"), "place_id")
-        .agg(F.count(F.lit(1)).alias("visits"), F.sum(amount_cents()).alias("cents"))
+        .agg(F.count(F.lit(1)).alias("visits"), money_sum().alias("sales"))
     )
     return (
         per_place_day.join(place_cuisines(restaurants), "place_id")
@@ -168,7 +168,7 @@ def cuisine_daily_sales(restaurants: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(
             F.sum("visits").alias("visits"),
             F.count(F.lit(1)).alias("places"),
-            money_total(F.sum("cents")).alias("total_sales"),
+            money_total("sales").alias("total_sales"),
         )
     )
 
@@ -210,12 +210,12 @@ def favourite_cuisine_demand(
     place_totals = (
         visits.where(F.col("place_id").isNotNull())
         .groupBy("place_id")
-        .agg(F.sum(amount_cents()).alias("cents"))
+        .agg(money_sum().alias("sales"))
     )
     sales = (
         place_totals.join(place_cuisines(restaurants), "place_id")
         .groupBy("cuisine")
-        .agg(money_total(F.sum("cents")).alias("total_sales"))
+        .agg(money_total("sales").alias("total_sales"))
     )
     return (
         fans.join(places, "cuisine", "full")
@@ -232,7 +232,7 @@ def favourite_cuisine_demand(
 # Reference SQL (DuckDB) for the reports above, used by the test suite.
 # Parameters: $start, $end (and $start_a, $end_a for the movement), $n.
 _PERIOD_TOTALS = f"""
-  SELECT place_id, count(*) AS visits, CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales
+  SELECT place_id, count(*) AS visits, CAST(sum({R.money()}) AS DECIMAL(22,2)) AS total_sales
   FROM visit_facts
   WHERE {R.day_of()} BETWEEN CAST($start AS DATE) AND CAST($end AS DATE) AND place_id IS NOT NULL
   GROUP BY place_id"""
@@ -277,7 +277,7 @@ WHERE dense_sales_rank = $n"""
 
 TOP_N_BY_SALES_PER_MONTH_SQL = f"""
 WITH t AS (
-  SELECT strftime({R.day_of()}, '%Y-%m') AS month, place_id, sum({R.amount()}) AS total_sales
+  SELECT strftime({R.day_of()}, '%Y-%m') AS month, place_id, sum({R.money()}) AS total_sales
   FROM visit_facts WHERE {R.day_of()} IS NOT NULL AND place_id IS NOT NULL
   GROUP BY 1, 2),
 pc AS ({R.PLACE_CUISINES}),
@@ -290,7 +290,7 @@ SELECT * FROM r WHERE sales_rank <= $n"""
 
 CUISINE_DAILY_SALES_SQL = f"""
 WITH v AS (
-  SELECT {R.day_of()} AS visit_day, place_id, {R.amount()} AS amount
+  SELECT {R.day_of()} AS visit_day, place_id, {R.money()} AS amount
   FROM visit_facts WHERE {R.day_of()} IS NOT NULL AND place_id IS NOT NULL),
 pc AS ({R.PLACE_CUISINES})
 SELECT visit_day, cuisine, count(*) AS visits, count(DISTINCT v.place_id) AS places,
@@ -302,7 +302,7 @@ _RANK_IN = f"""
     CAST(row_number() OVER (PARTITION BY pc.cuisine
          ORDER BY t.total_sales DESC NULLS LAST, t.place_id) AS INTEGER) AS sales_rank
   FROM (
-    SELECT place_id, sum({R.amount()}) AS total_sales FROM visit_facts
+    SELECT place_id, sum({R.money()}) AS total_sales FROM visit_facts
     WHERE {R.day_of()} BETWEEN CAST($$S AS DATE) AND CAST($$E AS DATE) AND place_id IS NOT NULL
     GROUP BY place_id) t
   JOIN ({R.PLACE_CUISINES}) pc ON t.place_id = pc.place_id"""
@@ -323,7 +323,7 @@ allpc AS (
   (SELECT place_id, unnest(served_cuisines) AS c FROM restaurant_profiles) WHERE c IS NOT NULL),
 places AS (SELECT cuisine, count(place_id) AS places FROM allpc GROUP BY cuisine),
 sales AS (
-  SELECT pc.cuisine, sum({R.amount()}) AS total_sales
+  SELECT pc.cuisine, sum({R.money()}) AS total_sales
   FROM visit_facts v JOIN ({R.PLACE_CUISINES}) pc ON v.place_id = pc.place_id
   GROUP BY pc.cuisine),
 labels AS (SELECT cuisine FROM fans UNION SELECT cuisine FROM places)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.functions import amount_cents, day_of, money_total, visit_ts
+from visit_analytics.functions import day_of, money_sum, money_total, visit_ts
 from visit_analytics.functions import reference_sql as R
 
 
@@ -20,14 +20,14 @@ def diner_visit_summary(visits: DataFrame) -> DataFrame:
     v = visits.where(F.col("user_id").isNotNull())
     per_place = v.groupBy("user_id", "place_id").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.sum(amount_cents()).alias("cents"),
+        money_sum().alias("sales"),
         F.min(t).alias("first_visit"),
         F.max(t).alias("last_visit"),
     )
     totals = per_place.groupBy("user_id").agg(
         F.sum("visits").alias("visits"),
         F.count("place_id").alias("places"),
-        money_total(F.sum("cents")).alias("total_sales"),
+        money_total("sales").alias("total_sales"),
         F.min("first_visit").alias("first_visit"),
         F.max("last_visit").alias("last_visit"),
     )
@@ -62,7 +62,7 @@ def places_visited_by_diner(visits: DataFrame, user_id: str) -> DataFrame:
 # Reference SQL (DuckDB), used by the test suite. Parameter: $user.
 DINER_VISIT_SUMMARY_SQL = f"""
 SELECT user_id, count(*) AS visits, count(DISTINCT place_id) AS places,
-  count(DISTINCT {R.day_of()}) AS days, CAST(sum({R.amount()}) AS DECIMAL(22,2)) AS total_sales,
+  count(DISTINCT {R.day_of()}) AS days, CAST(sum({R.money()}) AS DECIMAL(22,2)) AS total_sales,
   min({R.visit_time()}) AS first_visit, max({R.visit_time()}) AS last_visit
 FROM visit_facts WHERE user_id IS NOT NULL GROUP BY user_id"""
 

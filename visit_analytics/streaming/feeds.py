@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visit_analytics.functions import amount_cents, day_of, money_total, round2_ratio, visit_time
+from visit_analytics.functions import day_of, money_sum, round2_ratio, visit_time
 from visit_analytics.operators import merge
 from visit_analytics.operators.cuisines import place_cuisines
 from visit_analytics.operators.gaps import NO_GAP
@@ -223,12 +223,12 @@ def cuisine_daily_sales_stream(
     visits = stream_visits(wh.spark, landing)
     day = day_of("visit_day")
     dated = visits.where(day.isNotNull() & F.col("place_id").isNotNull()).select(
-        day.alias("visit_day"), "place_id", amount_cents().alias("cents")
+        day.alias("visit_day"), "place_id", "sales_amount"
     )
     totals = (
         dated.join(place_cuisines(restaurants), "place_id")
         .groupBy("visit_day", "cuisine")
-        .agg(F.count(F.lit(1)).alias("visits"), money_total(F.sum("cents")).alias("total_sales"))
+        .agg(F.count(F.lit(1)).alias("visits"), money_sum().alias("total_sales"))
     )
     log = ChangeLog(wh, name, ["visit_day", "cuisine"], checkpoint)
     q = (
