@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["restaurant_profiles", "diner_profiles", "visit_facts", "restaurant_feed", "diner_feed"]
+TABLES = ["restaurant_profiles", "diner_profiles", "visit_facts", "restaurant_feed", "diner_feed", "regular_visits"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

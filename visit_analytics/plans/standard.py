@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visit_analytics.operators import approx, cuisines, gaps, quality, ratings, recommend, sales
-from visit_analytics.operators import learned, merge, summaries
+from visit_analytics.operators import history, learned, merge, open_hours, segments, summaries, together
 from visit_analytics.plans.questions import QuestionParameters, answer_all_questions, answers_as_rows
-from visit_analytics.schema import VISIT_COLUMNS
+from visit_analytics.schema import VISIT_COLUMNS, VISIT_FACTS
 from visit_analytics.sources.fs import shared_folder
 from visit_analytics.sources.tables import (
     open_star_schema,
@@ -23,6 +23,7 @@ from visit_analytics.sources.tables import (
     read_table,
     sql_over_views,
     star_schema_tables,
+    table_path,
 )
 
 # Standard report parameters.
@@ -245,6 +246,23 @@ def quarantine_bad_visits(spark: SparkSession, root: str) -> DataFrame:
     return failing.select(*VISIT_COLUMNS, "reasons")
 
 
+def also_visited_places(spark: SparkSession, root: str) -> DataFrame:
+    regulars = spark.read.schema(VISIT_FACTS).parquet(table_path(root, "regular_visits"))
+    return together.also_visited_places(regulars, RECOMMEND_N)
+
+
+def diner_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.diner_profile_history(read_feed_table(spark, root, "diner_feed"))
+
+
+def visits_outside_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    return open_hours.visits_outside_open_hours(_restaurants(spark, root), _visits(spark, root))
+
+
+def diner_segment_sales(spark: SparkSession, root: str) -> DataFrame:
+    return segments.diner_segment_sales(_diners(spark, root), _visits(spark, root))
+
+
 def orphan_visits(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_visits(_visits(spark, root), _restaurants(spark, root))
 
@@ -352,6 +370,9 @@ def reference_sql() -> dict[str, str]:
         "duplicate_visit_rows": (Q.DUPLICATE_VISIT_ROWS_SQL, {}),
         "late_visits": (Q.LATE_VISITS_SQL, {}),
         "duplicate_profile_keys": (Q.DUPLICATE_PROFILE_KEYS_SQL, {}),
+        "also_visited_places": (together.ALSO_VISITED_PLACES_SQL, {"n": RECOMMEND_N}),
+        "diner_profile_history": (history.DINER_PROFILE_HISTORY_SQL, {}),
+        "diner_segment_sales": (segments.DINER_SEGMENT_SALES_SQL, {}),
         "diner_visit_summary": (SM.DINER_VISIT_SUMMARY_SQL, {}),
         "places_visited_by_diner": (SM.PLACES_VISITED_BY_DINER_SQL, {"user": DINER}),
         "approx_top_places_by_visits": (A.APPROX_TOP_PLACES_BY_VISITS_SQL, p),
