@@ -21,22 +21,22 @@ def edits(a: str, b: str) -> int:
 
 
 def brute_force(documents: dict[int, str | None], max_edits: int, min_chars: int) -> dict[int, str | None]:
-    """Documents without repeats; lines are taken in order of their first document."""
-    first: dict[str, int] = {}
+    """Documents without repeats; lines are in the order of their first places."""
+    first: dict[str, tuple[int, int]] = {}
     for d in sorted(documents):
-        for line in (documents[d] or "").split("\n"):
+        for at, line in enumerate((documents[d] or "").split("\n")):
             if line.strip():
-                first.setdefault(line, d)
+                first.setdefault(line, (d, at))
     lines = list(first)
     near = {
-        a for a in lines for b in lines
-        if a != b and first[b] < first[a] and min(len(a), len(b)) >= min_chars and edits(a, b) <= max_edits
+        a for k, a in enumerate(lines) for b in lines[:k]
+        if min(len(a), len(b)) >= min_chars and abs(len(a) - len(b)) <= max_edits and edits(a, b) <= max_edits
     }
     out: dict[int, str | None] = {}
     for d, text in documents.items():
         kept, seen = [], set()
         for line in (text if text is not None else "").split("\n"):
-            if line.strip() and (line in seen or first[line] != d or line in near):
+            if line.strip() and (line in seen or first[line][0] != d or line in near):
                 continue
             seen.add(line)
             kept.append(line)
@@ -56,8 +56,7 @@ def test_matches_brute_force(spark, max_edits):
             chars[at : at + rng.randint(0, 1)] = rng.choices("abc", k=rng.randint(0, 1))
         return "".join(chars)
 
-    # One line per document where edits matter, so that their order is plain.
-    documents: dict[int, str | None] = {d: line() for d in range(150)}
+    documents: dict[int, str | None] = {d: "\n".join(line() for _ in range(rng.randint(1, 4))) for d in range(90)}
     documents |= {200: None, 201: "", 202: "x\n\n \nx\ny\n", 203: "y\nz\n\n"}
     df = spark.createDataFrame([(d, t, "kept") for d, t in documents.items()], "doc_id long, text string, id string")
     rows = L.dedup_lines(df, max_edits=max_edits, min_chars=12).collect()
@@ -90,5 +89,12 @@ def test_long_lines_with_a_few_edits_go_by_default(spark):
     assert [r.text for r in L.dedup_lines(df).orderBy("doc_id").collect()] == [line, "", "", texts[3]]
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "a\nb", "x"), (1, "a\nb", "x"), (None, "a\nc", "y"), (2, "b\nd", None)]
+    got = L.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    # A missing id sorts first, so its lines are the first ones.
+    assert sorted((r.doc_id or 0, r.text, r.row or "") for r in got) == [(0, "a\nc", "y"), (1, "b", "x"), (1, "b", "x"), (2, "d", "")]
+
+
 def test_empty_table(spark):
     assert L.dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,19 +1,22 @@
 """Keep one copy of every line across a corpus, lines with a few typing edits included.
 
-The work is one plan of DataFrame functions. Equal lines are found by hash. For
-edited copies each distinct line is split into ``max_edits`` + 1 segments: two
+The work is one plan of DataFrame functions. Equal lines are found by two hashes.
+For edited copies each distinct line is split into ``max_edits`` + 1 segments: two
 lines within that many edits share at least one segment at nearly the same
 place. Segments form an index by (group of lengths, segment number, content);
-every line probes it with the substrings that could match. What meets is verified by banded bit-parallel edit
-distance, with one bit per diagonal of the band.
+every line probes it with the substrings that could match. What meets is verified
+by banded bit-parallel edit distance, with one bit per diagonal of the band.
 
 Of equal lines the first stays: that of the smallest document id, and its first
-place there. A line within ``max_edits`` of an earlier one goes everywhere.
+place there. A line within ``max_edits`` of an earlier one goes everywhere; lines
+are in the order of these first places.
+
+Every step needs the documents' texts dealt by id, so all share one shuffle of them.
 
 Defined results for odd input: white-space lines are never dropped; lines
 shorter than ``min_chars`` are compared for equality only; a null text stays
 null and an empty one empty; other columns are kept as they are, whatever their
-names. Document ids must be unique.
+names. Document ids must be unique; rows that repeat as a whole all stay, cleaned alike.
 """
 
 from __future__ import annotations
@@ -22,35 +25,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = " \t\r\f\v"
-# Lines whose lengths differ by less than this mostly share their segments' places.
-GROUP = 16
 
 
 def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE)) == ""
 
 
-def segment_keys(line: Column, max_edits: int) -> tuple[list[Column], list[Column]]:
-    """Index keys of a line, and the keys with which it probes for equally long and shorter ones.
+def length_group(length: Column, max_edits: int) -> Column:
+    """The least length of a line's group.
 
-    Lines of nearly the same length are cut at the same places. Of two lines
-    within ``max_edits``, some segment i is intact after exactly i edits, so it
-    has moved by at most i, and the lengths even out in the edits that are left.
-    Probes that a line does not need are null.
+    Groups span an eighth to a quarter of it, so few lines border on another
+    group, and more than ``max_edits``, so edits lead to the next group at most.
     """
-    n = F.length(line)
-    parts = max_edits + 1
+    power = F.greatest(F.length(F.bin(length)) - 3, F.lit(max_edits.bit_length()))
+    return length - length % F.call_function("shiftleft", F.lit(1), power)
+
 
-    def key(group: Column, i: int, shift: int) -> Column:
-        begin = F.floor(group * GROUP * i / parts).cast("int")
-        end = F.floor(group * GROUP * (i + 1) / parts).cast("int")
-        return F.xxhash64(group, F.lit(i), F.substr(line, begin + shift + 1, end - begin))
+def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
+    """``id``, ``pos`` and ``key`` of lines (id, pos, line), for the index or for probing it.
 
-    own, lower = (F.floor(F.greatest(length, F.lit(0)) / GROUP).cast("int") for length in (n, n - max_edits))
-    moves = [(i, shift) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
-    index = [key(own, i, 0) for i in range(parts)]
-    probes = [key(own, i, shift) for i, shift in moves]
-    return index, probes + [F.when(lower < own, key(lower, i, shift)) for i, shift in moves]
+    Lines of one group are cut at the same places. Of two lines within
+    ``max_edits``, some segment i is intact after at most i edits, so it has moved
+    by at most i, and at most the edits that are left follow. Within a group lines
+    find each other both ways, so each looks ahead only. The longer of two lines of
+    neighbouring groups looks both ways in the group below.
+    """
+    parts = max_edits + 1
+    moves = [(i, shift, False) for i in range(parts) for shift in range(i + 1 if probing else 1)]
+    if probing:
+        moves += [(i, shift, True) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
+    else:
+        moves = [(i, 0, False) for i in range(parts)]
+    # One short expression for all keys: a long list of them would be too large to compile.
+    every = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(s).alias("shift"), F.lit(b).alias("below")) for i, s, b in moves))
+    n = F.length("line")
+    sized = lines.select("id", "pos", "line", length_group(n, max_edits).alias("own"),
+                         length_group(F.greatest(n - max_edits, F.lit(0)), max_edits).alias("lower"))
+    moved = sized.select("*", F.inline(every)).where("not below or lower < own")
+    group = F.when(F.col("below"), F.col("lower")).otherwise(F.col("own"))
+    begin, end = (F.call_function("div", group * at, F.lit(parts)).cast("int") for at in (F.col("i"), F.col("i") + 1))
+    return moved.select("id", "pos", F.xxhash64(group, "i", F.substr("line", begin + F.col("shift") + 1, end - begin)).alias("key"))
 
 
 def shared_length(a: Column, b: Column, from_end: bool) -> Column:
@@ -142,42 +156,55 @@ def banded_distance_within(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(F.abs(apart) > k, False).when(F.length(b) == 0, True).otherwise(distance <= k)
 
 
-def repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """``id`` and ``dropped``: hashes of the lines that each document (id, text) must lose."""
-    lines = docs.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where(~is_blank(F.col("line")))
-    places = lines.select("id", F.xxhash64("line").alias("h"))
-    firsts = places.groupBy("h").agg(F.min("id").alias("first"))
-    distinct = lines.select(F.xxhash64("line").alias("h"), "line").groupBy("h").agg(F.min("line").alias("line"))
+def distinct_lines(text: Column | str) -> Column:
+    """A text's lines without later copies. A blank line gets its number as a second line, so that it equals no other."""
+    marked = F.transform(
+        F.split(text, "\n"), lambda l, i: F.when(is_blank(l), F.concat(l, F.lit("\n"), i.cast("string"))).otherwise(l)
+    )
+    return F.array_distinct(marked)
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """(id, pos, line) for the distinct lines of texts that are not blank.
+
+    The outer form keeps the plan below it the same in every use, which lets Spark shuffle the texts once.
+    """
+    every = texts.select("*", F.posexplode_outer(distinct_lines("text")).alias("pos", "line"))
+    return every.where("line is not null and instr(line, '\n') = 0")
+
 
-    long = distinct.where(F.length("line") >= min_chars)
-    index, probes = segment_keys(F.col("line"), max_edits)
-    size = F.length("line")
-    indexed = long.select(F.col("h").alias("b"), size.alias("size_b"), F.explode(F.array(*index)).alias("key"))
-    probing = long.select(F.col("h").alias("a"), size.alias("size_a"), F.explode(F.array_compact(F.array(*probes))).alias("key"))
-    longer = F.col("size_a") - F.col("size_b")
+def _by_document(lines: DataFrame, name: str) -> DataFrame:
+    """The places of lines (id, pos) in each document, at most as many as it has lines."""
+    return lines.groupBy("id").agg(F.collect_list("pos").alias(name))
+
+
+def copied_lines(texts: DataFrame) -> DataFrame:
+    """(id, pos) of every line that an earlier document has too."""
+    # The second hash starts from another seed, so that both never fail together.
+    places = _lines(texts).select("id", "pos", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"))
+    repeated = places.groupBy("one", "two").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return places.join(repeated, ["one", "two"]).where("id <> first").select("id", "pos")
+
+
+def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """(id, pos) of every line that is within ``max_edits`` of an earlier one, first places only."""
+    new = _lines(texts.join(copies, "id", "left")).where(~F.coalesce(F.array_contains("copies", F.col("pos")), F.lit(False)))
+    long = new.where(F.length("line") >= min_chars).select("id", "pos", "line")
+    place = lambda name: F.struct("id", "pos").alias(name)
+    index = segment_keys(long, max_edits, False).select("key", place("x"))
+    probes = segment_keys(long, max_edits, True).select("key", place("y"))
     pairs = (
-        probing.join(indexed, "key")
-        # Lines of one length find each other both ways; one way is enough.
-        .where(longer.between(1, max_edits) | ((longer == 0) & (F.col("a") < F.col("b"))))
-        .select("a", "b").distinct()
-    )
-    near = (
-        pairs.join(distinct.select(F.col("h").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(distinct.select(F.col("h").alias("b"), F.col("line").alias("line_b")), "b")
-        .where(within_edits(F.col("line_a"), F.col("line_b"), max_edits))
-        .select("a", "b")
+        probes.join(index, "key").where("x <> y")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     )
-    order_a, order_b = F.struct("first_a", "a"), F.struct("first_b", "b")
-    later = (
-        near.join(firsts.select(F.col("h").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(firsts.select(F.col("h").alias("b"), F.col("first").alias("first_b")), "b")
-        .select(F.when(order_a > order_b, F.col("a")).otherwise(F.col("b")).alias("h"), F.lit(True).alias("near"))
-        .distinct()
-    )
-    state = firsts.join(later, "h", "left")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
+    wanted = _lines(texts.join(_by_document(ends, "wanted"), "id", "left").where("wanted is not null"))
+    wanted = wanted.where(F.array_contains("wanted", F.col("pos"))).select(place("place"), "line")
     return (
-        places.join(state, "h").where("first <> id or near")
-        .groupBy("id").agg(F.collect_list("h").alias("dropped"))
+        pairs.join(wanted.select(F.col("place").alias("a"), F.col("line").alias("line_a")), "a")
+        .join(wanted.select(F.col("place").alias("b"), F.col("line").alias("line_b")), "b")
+        .where(within_edits(F.col("line_a"), F.col("line_b"), max_edits))
+        .select("b.*").distinct()
     )
 
 
@@ -185,18 +212,21 @@ def dedup_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = 4, min_chars: int = 40
 ) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, all other columns unchanged."""
-    source = docs.select(docs[key].alias("id"), docs[text].alias("text"))
-    repeats = repeated_lines(source, max_edits, min_chars)
-    # A blank line gets its number as a second line, so that it equals no other.
-    marked = F.transform(
-        F.split("text", "\n"), lambda l, i: F.when(is_blank(l), F.concat(l, F.lit("\n"), i.cast("string"))).otherwise(l)
-    )
-    kept = F.filter(
-        F.array_distinct(marked), lambda l: ~F.coalesce(F.array_contains("dropped", F.xxhash64(l)), F.lit(False))
-    )
+    # An id in a struct is never null, which spares the plans filters that would set them apart.
+    name = F.struct(docs[key].alias("id")).alias("id")
+    texts = docs.select(name, docs[text].alias("text"))
+    copies = _by_document(copied_lines(texts), "copies")
+    near = _by_document(near_lines(texts, copies, max_edits, min_chars), "near")
+    no_place = F.array().cast("array<int>")
+    dropped = F.concat(F.coalesce("copies", no_place), F.coalesce("near", no_place))
+    kept = F.filter(distinct_lines("text"), lambda l, i: ~F.array_contains("dropped", i))
     cleaned = F.array_join(F.transform(kept, lambda l: F.substring_index(l, "\n", 1)), "\n")
-    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns))
-    joined = docs.select(docs[key].alias("id"), docs[text].alias("text"), row.alias("row")).join(repeats, "id", "left")
-    return joined.select(
-        *(cleaned.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns)
+    cut = (
+        texts.join(copies, "id", "left").join(near, "id", "left")
+        .select("id", "text", dropped.alias("dropped")).select("id", cleaned.alias("text"))
     )
+    others = [c for c in docs.columns if c != text]
+    row = F.struct(*(docs[f"`{c}`"] for c in others)).alias("row")
+    # Repeated rows have one id; each meets one row only.
+    joined = cut.join(docs.select(name, row).dropDuplicates(["id"]), "id")
+    return joined.select(*(F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns))
