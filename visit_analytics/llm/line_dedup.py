@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = " \t\r\f\v"
+# Characters after the shared start by which most different lines are told apart.
+BEGINNING = 48
 
 
 def is_blank(line: Column) -> Column:
@@ -42,7 +44,7 @@ def length_group(length: Column, max_edits: int) -> Column:
 
 
 def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
-    """``id``, ``pos`` and ``key`` of lines (id, pos, line), for the index or for probing it.
+    """``id``, ``pos`` and ``key`` of lines (id in a struct, pos, line), for the index or for probing it.
 
     Lines of one group are cut at the same places. Of two lines within
     ``max_edits``, some segment i is intact after at most i edits, so it has moved
@@ -64,7 +66,8 @@ def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
     moved = sized.select("*", F.inline(every)).where("not below or lower < own")
     group = F.when(F.col("below"), F.col("lower")).otherwise(F.col("own"))
     begin, end = (F.call_function("div", group * at, F.lit(parts)).cast("int") for at in (F.col("i"), F.col("i") + 1))
-    return moved.select("id", "pos", F.xxhash64(group, "i", F.substr("line", begin + F.col("shift") + 1, end - begin)).alias("key"))
+    # Plain columns are half the size of nested ones in the shuffle, by far the largest after that of the texts.
+    return moved.select("id.id", "pos", F.xxhash64(group, "i", F.substr("line", begin + F.col("shift") + 1, end - begin)).alias("key"))
 
 
 def shared_length(a: Column, b: Column, from_end: bool) -> Column:
@@ -86,12 +89,17 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
     What both share at the start and end is cut first. If one character or less
     is left of each, one edit is enough; if more is left, both ends of it differ
-    and at least two are needed. Only then are the rests compared in full.
+    and at least two are needed. Only then are the rests compared in full, unless
+    their beginnings already differ too much: parts of equal length are at most
+    twice as many edits apart as the whole.
     """
+    part = F.lit(BEGINNING)
 
     def compare(start: Column) -> Column:
         x, y = F.substr(a, start + 1), F.substr(b, start + 1)
-        return F.get(F.transform(F.array(shared_length(x, y, True)), lambda end: decide(x, y, end)), F.lit(0))
+        alike = F.levenshtein(F.substr(x, F.lit(1), part), F.substr(y, F.lit(1), part), 2 * max_edits) >= 0
+        exact = F.get(F.transform(F.array(shared_length(x, y, True)), lambda end: decide(x, y, end)), F.lit(0))
+        return F.when(alike, exact).otherwise(False)
 
     def decide(x: Column, y: Column, end: Column) -> Column:
         rest_x, rest_y = F.length(x) - end, F.length(y) - end
@@ -181,9 +189,9 @@ def _by_document(lines: DataFrame, name: str) -> DataFrame:
 def copied_lines(texts: DataFrame) -> DataFrame:
     """(id, pos) of every line that an earlier document has too."""
     # The second hash starts from another seed, so that both never fail together.
-    places = _lines(texts).select("id", "pos", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"))
-    repeated = places.groupBy("one", "two").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return places.join(repeated, ["one", "two"]).where("id <> first").select("id", "pos")
+    places = _lines(texts).select("id.id", "pos", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"))
+    repeated = places.groupBy("one", "two").agg(F.min(F.struct("id"))["id"].alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return places.join(repeated, ["one", "two"]).where("not id <=> first").select(F.struct("id").alias("id"), "pos")
 
 
 def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -191,12 +199,9 @@ def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: i
     new = _lines(texts.join(copies, "id", "left")).where(~F.coalesce(F.array_contains("copies", F.col("pos")), F.lit(False)))
     long = new.where(F.length("line") >= min_chars).select("id", "pos", "line")
     place = lambda name: F.struct("id", "pos").alias(name)
-    index = segment_keys(long, max_edits, False).select("key", place("x"))
-    probes = segment_keys(long, max_edits, True).select("key", place("y"))
-    pairs = (
-        probes.join(index, "key").where("x <> y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    )
+    index, probes = segment_keys(long, max_edits, False), segment_keys(long, max_edits, True)
+    x, y = (F.struct(F.struct(lines["id"].alias("id")).alias("id"), lines["pos"].alias("pos")) for lines in (index, probes))
+    pairs = probes.join(index, probes["key"] == index["key"]).where(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
     wanted = _lines(texts.join(_by_document(ends, "wanted"), "id", "left").where("wanted is not null"))
     wanted = wanted.where(F.array_contains("wanted", F.col("pos"))).select(place("place"), "line")
