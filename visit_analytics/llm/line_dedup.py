@@ -199,9 +199,10 @@ def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: i
     new = _lines(texts.join(copies, "id", "left")).where(~F.coalesce(F.array_contains("copies", F.col("pos")), F.lit(False)))
     long = new.where(F.length("line") >= min_chars).select("id", "pos", "line")
     place = lambda name: F.struct("id", "pos").alias(name)
-    index, probes = segment_keys(long, max_edits, False), segment_keys(long, max_edits, True)
-    x, y = (F.struct(F.struct(lines["id"].alias("id")).alias("id"), lines["pos"].alias("pos")) for lines in (index, probes))
-    pairs = probes.join(index, probes["key"] == index["key"]).where(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+    index = segment_keys(long, max_edits, False).toDF("id_x", "pos_x", "key")
+    probes = segment_keys(long, max_edits, True).toDF("id_y", "pos_y", "key")
+    x, y = (F.struct(F.struct(F.col(f"id_{c}").alias("id")).alias("id"), F.col(f"pos_{c}").alias("pos")) for c in "xy")
+    pairs = probes.join(index, "key").where(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
     wanted = _lines(texts.join(_by_document(ends, "wanted"), "id", "left").where("wanted is not null"))
     wanted = wanted.where(F.array_contains("wanted", F.col("pos"))).select(place("place"), "line")
