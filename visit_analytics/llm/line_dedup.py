@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE = " \t\r\f\v"
-# Characters after the shared start by which most different lines are told apart.
-BEGINNING = 48
+# Characters at both ends by which most different lines are told apart.
+OUTER_CHARS = 48
 
 
 def is_blank(line: Column) -> Column:
@@ -43,21 +43,19 @@ def length_group(length: Column, max_edits: int) -> Column:
     return length - length % F.call_function("shiftleft", F.lit(1), power)
 
 
-def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
-    """``id``, ``pos`` and ``key`` of lines (id in a struct, pos, line), for the index or for probing it.
+def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``id``, ``place`` and ``key`` of lines (id in a struct, pos, line): 2 ``pos`` + 1 for the index, 2 ``pos`` for other probes.
 
     Lines of one group are cut at the same places. Of two lines within
     ``max_edits``, some segment i is intact after at most i edits, so it has moved
     by at most i, and at most the edits that are left follow. Within a group lines
     find each other both ways, so each looks ahead only. The longer of two lines of
-    neighbouring groups looks both ways in the group below.
+    neighbouring groups looks both ways in the group below. What has not moved is
+    also the line's own entry in the index.
     """
     parts = max_edits + 1
-    moves = [(i, shift, False) for i in range(parts) for shift in range(i + 1 if probing else 1)]
-    if probing:
-        moves += [(i, shift, True) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
-    else:
-        moves = [(i, 0, False) for i in range(parts)]
+    moves = [(i, shift, False) for i in range(parts) for shift in range(i + 1)]
+    moves += [(i, shift, True) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
     # One short expression for all keys: a long list of them would be too large to compile.
     every = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(s).alias("shift"), F.lit(b).alias("below")) for i, s, b in moves))
     n = F.length("line")
@@ -66,8 +64,10 @@ def segment_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
     moved = sized.select("*", F.inline(every)).where("not below or lower < own")
     group = F.when(F.col("below"), F.col("lower")).otherwise(F.col("own"))
     begin, end = (F.call_function("div", group * at, F.lit(parts)).cast("int") for at in (F.col("i"), F.col("i") + 1))
+    key = F.xxhash64(group, "i", F.substr("line", begin + F.col("shift") + 1, end - begin))
+    own_entry = (~F.col("below") & (F.col("shift") == 0)).cast("int")
     # Plain columns are half the size of nested ones in the shuffle, by far the largest after that of the texts.
-    return moved.select("id.id", "pos", F.xxhash64(group, "i", F.substr("line", begin + F.col("shift") + 1, end - begin)).alias("key"))
+    return moved.select("id.id", (F.col("pos") * 2 + own_entry).alias("place"), key.alias("key"))
 
 
 def shared_length(a: Column, b: Column, from_end: bool) -> Column:
@@ -87,19 +87,19 @@ def shared_length(a: Column, b: Column, from_end: bool) -> Column:
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``max_edits`` (1 to 15).
 
-    What both share at the start and end is cut first. If one character or less
-    is left of each, one edit is enough; if more is left, both ends of it differ
-    and at least two are needed. Only then are the rests compared in full, unless
-    their beginnings already differ too much: parts of equal length are at most
-    twice as many edits apart as the whole.
+    Most lines that are not near are told apart by their first and last
+    characters: parts of equal length are at most twice as many edits apart as the
+    whole. Of the others, what both share at the start and end is cut first. If one
+    character or less is left of each, one edit is enough; if more is left, both
+    ends of it differ and at least two are needed. Only then are the rests compared
+    in full.
     """
-    part = F.lit(BEGINNING)
+    part = F.lit(OUTER_CHARS)
+    alike = [F.levenshtein(cut(a), cut(b), 2 * max_edits) >= 0 for cut in (lambda x: F.left(x, part), lambda x: F.right(x, part))]
 
     def compare(start: Column) -> Column:
         x, y = F.substr(a, start + 1), F.substr(b, start + 1)
-        alike = F.levenshtein(F.substr(x, F.lit(1), part), F.substr(y, F.lit(1), part), 2 * max_edits) >= 0
-        exact = F.get(F.transform(F.array(shared_length(x, y, True)), lambda end: decide(x, y, end)), F.lit(0))
-        return F.when(alike, exact).otherwise(False)
+        return F.get(F.transform(F.array(shared_length(x, y, True)), lambda end: decide(x, y, end)), F.lit(0))
 
     def decide(x: Column, y: Column, end: Column) -> Column:
         rest_x, rest_y = F.length(x) - end, F.length(y) - end
@@ -111,7 +111,7 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
     # A list of one element names a value, so that it is computed once.
     found = F.get(F.transform(F.array(shared_length(a, b, False)), compare), F.lit(0))
-    return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, False).otherwise(found)
+    return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, False).when(alike[0] & alike[1], found).otherwise(False)
 
 
 def banded_distance_within(a: Column, b: Column, max_edits: int) -> Column:
@@ -199,10 +199,14 @@ def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: i
     new = _lines(texts.join(copies, "id", "left")).where(~F.coalesce(F.array_contains("copies", F.col("pos")), F.lit(False)))
     long = new.where(F.length("line") >= min_chars).select("id", "pos", "line")
     place = lambda name: F.struct("id", "pos").alias(name)
-    index = segment_keys(long, max_edits, False).toDF("id_x", "pos_x", "key")
-    probes = segment_keys(long, max_edits, True).toDF("id_y", "pos_y", "key")
-    x, y = (F.struct(F.struct(F.col(f"id_{c}").alias("id")).alias("id"), F.col(f"pos_{c}").alias("pos")) for c in "xy")
-    pairs = probes.join(index, "key").where(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+    keys = segment_keys(long, max_edits)
+    probes, index = keys.toDF("id_y", "place_y", "key"), keys.toDF("id_x", "place_x", "key")
+    # Whether x is an entry of the index, put so that it needs both sides: then both read one shuffle.
+    entry = F.greatest(F.col("place_x") % 2, F.col("place_y") % 2 - 1) == 1
+    x, y = (
+        F.struct(F.struct(F.col(f"id_{c}").alias("id")).alias("id"), F.floor(F.col(f"place_{c}") / 2).cast("int").alias("pos")) for c in "xy"
+    )
+    pairs = probes.join(index, "key").where(entry & (x != y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
     wanted = _lines(texts.join(_by_document(ends, "wanted"), "id", "left").where("wanted is not null"))
     wanted = wanted.where(F.array_contains("wanted", F.col("pos"))).select(place("place"), "line")
