@@ -124,10 +124,9 @@ def banded_distance_within(a: Column, b: Column, max_edits: int) -> Column:
     """
     k = max_edits
     band = (1 << (2 * k + 1)) - 1
-    p, t = F.split(a, ""), F.split(b, "")
     apart = F.length(a) - F.length(b)
 
-    def matches(c: Column, j: Column) -> Column:
+    def matches(p: Column, c: Column, j: Column) -> Column:
         bits = None
         for d in range(2 * k + 1):
             bit = F.when(F.get(p, F.greatest(j + d - k, F.lit(-1))).eqNullSafe(c), F.lit(1 << d)).otherwise(F.lit(0))
@@ -160,7 +159,12 @@ def banded_distance_within(a: Column, b: Column, max_edits: int) -> Column:
         F.lit(band & ~((1 << k) - 1)).alias("up"), F.lit(0).alias("down"),
         F.greatest(apart, F.lit(0)).alias("edits"), F.greatest(F.least(apart + k, F.lit(2 * k)), F.lit(0)).alias("at"),
     )
-    distance = F.aggregate(F.transform(t, matches), start, step, lambda s: s["edits"])
+
+    def edits(p: Column) -> Column:
+        return F.aggregate(F.transform(F.split(b, ""), lambda c, j: matches(p, c, j)), start, step, lambda s: s["edits"])
+
+    # Named likewise, so that the letters are split once and not for every one of them.
+    distance = F.get(F.transform(F.array(F.split(a, "")), edits), F.lit(0))
     return F.when(F.abs(apart) > k, False).when(F.length(b) == 0, True).otherwise(distance <= k)
 
 
