@@ -44,8 +44,8 @@ def brute_force(documents: dict[int, str | None], max_edits: int, min_chars: int
     return out
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3, 4])
-def test_matches_brute_force(spark, max_edits):
+@pytest.mark.parametrize("max_edits, frequent", [(1, 100), (2, 100), (3, 100), (4, 100), (1, 0), (2, 1), (4, 0), (4, 2)])
+def test_matches_brute_force(spark, max_edits, frequent):
     rng = random.Random(max_edits)
     base = ["".join(rng.choices("abcé ", k=rng.randint(0, 40))) for _ in range(25)]
 
@@ -59,7 +59,7 @@ def test_matches_brute_force(spark, max_edits):
     documents: dict[int, str | None] = {d: "\n".join(line() for _ in range(rng.randint(1, 4))) for d in range(90)}
     documents |= {200: None, 201: "", 202: "x\n\n \nx\ny\n", 203: "y\nz\n\n"}
     df = spark.createDataFrame([(d, t, "kept") for d, t in documents.items()], "doc_id long, text string, id string")
-    rows = L.dedup_lines(df, max_edits=max_edits, min_chars=12).collect()
+    rows = L.dedup_lines(df, max_edits=max_edits, min_chars=12, frequent=frequent).collect()
     assert {r.doc_id: r.text for r in rows} == brute_force(documents, max_edits, 12)
     assert {r.id for r in rows} == {"kept"}
 
@@ -80,6 +80,18 @@ def test_edit_distance(spark):
         assert wrong.count() == 0
 
 
+def test_lines_with_a_common_beginning_are_not_all_paired(spark):
+    # Made-up lines: one beginning, then a number's digest; every hundredth has a typing error's twin.
+    beginning = F.lit("The following notice was received by the office on the day named: ")
+    lines = spark.range(20_000).select(
+        F.struct(F.struct("id").alias("id")).alias("id"), F.lit(0).alias("pos"), F.concat(beginning, F.sha2(F.col("id").cast("string"), 256)).alias("line")
+    )
+    twins = lines.where("id.id.id % 100 = 0").select("id", F.lit(1).alias("pos"), F.concat(F.lit("x"), "line").alias("line"))
+    pairs = L.rare_segment_pairs(lines.union(twins), 4).distinct().cache()
+    assert pairs.where("x.id = y.id").select("x.id").distinct().count() == 200
+    assert pairs.count() < 50 * 20_000
+
+
 def test_long_lines_with_a_few_edits_go_by_default(spark):
     line = "The committee met on Tuesday to discuss the budget for the coming year, and all members were present."
     # Made-up edits: two letters swapped twice, a changed word, and a line that says something else.

@@ -7,6 +7,10 @@ place. Segments form an index by (group of lengths, segment number, content);
 every line probes it with the substrings that could match. What meets is verified
 by banded bit-parallel edit distance, with one bit per diagonal of the band.
 
+Lines that share a frequent segment, such as a common beginning, are not all
+paired. They are cut finer, and each enters the index with only those ``max_edits``
++ 1 of its segments that are rarest among them: edits cannot touch all of these.
+
 Of equal lines the first stays: that of the smallest document id, and its first
 place there. A line within ``max_edits`` of an earlier one goes everywhere; lines
 are in the order of these first places.
@@ -27,6 +31,10 @@ from pyspark.sql import functions as F
 WHITE = " \t\r\f\v"
 # Characters at both ends by which most different lines are told apart.
 OUTER_CHARS = 48
+# A segment that more lines than this have at one place does not pair them by itself.
+FREQUENT = 100
+# Frequent lines are cut into segments of at least this many characters.
+FINE_CHARS = 5
 
 
 def is_blank(line: Column) -> Column:
@@ -43,6 +51,13 @@ def length_group(length: Column, max_edits: int) -> Column:
     return length - length % F.call_function("shiftleft", F.lit(1), power)
 
 
+def _grouped(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``lines`` with the group of their length, and that of the shortest line within ``max_edits``."""
+    n = F.length("line")
+    return lines.select("id", "pos", "line", length_group(n, max_edits).alias("own"),
+                        length_group(F.greatest(n - max_edits, F.lit(0)), max_edits).alias("lower"))
+
+
 def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """``id``, ``place`` and ``key`` of lines (id in a struct, pos, line): 2 ``pos`` + 1 for the index, 2 ``pos`` for other probes.
 
@@ -58,10 +73,7 @@ def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     moves += [(i, shift, True) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
     # One short expression for all keys: a long list of them would be too large to compile.
     every = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(s).alias("shift"), F.lit(b).alias("below")) for i, s, b in moves))
-    n = F.length("line")
-    sized = lines.select("id", "pos", "line", length_group(n, max_edits).alias("own"),
-                         length_group(F.greatest(n - max_edits, F.lit(0)), max_edits).alias("lower"))
-    moved = sized.select("*", F.inline(every)).where("not below or lower < own")
+    moved = _grouped(lines, max_edits).select("*", F.inline(every)).where("not below or lower < own")
     group = F.when(F.col("below"), F.col("lower")).otherwise(F.col("own"))
     begin, end = (F.call_function("div", group * at, F.lit(parts)).cast("int") for at in (F.col("i"), F.col("i") + 1))
     key = F.xxhash64(group, "i", F.substr("line", begin + F.col("shift") + 1, end - begin))
@@ -70,6 +82,36 @@ def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     return moved.select("id.id", (F.col("pos") * 2 + own_entry).alias("place"), key.alias("key"))
 
 
+def _fine_keys(lines: DataFrame, max_edits: int, moves: int) -> DataFrame:
+    """(id, pos, key) of the fine segments of lines (id, pos, line, group), each looked up ``moves`` characters to both sides."""
+    parts = F.least(F.greatest(F.call_function("div", "group", F.lit(FINE_CHARS)).cast("int"), F.lit(max_edits + 1)), F.lit(4 * max_edits + 4))
+    places = 2 * moves + 1
+    moved = lines.select("*", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts * places - 1)).alias("at"))
+    i, shift = F.floor(F.col("at") / places).cast("int"), F.col("at") % places - moves
+    begin, end = (F.call_function("div", F.col("group") * k, F.col("parts")).cast("int") for k in (i, i + 1))
+    key = F.xxhash64("group", i, F.substr("line", begin + shift + 1, end - begin))
+    return moved.where(begin + shift >= 0).select("id", "pos", key.alias("key"))
+
+
+def rare_segment_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs (x, y) of places whose lines (id, pos, line) share one of the rarest fine segments of x.
+
+    Any ``max_edits`` + 1 segments of x hold one that the edits leave intact, so
+    each line can pick its own; y looks for all segments, wherever the edits may
+    have moved them. The longer of two lines of neighbouring groups finds the other.
+    """
+    sized = _grouped(lines, max_edits)
+    own = _fine_keys(sized.withColumn("group", F.col("own")), max_edits, 0)
+    counts = own.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    ranked = own.join(counts, "key").groupBy("id", "pos").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("segments"))
+    index = ranked.select(F.struct("id", "pos").alias("x"), F.explode(F.slice("segments", 1, max_edits + 1)["key"]).alias("key"))
+    groups = F.array_distinct(F.array("own", "lower"))
+    probes = _fine_keys(sized.select("id", "pos", "line", F.explode(groups).alias("group")), max_edits, max_edits)
+    # Spark takes the probes to be as small as the lines they come from, and would broadcast them.
+    found = index.join(probes.select(F.struct("id", "pos").alias("y"), "key").hint("merge"), "key")
+    return found.where("x != y").select("x", "y")
+
+
 def shared_length(a: Column, b: Column, from_end: bool) -> Column:
     """Characters that two strings share at the start or end, found by comparing halving parts."""
     shorter = F.least(F.length(a), F.length(b))
@@ -198,22 +240,33 @@ def copied_lines(texts: DataFrame) -> DataFrame:
     return places.join(repeated, ["one", "two"]).where("not id <=> first").select(F.struct("id").alias("id"), "pos")
 
 
-def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """(id, pos, line) of the lines at the given places (id, pos)."""
+    wanted = _lines(texts.join(_by_document(places, "wanted"), "id", "left").where("wanted is not null"))
+    return wanted.where(F.array_contains("wanted", F.col("pos"))).select("id", "pos", "line")
+
+
+def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: int, frequent: int = FREQUENT) -> DataFrame:
     """(id, pos) of every line that is within ``max_edits`` of an earlier one, first places only."""
     new = _lines(texts.join(copies, "id", "left")).where(~F.coalesce(F.array_contains("copies", F.col("pos")), F.lit(False)))
     long = new.where(F.length("line") >= min_chars).select("id", "pos", "line")
-    place = lambda name: F.struct("id", "pos").alias(name)
     keys = segment_keys(long, max_edits)
-    probes, index = keys.toDF("id_y", "place_y", "key"), keys.toDF("id_x", "place_x", "key")
+    common = keys.where("place % 2 = 1").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > frequent).select("key")
+    rare = keys.join(common, "key", "left_anti").select("id", "place", "key")
+    probes, index = rare.toDF("id_y", "place_y", "key"), rare.toDF("id_x", "place_x", "key")
     # Whether x is an entry of the index, put so that it needs both sides: then both read one shuffle.
     entry = F.greatest(F.col("place_x") % 2, F.col("place_y") % 2 - 1) == 1
     x, y = (
         F.struct(F.struct(F.col(f"id_{c}").alias("id")).alias("id"), F.floor(F.col(f"place_{c}") / 2).cast("int").alias("pos")) for c in "xy"
     )
-    pairs = probes.join(index, "key").where(entry & (x != y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+    found = probes.join(index, "key").where(entry & (x != y)).select(x.alias("x"), y.alias("y"))
+    crowded = keys.join(common, "key", "left_semi").select(
+        F.struct(F.col("id").alias("id")).alias("id"), F.floor(F.col("place") / 2).cast("int").alias("pos")
+    )
+    found = found.unionByName(rare_segment_pairs(_lines_at(texts, crowded.distinct()), max_edits))
+    pairs = found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("place")).distinct().select("place.*")
-    wanted = _lines(texts.join(_by_document(ends, "wanted"), "id", "left").where("wanted is not null"))
-    wanted = wanted.where(F.array_contains("wanted", F.col("pos"))).select(place("place"), "line")
+    wanted = _lines_at(texts, ends).select(F.struct("id", "pos").alias("place"), "line")
     return (
         pairs.join(wanted.select(F.col("place").alias("a"), F.col("line").alias("line_a")), "a")
         .join(wanted.select(F.col("place").alias("b"), F.col("line").alias("line_b")), "b")
@@ -223,14 +276,18 @@ def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: i
 
 
 def dedup_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = 4, min_chars: int = 40
+    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = 4, min_chars: int = 40,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
-    """``docs`` with repeated lines cut from ``text``, all other columns unchanged."""
+    """``docs`` with repeated lines cut from ``text``, all other columns unchanged.
+
+    ``frequent`` changes how near lines are found, not which.
+    """
     # An id in a struct is never null, which spares the plans filters that would set them apart.
     name = F.struct(docs[key].alias("id")).alias("id")
     texts = docs.select(name, docs[text].alias("text"))
     copies = _by_document(copied_lines(texts), "copies")
-    near = _by_document(near_lines(texts, copies, max_edits, min_chars), "near")
+    near = _by_document(near_lines(texts, copies, max_edits, min_chars, frequent), "near")
     no_place = F.array().cast("array<int>")
     dropped = F.concat(F.coalesce("copies", no_place), F.coalesce("near", no_place))
     kept = F.filter(distinct_lines("text"), lambda l, i: ~F.array_contains("dropped", i))
