@@ -126,12 +126,24 @@ def shared_length(a: Column, b: Column, from_end: bool) -> Column:
     return F.aggregate(powers, F.lit(0), extend)
 
 
+def few_parts_changed(a: Column, b: Column, max_edits: int) -> Column:
+    """False only for strings more than ``max_edits`` apart: too many parts of ``a`` are not in ``b``, nearly in place."""
+    parts = 4 * max_edits + 4
+    changed = F.lit(0)
+    for i in range(parts):
+        begin, end = (F.call_function("div", F.length(a) * k, F.lit(parts)).cast("int") for k in (i, i + 1))
+        first = F.greatest(begin - max_edits, F.lit(0))
+        around = F.substr(b, first + 1, end + max_edits - first)
+        changed = changed + F.when(F.contains(around, F.substr(a, begin + 1, end - begin)), 0).otherwise(1)
+    return changed <= max_edits
+
+
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``max_edits`` (1 to 15).
 
     Most lines that are not near are told apart by their first and last
     characters: parts of equal length are at most twice as many edits apart as the
-    whole. Of the others, what both share at the start and end is cut first. If one
+    whole. Copies with edits all over differ in too many of their parts. Of the others, what both share at the start and end is cut first. If one
     character or less is left of each, one edit is enough; if more is left, both
     ends of it differ and at least two are needed. Only then are the rests compared
     in full.
@@ -153,7 +165,7 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
 
     # A list of one element names a value, so that it is computed once.
     found = F.get(F.transform(F.array(shared_length(a, b, False)), compare), F.lit(0))
-    return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, False).when(alike[0] & alike[1], found).otherwise(False)
+    return F.when(F.abs(F.length(a) - F.length(b)) > max_edits, False).when(alike[0] & alike[1] & few_parts_changed(a, b, max_edits), found).otherwise(False)
 
 
 def banded_distance_within(a: Column, b: Column, max_edits: int) -> Column:
