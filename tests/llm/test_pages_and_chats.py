@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pytest
+
 from visit_analytics.llm import chat, warc, wrappers
 
 
@@ -49,10 +51,41 @@ def test_main_text(spark):
 
 def test_menus_inside_articles_go(spark):
     links = lambda k: "".join(f"<li><a href=/{n}>Go {n}</a></li>" for n in range(2 + k))
-    page = "<main><ul>{}</ul><h1>Title {}</h1><p>Text with a <a href=x>link</a></p><ol><li>One<li><a href=y>Two</a></ol></main>"
-    df = spark.createDataFrame([(k, "http://a.example/", page.format(links(k), k)) for k in range(3)], "page_id long, url string, html string")
+    page = "<main><ul>{}</ul><h1>Title {}</h1><p>Text {} with a <a href=x>link</a> of its own</p><ol><li>One<li><a href=y>Two</a></ol></main>"
+    df = spark.createDataFrame([(k, "http://a.example/", page.format(links(k), k, k)) for k in range(3)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(df).collect()}
+    assert found == {k: f"Title {k} Text {k} with a link of its own One Two" for k in range(3)}
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<article class="post comments-open"><p>All of it</p></article>', "All of it"),
+    ('<body class="home no-cookies has-widget"><article><p>All of it</p></article></body>', "All of it"),
+    ("<p>Skip</p><form action=x><input><p>Name</p><main><p>All of it</p><form>Mail</form></main></form>", "All of it"),
+    ('<article><p>All</p><p class="share-price">of it</p><p class="share-box">Share</p></article>', "All of it"),
+    ('<article><p>All</p></article><article class="comment"><p>First!</p></article>', "All"),
+])
+def test_names_tell_furniture_only_where_they_name_it(html, text):
+    assert wrappers.main_text(html, set(), set()) == text
+
+
+def test_lists_of_sources_stay_and_unnamed_furniture_goes(spark):
+    sources = lambda k: "".join(f"<li><a href=/{k}/{n}>Source {k}.{n}</a></li>" for n in range(2 + k))
+    listed = "<article><p>What article {0} has to say</p><ul>{1}</ul></article>"
+    bare = "<div><div><a href=/>Home</a></div><div><a href=/n>News</a></div></div><div><p>What page {0} has to say</p></div><div>All rights reserved</div>"
+    rows = [(k, "http://a.example/", listed.format(k, sources(k))) for k in range(4)]
+    rows += [(10 + k, "http://b.example/", bare.format(k)) for k in range(4)]
+    # Copies of one page only: nothing shows what its template is.
+    rows += [(20 + k, "http://c.example/", bare.format(7)) for k in range(4)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in wrappers.extract_main_text(df).collect()}
-    assert found == {k: f"Title {k} Text with a link One Two" for k in range(3)}
+    assert {found[k] for k in range(20, 24)} == {"What page 7 has to say All rights reserved"}
+    for k in range(4):
+        assert found[k] == " ".join([f"What article {k} has to say"] + [f"Source {k}.{n}" for n in range(2 + k)])
+        assert found[10 + k] == f"What page {k} has to say"
+
+
+def test_no_pages_have_no_texts(spark):
+    assert wrappers.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_alignment_makes_repeated_and_optional_groups():

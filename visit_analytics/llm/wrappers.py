@@ -7,10 +7,16 @@ side becomes a repeated group, what only some streams have becomes an optional
 group, and texts become slots. Equal streams are merged before that and large
 hosts are folded in parts, so a host with most of the pages is no single task.
 
-The wrapper tells which slots belong to a repeated group of links only: a menu,
-however it is tagged, inside an article too. The tags and names around a slot tell navigation, notices,
-adverts, forms and comments. A page's main text is the text in the slots that
-remain: those of the article if the page marks one, else all.
+The wrapper tells which slots belong to a repeated group of links only, and which
+slots hold the same text in most articles of the host. Inside an article a group
+of links is a menu if most of its links are the same everywhere; a list of sources
+stays. Outside one, every group of links and every constant text goes. Tags and
+names supplement this: they tell navigation, notices, adverts, forms and comments.
+A page's main text is the text in the slots that remain: those of the article if
+the page marks one, else all.
+
+Copies of a page say nothing about its template. Pages that share their longest
+text therefore count as one article, and constants need three articles.
 
 Defined results for odd input: a null or empty html has an empty text; pages
 without a url share one wrapper; unclosed tags end where a browser would end
@@ -31,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visit_analytics.llm.common import materialize, texts
+from visit_analytics.llm.common import hash64, materialize, texts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -54,26 +60,48 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 ENDS |= {t: {"p"} for t in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()}
 SCOPES = {"article", "main", "section", "div", "ul", "ol", "dl", "table", "body", "aside", "nav", "footer", "header", "form"}
 
-NEVER_TEXT = set("head nav footer aside form menu dialog select button svg canvas object".split())
+NEVER_TEXT = set("head nav footer aside menu dialog select button svg canvas object".split())
 OUTSIDE_WORDS = set("header masthead banner footer nav navbar navigation menu sidebar search contentinfo".split())
 ANYWHERE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments respond disqus share "
     "sharing social related recommended newsletter subscribe cookie cookies consent notice notification popup modal "
     "breadcrumb breadcrumbs pagination widget login complementary".split()
 )
+COMMENT_WORDS = set("comment comments respond disqus".split())
+# Words that go with another one to name the same thing, as in "comment-list" or "ad_box".
+PART_WORDS = set(
+    "area bar block body box btn button buttons container content element group inner item items links list main "
+    "outer panel row section site slot text thread top bottom left right title wrap wrapper".split()
+)
 ARTICLE = {"article", "main"}
+# Elements that hold whole pages; what they are called says nothing about the article in them.
+NEVER_NAMED = {"html", "body", "main"}
+
+
+def _called(names: list[list[str]], known: set[str]) -> bool:
+    """Whether one of the names says ``known`` and nothing else: "share-box" does, "share-price" does not."""
+    return any(known & set(name) and all(w in known or w in PART_WORDS for w in name) for name in names)
 
 
 def _kind(tag: str, attrs: str) -> str:
-    """The tag with a mark: ``!`` never main text, ``-`` not outside an article, ``*`` an article."""
-    words = set()
-    if attrs:
-        words = {w for value in NAMES.findall(attrs) for w in re.split(r"[^a-z]+", value.lower())}
-    if tag in NEVER_TEXT or words & ANYWHERE_WORDS:
+    """The tag with a mark for what is in it.
+
+    ``!`` is never main text, ``~`` only an article in it is, ``-`` is none
+    outside an article, ``*`` is an article.
+    """
+    values = NAMES.findall(attrs) if attrs else []
+    names = [re.findall(r"[a-z]+", name) for value in values for name in value.strip("\"'").lower().split()]
+    if tag in NEVER_NAMED:
+        return tag + "*" if tag in ARTICLE else tag
+    if _called(names, COMMENT_WORDS):
         return tag + "!"
-    if tag in ARTICLE or "articlebody" in words:
+    if tag in ARTICLE or ["articlebody"] in names:
         return tag + "*"
-    return tag + "-" if tag == "header" or words & OUTSIDE_WORDS else tag
+    if tag == "form":
+        return tag + "~"
+    if tag in NEVER_TEXT or _called(names, ANYWHERE_WORDS):
+        return tag + "!"
+    return tag + "-" if tag == "header" or _called(names, OUTSIDE_WORDS) else tag
 
 
 def read_page(html: str) -> Iterator[tuple[str, str, str]]:
@@ -95,7 +123,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
 
     def close_from(k: int):
         while len(stack) > k:
-            name = stack.pop().rstrip("!*-")
+            name = stack.pop().rstrip("!~*-")
             yield "close", name, "/".join(stack)
 
     def add(part: str):
@@ -117,7 +145,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         yield from slot()
         if match["close"]:
-            names = [s.rstrip("!*-") for s in stack]
+            names = [s.rstrip("!~*-") for s in stack]
             if tag in names:
                 yield from close_from(len(names) - 1 - names[::-1].index(tag))
             linked = 0
@@ -128,7 +156,7 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
             continue
         ended = ENDS.get(tag, ())
         for k in range(len(stack) - 1, -1, -1):
-            name = stack[k].rstrip("!*-")
+            name = stack[k].rstrip("!~*-")
             if name in ended:
                 yield from close_from(k)
                 break
@@ -148,8 +176,22 @@ def read_page(html: str) -> Iterator[tuple[str, str, str]]:
 LONGEST_GROUP = 40
 
 
+def _whole(items) -> bool:
+    """Whether every element that begins in the items ends in them, and the other way round."""
+    depth = 0
+    for item in _flat(items):
+        depth += (item[0] == "<") - (item[0] == ">")
+        if depth < 0:
+            return False
+    return depth == 0
+
+
 def fold_repeats(items) -> tuple:
-    """Turn neighbouring equal runs of items into repeated groups."""
+    """Turn neighbouring equal runs of whole elements into repeated groups.
+
+    Runs of over ``LONGEST_GROUP`` items stay as they are: what repeats in them is
+    still told by its texts and names.
+    """
     out: list = []
     for item in items:
         out.append(item)
@@ -162,7 +204,7 @@ def fold_repeats(items) -> tuple:
                     del out[-n:]
                     again = True
                     break
-                if before == out[-1] and 2 * n <= len(out) and out[-2 * n : -n] == out[-n:]:
+                if before == out[-1] and 2 * n <= len(out) and out[-2 * n : -n] == out[-n:] and _whole(out[-n:]):
                     group = out[-n:]
                     del out[-2 * n :]
                     same = n == 1 and type(group[0]) is tuple
@@ -241,17 +283,54 @@ def role(path: str) -> str:
     if "!" in marks:
         return "none"
     before = marks[: marks.index("*")] if "*" in marks else marks
+    if "~" in (marks[len(before) :] or marks):
+        return "none"
     return "none" if "-" in before else "article" if "*" in marks else "text"
 
 
-def main_text(html: str, menus: set[str]) -> str:
-    """The text of the page's main slots, one space between blocks; ``menus`` as the wrapper has them."""
-    found: dict[str, list[str]] = {"article": [], "text": [], "none": []}
-    for event, text, path in read_page(html):
-        if event in ("slot", "links"):
-            kind = role(path)
-            found["none" if path in menus else kind].append(text)
-    return " ".join(found["article"] or found["text"])
+def main_text(html: str, menus: set[str], constants: set[int]) -> str:
+    """The text of the page's main slots, one space between blocks.
+
+    ``menus`` are the paths of the wrapper's link groups, ``constants`` the hashes
+    of the texts that it has everywhere.
+    """
+    slots = [(role(path), text, path) for event, text, path in read_page(html) if event in ("slot", "links")]
+    article = [(text, path) for kind, text, path in slots if kind == "article"]
+    fixed: dict[str, int] = {}
+    for text, path in article:
+        if path in menus:
+            fixed[path] = fixed.get(path, 0) + (1 if hash64(text.encode()) in constants else -1)
+    found = [text for text, path in article if fixed.get(path, -1) < 0]
+    return " ".join(found or [
+        text for kind, text, path in slots
+        if kind == "text" and path not in menus and hash64(text.encode()) not in constants
+    ])
+
+
+def constant_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``constants``, hashes of the texts on most of its articles (host, html).
+
+    A host has at most twice as many of them as an average page has texts.
+    """
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: set[tuple[str, int, int | None]] = set()
+            for host, html in zip(texts(batch, "host"), texts(batch, "html")):
+                found = {text for event, text, _ in read_page(html) if event in ("slot", "links")}
+                if found:
+                    article = hash64(max(found, key=lambda t: (len(t), t)).encode())
+                    rows |= {(host, article, hash64(text.encode())) for text in found} | {(host, article, None)}
+            columns = list(zip(*rows)) if rows else [[], [], []]
+            types = [pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "article", "slot"])
+
+    seen = pages.select("host", "html").mapInArrow(slots, "host string, article long, slot long").distinct()
+    # The row without a slot counts the host's articles.
+    counts = materialize(seen.groupBy("host", "slot").agg(F.count(F.lit(1)).alias("n")).where("n >= 2"))
+    totals = counts.where("slot is null and n >= 3").select("host", F.col("n").alias("articles"))
+    most = counts.where("slot is not null").join(totals, "host").where("2 * n > articles")
+    return most.groupBy("host").agg(F.collect_list("slot").alias("constants"))
 
 
 def infer_wrappers(pages: DataFrame, parts: int = 16) -> DataFrame:
@@ -294,16 +373,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page (page_id, url, html)."""
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#\\]*)", 1), F.lit("")))
     source = pages.select("page_id", "url", "html", host.alias("host"))
-    wrappers = materialize(infer_wrappers(source))
+    wrappers = materialize(infer_wrappers(source).join(constant_texts(source), "host", "left"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(t, set(k.as_py() or ())) for t, k in zip(texts(batch, "html"), batch.column("menus"))]
+            known = zip(texts(batch, "html"), batch.column("menus"), batch.column("constants"))
+            found = [main_text(html, set(m.as_py() or ()), set(c.as_py() or ())) for html, m, c in known]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"]
             )
 
     return (
-        source.join(wrappers, "host", "left").select("page_id", "url", "html", "menus")
+        source.join(wrappers, "host", "left").select("page_id", "url", "html", "menus", "constants")
         .mapInArrow(run, "page_id bigint, url string, text string")
     )
