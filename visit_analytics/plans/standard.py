@@ -7,13 +7,15 @@ parameters below; callers wanting other parameters use the operators directly.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visit_analytics.operators import approx, cuisines, gaps, quality, ratings, recommend, sales
-from visit_analytics.operators import history, learned, merge, open_hours, segments, summaries, together
+from visit_analytics.operators import backtest, forecast, history, learned, merge, open_hours, retention, segments
+from visit_analytics.operators import summaries, together
 from visit_analytics.plans.questions import QuestionParameters, answer_all_questions, answers_as_rows
 from visit_analytics.schema import VISIT_COLUMNS, VISIT_FACTS
 from visit_analytics.sources.fs import shared_folder
@@ -37,6 +39,7 @@ FALLBACK_DINER = "U000000005"
 TOP_N = 3
 RECOMMEND_N = 10
 TOP_K_PLACES = 10
+FORECAST_DAY = dt.date(2024, 12, 1)
 
 
 def _visits(spark, root) -> DataFrame:
@@ -246,9 +249,26 @@ def quarantine_bad_visits(spark: SparkSession, root: str) -> DataFrame:
     return failing.select(*VISIT_COLUMNS, "reasons")
 
 
+def _regular_visits(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(VISIT_FACTS).parquet(table_path(root, "regular_visits"))
+
+
 def also_visited_places(spark: SparkSession, root: str) -> DataFrame:
-    regulars = spark.read.schema(VISIT_FACTS).parquet(table_path(root, "regular_visits"))
-    return together.also_visited_places(regulars, RECOMMEND_N)
+    return together.also_visited_places(_regular_visits(spark, root), RECOMMEND_N)
+
+
+def backtest_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.backtest_recommendations(
+        _restaurants(spark, root), _diners(spark, root), _regular_visits(spark, root), RECOMMEND_N
+    )
+
+
+def diner_retention(spark: SparkSession, root: str) -> DataFrame:
+    return retention.diner_retention(_visits(spark, root))
+
+
+def forecast_place_sales(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_place_sales(_visits(spark, root), FORECAST_DAY)
 
 
 def diner_profile_history(spark: SparkSession, root: str) -> DataFrame:
@@ -371,6 +391,8 @@ def reference_sql() -> dict[str, str]:
         "late_visits": (Q.LATE_VISITS_SQL, {}),
         "duplicate_profile_keys": (Q.DUPLICATE_PROFILE_KEYS_SQL, {}),
         "also_visited_places": (together.ALSO_VISITED_PLACES_SQL, {"n": RECOMMEND_N}),
+        "backtest_recommendations": (backtest.BACKTEST_RECOMMENDATIONS_SQL, {"n": RECOMMEND_N}),
+        "diner_retention": (retention.DINER_RETENTION_SQL, {}),
         "diner_profile_history": (history.DINER_PROFILE_HISTORY_SQL, {}),
         "diner_segment_sales": (segments.DINER_SEGMENT_SALES_SQL, {}),
         "diner_visit_summary": (SM.DINER_VISIT_SUMMARY_SQL, {}),
