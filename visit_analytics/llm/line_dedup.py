@@ -58,7 +58,7 @@ def _grouped(lines: DataFrame, max_edits: int) -> DataFrame:
                         length_group(F.greatest(n - max_edits, F.lit(0)), max_edits).alias("lower"))
 
 
-def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+def segment_keys(lines: DataFrame, max_edits: int, index_only: bool = False) -> DataFrame:
     """``id``, ``place`` and ``key`` of lines (id in a struct, pos, line): 2 ``pos`` + 1 for the index, 2 ``pos`` for other probes.
 
     Lines of one group are cut at the same places. Of two lines within
@@ -69,8 +69,8 @@ def segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     also the line's own entry in the index.
     """
     parts = max_edits + 1
-    moves = [(i, shift, False) for i in range(parts) for shift in range(i + 1)]
-    moves += [(i, shift, True) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
+    moves = [(i, shift, False) for i in range(parts) for shift in range(1 if index_only else i + 1)]
+    moves += [] if index_only else [(i, shift, True) for i in range(parts) for shift in range(-min(i, max_edits - i), i + 1)]
     # One short expression for all keys: a long list of them would be too large to compile.
     every = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(s).alias("shift"), F.lit(b).alias("below")) for i, s, b in moves))
     moved = _grouped(lines, max_edits).select("*", F.inline(every)).where("not below or lower < own")
@@ -263,7 +263,7 @@ def near_lines(texts: DataFrame, copies: DataFrame, max_edits: int, min_chars: i
     new = _lines(texts.join(copies, "id", "left")).where(~F.coalesce(F.array_contains("copies", F.col("pos")), F.lit(False)))
     long = new.where(F.length("line") >= min_chars).select("id", "pos", "line")
     keys = segment_keys(long, max_edits)
-    common = keys.where("place % 2 = 1").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > frequent).select("key")
+    common = segment_keys(long, max_edits, index_only=True).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > frequent).select("key")
     rare = keys.join(common, "key", "left_anti").select("id", "place", "key")
     probes, index = rare.toDF("id_y", "place_y", "key"), rare.toDF("id_x", "place_x", "key")
     # Whether x is an entry of the index, put so that it needs both sides: then both read one shuffle.
