@@ -311,3 +311,36 @@ def test_star_schema_opens_from_catalog_tables(spark):
     for name, df in star.as_dict().items():
         assert opened.as_dict()[name].schema.fieldNames() == df.schema.fieldNames()
         assert opened.as_dict()[name].exceptAll(df).isEmpty() and df.exceptAll(opened.as_dict()[name]).isEmpty()
+
+
+def test_files_loaded_together_end_as_one_by_one(spark, wh, scratch_dir, monkeypatch):
+    paths = [
+        write_lines(scratch_dir, f"user details_2025-01-0{k}_000.json", [] if k == 3 else [
+            {"userID": "U1", "budget": f"old{k}"}, one_visit(f"new{k}") | {"budget": str(k)}, {"userID": "U1", "budget": str(k)}])
+        for k in (1, 2, 3, 4)
+    ]
+    before = by_key(wh.diners(), "user_id")
+    written = []
+    write_version = Warehouse.write_version
+    monkeypatch.setattr(Warehouse, "write_version", lambda self, *a: written.append(a) or write_version(self, *a))
+    results = loads.load_files(wh, paths, "diner", lambda name: T1 if "01-01" in name else T2)
+    # The stored dimension is written once, however many files the feed comes in.
+    assert len(written) == 1 and [r.skipped for r in results] == [False] * 4
+    assert users(wh) == ["new1", "new2", "new4"]
+    for k, path in zip((1, 2, 2, 4), paths):
+        after = by_key(loads.dimension_after(wh, "diner", path), "user_id")
+        assert after["U1"].budget == str(k)
+        assert set(after) == set(before) | {f"new{j}" for j in (1, 2, 4) if j <= k}
+        assert after["new1"].loaded_at.replace(tzinfo=dt.timezone.utc) == T1
+    assert by_key(wh.diners(), "user_id") == after
+    assert {r.user_id: r.loaded_at for r in wh.visits().where("user_id LIKE 'new%'").collect()} == {
+        f"new{k}": after[f"new{k}"].loaded_at for k in (1, 2, 4)}
+    assert all(r.skipped for r in loads.load_files(wh, paths, "diner")) and len(written) == 1
+
+
+def test_files_before_a_bad_one_are_loaded(spark, wh, scratch_dir):
+    paths = [write_lines(scratch_dir, f"u{k}.json", [one_visit(f"new{k}")]) for k in (1, 2, 4)]
+    paths.append(write_lines(scratch_dir, "u3.json", ['{"userID": ']))
+    with pytest.raises(Exception):
+        loads.load_files(wh, paths, "diner")
+    assert users(wh) == ["new1", "new2"]

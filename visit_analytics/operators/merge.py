@@ -26,6 +26,18 @@ def dedupe_feed_batch(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, "place_id", "line_no", [*RESTAURANT_COLUMNS, "line_no"])
 
 
+def latest_per_file(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """What each of many files changes: one row per file_no and key, the highest line_no winning."""
+    latest = F.max_by(F.struct(*columns, "loaded_at", "file_no"), "line_no").alias("row")
+    return lines.groupBy("file_no", F.col(key).alias("_key")).agg(latest).select("row.*")
+
+
+def apply_changes(current: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The dimension after the files of ``changes``, as merging them one after the other leaves it."""
+    latest = latest_per_key(changes, key, "file_no", [*columns, "loaded_at"])
+    return upsert(current, latest, key, columns, F.col("loaded_at"))
+
+
 def latest_across_files(lines: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per key over many files, with its origin: greatest feed_file, then highest line_no."""
     return latest_per_key(lines, key, F.struct(*ORIGIN.fieldNames()), [*columns, *ORIGIN.fieldNames()])
@@ -53,7 +65,7 @@ def flatten_visits(batch: DataFrame, load_time: dt.datetime | Column) -> DataFra
     visit_day is the first ten characters of the raw visit time.
     """
     t = load_time if isinstance(load_time, Column) else F.lit(load_time).cast("timestamp")
-    v = batch.select("user_id", F.explode("place_interactions").alias("v"))
+    v = batch.select("user_id", t.alias("loaded_at"), F.explode("place_interactions").alias("v"))
     return v.select(
         "user_id",
         F.col("v.place_id").alias("place_id"),
@@ -63,7 +75,7 @@ def flatten_visits(batch: DataFrame, load_time: dt.datetime | Column) -> DataFra
         F.col("v.sales_amount").alias("sales_amount"),
         F.col("v.visit_date").alias("visit_date"),
         F.substring(F.col("v.visit_date"), 1, 10).alias("visit_day"),
-        t.alias("loaded_at"),
+        "loaded_at",
     ).select(*VISIT_COLUMNS)
 
 

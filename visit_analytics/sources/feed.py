@@ -59,7 +59,7 @@ def with_split_positions(text_lines: DataFrame) -> DataFrame:
     )
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Non-blank lines of the text file(s) at ``path`` with feed_file and 1-based line_no."""
     return number_lines(with_split_positions(spark.read.text(path)))
 

@@ -53,6 +53,24 @@ class HadoopFs:
         """The path with scheme and authority, as file listings report it."""
         return str(self._fs.makeQualified(self._p(path)).toString())
 
+    def uri(self, path: str) -> str:
+        """The path with special characters escaped, as the ``_metadata.file_path`` column has it.
+
+        The number of slashes after the scheme may differ.
+        """
+        return str(self._fs.makeQualified(self._p(path)).toUri().toString())
+
+    def file_bytes(self, path: str) -> int | None:
+        """The size of a plain file; None for a folder, a pattern or a missing file."""
+        if not self.exists(path):
+            return None
+        status = self._fs.getFileStatus(self._p(path))
+        return None if status.isDirectory() else int(status.getLen())
+
+    def folder_bytes(self, path: str) -> int:
+        """The size of all files below a folder."""
+        return int(self._fs.getContentSummary(self._p(path)).getLength())
+
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 

@@ -5,6 +5,8 @@ Layout under ``root``::
     restaurant_profiles/_v<id>/      one folder per dimension version
     diner_profiles/_v<id>/
     visit_facts/visit_day=<day>/     the fact, partitioned by day
+    restaurant_profiles/_c<id>/      what each of several files loaded together changed
+    diner_profiles/_c<id>/
     _loads/<stream>/<record>         commit records, one per applied batch
     _pending/<id>/                   visits written but not yet published
     _staging/<id>/                   work files of loads, and pending folders once published
@@ -46,6 +48,9 @@ BASE_VERSION = "_v0"
 # Which load stream owns which dimension.
 STREAM_TABLES = {"restaurant": "restaurant_profiles", "diner": "diner_profiles"}
 STORED_VISITS = T.StructType([*TABLE_SCHEMAS["visit_facts"].fields, T.StructField("blank_day", T.BooleanType())])
+# Feed files are loaded together up to this size, or that of the stored dimension if it is larger.
+# Every load writes the dimension anew, so all loads together write in proportion to feed and dimension.
+LOAD_BYTES = 1 << 30
 # Renames wait for the file system, not for the processor.
 PARALLEL_MOVES = 16
 
@@ -56,6 +61,11 @@ class Commit:
     source: str
     version: str | None
     staged_visits: str | None
+    # For files loaded together: all of them in file order (``source`` is the last), the
+    # version before them, and the folder with what each of them changed.
+    sources: tuple[str, ...] = ()
+    base: str | None = None
+    changes: str | None = None
 
 
 def _new_id() -> str:
@@ -151,10 +161,15 @@ class Warehouse:
             return restored_form(self.stored_visits())
         return self.stored_dimension(name).select(*TABLE_SCHEMAS[name].fieldNames())
 
-    def stored_dimension(self, name: str) -> DataFrame:
+    def stored_dimension(self, name: str, version: str | None = None) -> DataFrame:
         """A dimension with the feed file and line of each row that a stream wrote (else NULL)."""
         schema = T.StructType([*TABLE_SCHEMAS[name].fields, *ORIGIN.fields])
-        return self.spark.read.schema(schema).parquet(self.path(name, self.current_version(name)))
+        return self.spark.read.schema(schema).parquet(self.path(name, version or self.current_version(name)))
+
+    def load_bytes(self, name: str) -> int:
+        """How many bytes of feed files to merge into a dimension at a time."""
+        folder = self.path(name, self.current_version(name))
+        return max(LOAD_BYTES, self.fs.folder_bytes(folder))
 
     def stored_visits(self, files: Iterable[str] = ()) -> DataFrame:
         """The fact as its data files hold it: all of them, or only ``files``."""
@@ -178,23 +193,46 @@ class Warehouse:
         return self.path("_loads", stream)
 
     def record_names(self, stream: str) -> list[str]:
-        """Commit record names of a stream, oldest first: sequence, source digest, pending visits."""
+        """Commit record names of a stream, oldest first.
+
+        Their parts: sequence, source digest, pending visits, and for files loaded together how many.
+        """
         return sorted(n for n in self.fs.plain_names(self._ledger(stream)) if not n.startswith("."))
 
     def read_commit(self, stream: str, name: str) -> Commit:
         body = json.loads(self.fs.read_text(f"{self._ledger(stream)}/{name}"))
-        return Commit(body["seq"], body["source"], body.get("version"), body.get("staged_visits"))
+        together = tuple(body.get("sources", ())), body.get("base"), body.get("changes")
+        return Commit(body["seq"], body["source"], body.get("version"), body.get("staged_visits"), *together)
 
     def commits(self, stream: str) -> list[Commit]:
         """Every commit record of a stream, oldest first."""
         return [self.read_commit(stream, n) for n in self.record_names(stream)]
 
+    def not_loaded(self, stream: str, sources: Iterable[str]) -> set[str]:
+        """The sources (feed files, micro-batches) without a commit record on a stream.
+
+        One listing tells; only records of files loaded together are read.
+        """
+        names = self.record_names(stream)
+        digests = {n.split("-")[1] for n in names}
+        left = {s for s in sources if _digest(s) not in digests}
+        for name in names:
+            if left and name.count("-") > 2:
+                left.difference_update(self.read_commit(stream, name).sources)
+        return left
+
     def has_loaded(self, stream: str, source: str) -> bool:
-        """Whether a source (feed file, micro-batch) is committed on a stream; one listing."""
-        return any(n.split("-")[1] == _digest(source) for n in self.record_names(stream))
+        return not self.not_loaded(stream, [source])
 
     def commit(
-        self, stream: str, source: str, version: str | None, staged_visits: str | None
+        self,
+        stream: str,
+        source: str,
+        version: str | None,
+        staged_visits: str | None,
+        sources: Iterable[str] = (),
+        base: str | None = None,
+        changes: str | None = None,
     ) -> Commit:
         """Atomically record an applied batch; from now on it is visible."""
         names = self.record_names(stream)
@@ -202,9 +240,13 @@ class Warehouse:
         body = {"seq": seq, "source": source, "version": version, "staged_visits": staged_visits}
         pending = staged_visits.rstrip("/").rsplit("/", 1)[-1] if staged_visits else "none"
         name = f"{seq:010d}-{_digest(source)}-{pending}"
+        sources = tuple(sources)
+        if sources:
+            body |= {"sources": sources, "base": base, "changes": changes}
+            name += f"-{len(sources)}"
         self.fs.mkdirs(self._ledger(stream))
         self.fs.write_text(f"{self._ledger(stream)}/{name}", json.dumps(body))
-        return Commit(seq, source, version, staged_visits)
+        return Commit(seq, source, version, staged_visits, sources, base, changes)
 
     # ----- writing ----------------------------------------------------------------
     def write_version(self, table: str, rows: DataFrame) -> str:
