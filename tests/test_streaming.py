@@ -150,3 +150,14 @@ def test_change_log_reads_the_same_after_folding(spark, scratch_dir):
     log.apply(spark.createDataFrame([("a", 99)], "k string, v int"), 4)  # a replayed batch is skipped
     assert sorted(map(tuple, log.read().collect())) == [("a", 5), ("b", 4), ("c", 3)]
     assert any(c.source.startswith("snapshot#") for c in wh.commits(log.stream))
+
+
+def test_many_small_files_are_one_micro_batch(spark, scratch_dir):
+    wh = fresh_warehouse(spark, scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    files = {f"userdetails_2025-01-01_{k:03d}.json": [{"userID": "U1", "budget": str(k)}] for k in range(20)}
+    land(landing, files, sorted(files))
+    run(streams.upsert_diners_stream(wh, landing, os.path.join(scratch_dir, "ck")))
+    # The stored dimension is written once per batch, so more files must not mean more batches.
+    assert len(wh.commits("diner")) == 1
+    assert [r.budget for r in wh.diners().where("user_id = 'U1'").collect()] == ["19"]

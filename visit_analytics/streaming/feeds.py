@@ -30,20 +30,19 @@ from visit_analytics.operators.gaps import NO_GAP
 from visit_analytics.schema import DINER_COLUMNS, RESTAURANT_COLUMNS
 from visit_analytics.sources import feed
 from visit_analytics.sources.fs import HadoopFs
-from visit_analytics.sources.warehouse import Warehouse, _new_id
+from visit_analytics.sources.warehouse import LOAD_BYTES, Warehouse, _new_id
 
+def feed_lines(spark: SparkSession, landing: str, batch_bytes: int = LOAD_BYTES) -> DataFrame:
+    """A stream of raw feed lines with their file position columns.
 
-# Feed files per micro-batch. The newest line per key is chosen by (feed_file,
-# line_no), within a batch and against the stored row, so neither this number nor
-# the order in which files arrive changes the result.
-FILES_PER_BATCH = 16
-
-
-def feed_lines(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of raw feed lines with their file position columns."""
+    A micro-batch takes waiting files up to a size, not a number, so a feed that comes
+    in more files needs no more batches. The newest line per key is chosen by (feed_file,
+    line_no), within a batch and against the stored row, so neither this size nor
+    the order in which files arrive changes the result.
+    """
     text = (
         spark.readStream.schema("value string")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .text(landing)
     )
     return text.select(
@@ -101,7 +100,7 @@ def upsert_restaurants_stream(
         merged = merge.upsert(stored, latest, "place_id", RESTAURANT_COLUMNS, _now())
         wh.commit("restaurant", source, wh.write_version("restaurant_profiles", merged), None)
 
-    return _start(feed_lines(wh.spark, landing), name, checkpoint, apply, once)
+    return _start(feed_lines(wh.spark, landing, wh.load_bytes("restaurant_profiles")), name, checkpoint, apply, once)
 
 
 def upsert_diners_stream(
@@ -125,7 +124,7 @@ def upsert_diners_stream(
         merged = merge.upsert(stored, latest, "user_id", DINER_COLUMNS, _now())
         wh.commit("diner", source, wh.write_version("diner_profiles", merged), None)
 
-    return _start(feed_lines(wh.spark, landing), name, checkpoint, apply, once)
+    return _start(feed_lines(wh.spark, landing, wh.load_bytes("diner_profiles")), name, checkpoint, apply, once)
 
 
 def append_visits_stream(
@@ -146,9 +145,9 @@ def append_visits_stream(
     return _start(feed_lines(wh.spark, landing), name, checkpoint, apply, once)
 
 
-def stream_visits(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_visits(spark: SparkSession, landing: str, batch_bytes: int = LOAD_BYTES) -> DataFrame:
     """Arriving feed visits: one row per element of each line's visit array."""
-    lines = feed.parse_diner_lines(feed_lines(spark, landing, files_per_batch), keep=())
+    lines = feed.parse_diner_lines(feed_lines(spark, landing, batch_bytes), keep=())
     return merge.flatten_visits(lines, F.current_timestamp())
 
 
