@@ -364,12 +364,14 @@ class Warehouse:
         rows = stored.join(days, F.col("visit_day").eqNullSafe(F.col("day")))
         bucket = F.pmod(F.xxhash64(*TABLE_SCHEMAS["visit_facts"].fieldNames()), F.col("wanted"))
         # Rows of one (day, bucket) meet in one task, so a day gets exactly its
-        # wanted number of files however many tasks run; tasks follow the data size.
+        # wanted number of files however many tasks run; tasks follow the data size, and
+        # hold less than a target file each where days are smaller, as rows to sort take
+        # several times the room of compressed files.
         tasks = min(
             sum(r.wanted for r in todo),
             max(
                 int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-                -(-sum(r.bytes for r in todo) // target_file_bytes),
+                -(-8 * sum(r.bytes for r in todo) // target_file_bytes),
             ),
         )
         (
