@@ -44,6 +44,12 @@ def test_a_diner_of_many_places_gives_every_pair_once(spark):
     assert pairs.count() == 1000 * 999 // 2 and pairs.where("shared <> 1 or place_a >= place_b").count() == 0
 
 
+def test_pairs_of_places_are_made_once(spark):
+    df = spark.createDataFrame([visit("u", "p"), visit("u", "q")], VISIT_FACTS)
+    plan = together.also_visited_places(df, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join Inner.*low#.*high#", plan)) == 1
+
+
 def test_profile_versions(spark):
     def line(user, file, no, budget, fav=("a",)):
         row = dict.fromkeys(DINER_COLUMNS) | {"user_id": user, "budget": budget, "fav_cuisines": None if fav is None else list(fav)}

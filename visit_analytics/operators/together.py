@@ -37,9 +37,11 @@ def also_visited_places(visits: DataFrame, n: int, slice_places: int = SLICE_PLA
     """
     visited = visits.where("user_id is not null and place_id is not null").select("user_id", "place_id").distinct()
     shared = shared_diners(visited, slice_places)
-    both = shared.select(F.col("place_a").alias("place_id"), F.col("place_b").alias("other_place_id"), "shared").unionByName(
-        shared.select(F.col("place_b").alias("place_id"), F.col("place_a").alias("other_place_id"), "shared")
-    )
+    # Each counted pair is turned round here, so that the pairs are made and counted only once.
+    both = shared.select(F.inline(F.array(
+        F.struct(F.col("place_a").alias("place_id"), F.col("place_b").alias("other_place_id"), "shared"),
+        F.struct(F.col("place_b").alias("place_id"), F.col("place_a").alias("other_place_id"), "shared"),
+    )))
     order = Window.partitionBy("place_id").orderBy(F.desc("shared"), "other_place_id")
     top = both.withColumn("pair_rank", F.row_number().over(order)).where(F.col("pair_rank") <= n)
     diners = visited.groupBy("place_id").agg(F.count(F.lit(1)).alias("diners"))
