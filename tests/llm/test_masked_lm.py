@@ -73,5 +73,18 @@ def test_held_out_sentences_beat_shuffled_ones(spark, settings):
     assert all(r.log_likelihood <= 0 for r in scores.values())
 
 
+@pytest.mark.parametrize("held", [0, 50_000])
+def test_words_that_share_a_number_have_their_own_probability(spark, monkeypatch, held):
+    monkeypatch.setattr(M, "HELD", held)
+    # Made-up words: enough frequent ones to take all numbers, and rare ones that fall on one shared number.
+    frequent = " ".join(f"f{k}" for k in range(M.SIZE)) + " "
+    real, odd = [w for w in (f"r{k}" for k in range(500)) if M.hash64(w.encode()) % M.HASHED == 0][:2]
+    rows = [(k, frequent * 10) for k in range(3)] + [(10 + k, real) for k in range(8)] + [(20, odd), (21, f"{odd}{real}")]
+    scores = {r.doc_id: r for r in M.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), rounds=1).collect()}
+    assert len(scores) == len(rows)
+    assert scores[10].log_likelihood == scores[17].log_likelihood
+    assert abs(scores[10].log_likelihood - scores[20].log_likelihood - np.log(8)) < 1e-5
+
+
 def test_empty_table(spark):
     assert M.score_documents(spark.createDataFrame([], "doc_id long, text string"), rounds=1).count() == 0
