@@ -11,7 +11,9 @@ from visit_analytics.functions.values import (
     money_sum,
     money_total,
     mean_of_total,
+    parts_as_double,
     rating_mean,
+    rating_parts,
     rated_count,
     rating_total,
     day_of,
@@ -20,6 +22,7 @@ from visit_analytics.functions.values import (
     is_blank,
     rating,
     round2_ratio,
+    total_of_parts,
     utc_date,
     visit_time,
     visit_ts,
@@ -31,7 +34,9 @@ __all__ = [
     "money_sum",
     "money_total",
     "mean_of_total",
+    "parts_as_double",
     "rating_mean",
+    "rating_parts",
     "rated_count",
     "rating_total",
     "day_of",
@@ -40,6 +45,7 @@ __all__ = [
     "is_blank",
     "rating",
     "round2_ratio",
+    "total_of_parts",
     "utc_date",
     "visit_time",
     "visit_ts",
