@@ -92,6 +92,22 @@ def test_lines_with_a_common_beginning_are_not_all_paired(spark):
     assert pairs.count() < 50 * 20_000
 
 
+def test_copies_with_added_words_are_told_apart_before_their_texts_are_fetched(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshr", k=10)) for _ in range(45)]
+    lines = []
+    for n in range(300):  # Made-up copies of one line, each with one word more; every tenth has a typing error's twin.
+        copy = list(words)
+        copy.insert(rng.randrange(45), "".join(rng.choices("etaoi", k=rng.randint(4, 20))))
+        lines.append((n, 0, " ".join(copy)))
+        if n % 10 == 0:
+            lines.append((n, 1, "x" + " ".join(copy)))
+    df = spark.createDataFrame(lines, "n long, pos int, line string").select(F.struct(F.col("n").alias("id")).alias("id"), "pos", "line")
+    pairs = L.rare_segment_pairs(df, 4).distinct().cache()
+    assert pairs.where("x.id = y.id").select("x.id").distinct().count() == 30
+    assert pairs.count() < len(lines) ** 2 / 8
+
+
 def test_long_lines_with_a_few_edits_go_by_default(spark):
     line = "The committee met on Tuesday to discuss the budget for the coming year, and all members were present."
     # Made-up edits: two letters swapped twice, a changed word, and a line that says something else.
